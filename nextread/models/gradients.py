@@ -1,0 +1,148 @@
+"""Just enough reverse-mode differentiation for a training task to get the gradient of one mini-batch."""
+
+from collections.abc import Callable, Sequence
+from graphlib import TopologicalSorter
+
+import numpy as np
+
+Pullback = Callable[[np.ndarray], np.ndarray]
+
+
+class Tensor:
+    """An array that remembers its sources, and how to pass a gradient back to each."""
+
+    __array_ufunc__ = None
+
+    def __init__(self, value: np.ndarray, *sources: tuple["Operand", Pullback]) -> None:
+        self.value = value
+        self.shape = value.shape
+        self.sources = [(source, pull) for source, pull in sources if isinstance(source, Tensor)]
+
+    def __add__(self, other: "Operand") -> "Tensor":
+        return Tensor(self.value + _value(other), (self, lambda g: g), (other, lambda g: g))
+
+    def __sub__(self, other: "Operand") -> "Tensor":
+        return Tensor(self.value - _value(other), (self, lambda g: g), (other, np.negative))
+
+    def __mul__(self, other: "Operand") -> "Tensor":
+        left, right = self.value, _value(other)
+        return Tensor(left * right, (self, lambda g: g * right), (other, lambda g: g * left))
+
+    def __matmul__(self, other: "Tensor") -> "Tensor":
+        left, right = self.value, other.value
+        return Tensor(left @ right, (self, lambda g: g @ right.mT), (other, lambda g: left.mT @ g))
+
+    def __getitem__(self, rows: np.ndarray) -> "Tensor":
+        return Tensor(self.value[rows], (self, lambda g: _sum_rows(g, rows, self.shape[0])))
+
+    def sum_rows(self, groups: np.ndarray, n_groups: int) -> "Tensor":
+        """Add up the rows of each group."""
+        return Tensor(_sum_rows(self.value, groups, n_groups), (self, lambda g: g[groups]))
+
+    def sum(self, axis: int = 0) -> "Tensor":
+        return Tensor(self.value.sum(axis), (self, lambda g: np.broadcast_to(np.expand_dims(g, axis), self.shape)))
+
+    def reshape(self, *shape: int) -> "Tensor":
+        return Tensor(self.value.reshape(shape), (self, lambda g: g.reshape(self.shape)))
+
+    def transpose(self, *axes: int) -> "Tensor":
+        return Tensor(self.value.transpose(axes), (self, lambda g: g.transpose(np.argsort(axes))))
+
+    def relu(self) -> "Tensor":
+        return self * (self.value > 0)
+
+    def sigmoid(self) -> "Tensor":
+        result = _sigmoid(self.value)
+        return Tensor(result, (self, lambda g: g * result * (1 - result)))
+
+    def gelu(self) -> "Tensor":
+        return self * (self * 1.702).sigmoid()
+
+    def softplus(self) -> "Tensor":
+        return Tensor(np.logaddexp(self.value, 0), (self, lambda g: g * _sigmoid(self.value)))
+
+    def exp(self) -> "Tensor":
+        result = np.exp(self.value)
+        return Tensor(result, (self, lambda g: g * result))
+
+    def log_softmax(self, groups: np.ndarray, n_groups: int) -> "Tensor":
+        """The log of each value's softmax within its group."""
+        peaks = np.full(n_groups, -np.inf, self.value.dtype)
+        np.maximum.at(peaks, groups, self.value)
+        shifted = self - peaks[groups]
+        totals = shifted.exp().sum_rows(groups, n_groups)[groups]
+        return shifted - Tensor(np.log(totals.value), (totals, lambda g: g / totals.value))
+
+    def softmax(self) -> "Tensor":
+        """The softmax along the last axis."""
+        result = np.exp(self.value - self.value.max(-1, keepdims=True))
+        result /= result.sum(-1, keepdims=True)
+        return Tensor(result, (self, lambda g: result * (g - _inner(g, result))))
+
+    def standardize(self) -> "Tensor":
+        """Mean 0 and variance 1 along the last axis."""
+        width = self.shape[-1]
+        centered = self.value - self.value.mean(-1, keepdims=True)
+        scale = (_inner(centered, centered) / width + 1e-5) ** -0.5
+        result = centered * scale
+
+        def pull(g: np.ndarray) -> np.ndarray:
+            return (g - g.mean(-1, keepdims=True) - result * (_inner(g, result) / width)) * scale
+
+        return Tensor(result, (self, pull))
+
+
+Operand = Tensor | np.ndarray | float
+
+
+def concatenate(parts: Sequence[Tensor], axis: int) -> Tensor:
+    """Join tensors along an axis."""
+    ends = np.cumsum([part.shape[axis] for part in parts])
+
+    def piece(start: int, end: int) -> Pullback:
+        return lambda g: g[(*[slice(None)] * axis, slice(start, end))]
+
+    sources = [(part, piece(end - part.shape[axis], end)) for part, end in zip(parts, ends)]
+    return Tensor(np.concatenate([part.value for part in parts], axis), *sources)
+
+
+def gradients(loss: Tensor, leaves: Sequence[Tensor]) -> list[np.ndarray]:
+    """The gradient of a scalar with respect to each of `leaves`."""
+    graph, waiting = {}, [loss]
+    while waiting:
+        node = waiting.pop()
+        if node not in graph:
+            graph[node] = [source for source, _ in node.sources]
+            waiting += graph[node]
+    found = {loss: np.ones_like(loss.value)}
+    for node in reversed(list(TopologicalSorter(graph).static_order())):
+        for source, pull in node.sources:
+            share = _unbroadcast(pull(found[node]), source.shape)
+            found[source] = found[source] + share if source in found else share
+    return [found[leaf] if leaf in found else np.zeros_like(leaf.value) for leaf in leaves]
+
+
+def _value(operand: Operand) -> np.ndarray | float:
+    return operand.value if isinstance(operand, Tensor) else operand
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", left, right)[..., None]
+
+
+def _sum_rows(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    sums = np.zeros((n_groups, *values.shape[1:]), values.dtype)
+    width = sums.size // max(n_groups, 1)
+    np.add.at(sums.ravel(), (groups[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return sums
+
+
+def _unbroadcast(gradient: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    if gradient.shape == shape:
+        return gradient
+    padded = (1,) * (gradient.ndim - len(shape)) + shape
+    return gradient.sum(tuple(axis for axis, size in enumerate(padded) if size == 1)).reshape(shape)

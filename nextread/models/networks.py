@@ -1,0 +1,188 @@
+"""Ranking networks: id embeddings and numbers, attention over the history, a backbone and an output head."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+
+from nextread.columns import ARTICLE
+from nextread.models.examples import Batch, Inputs
+from nextread.models.gradients import Tensor, concatenate
+
+EMBEDDING_SIZE = 8
+HEADS = ("single_logit", "two_logit", "gated")
+
+
+class Layers:
+    """The layers of one forward pass, which take their weights in turn from one flat vector.
+
+    Without a vector, weights are drawn from `rng`: that first pass fixes the model's size and starting point.
+    """
+
+    def __init__(self, vector: np.ndarray | None, rng: np.random.Generator | None = None, dropout: float = 0.0):
+        self.weights: list[Tensor] = []
+        self._vector, self._rng, self._dropout, self._used = vector, rng, dropout, 0
+
+    def weight(self, *shape: int, spread: float = 0.0) -> Tensor:
+        size = math.prod(shape)
+        if self._vector is None:
+            values = self._rng.uniform(-spread, spread, size).astype(np.float32)
+        else:
+            values = self._vector[self._used:self._used + size]
+        self._used += size
+        self.weights.append(Tensor(values.reshape(shape)))
+        return self.weights[-1]
+
+    def linear(self, x: Tensor, width: int, gain: float = 1.0) -> Tensor:
+        n_in = x.shape[-1]
+        product = x.reshape(-1, n_in) @ self.weight(n_in, width, spread=gain * n_in**-0.5) + self.weight(width)
+        return product.reshape(*x.shape[:-1], width)
+
+    def linear_per_token(self, tokens: Tensor, width: int) -> Tensor:
+        n_tokens, _, n_in = tokens.shape
+        return tokens @ self.weight(n_tokens, n_in, width, spread=n_in**-0.5) + self.weight(n_tokens, 1, width)
+
+    def scalar(self, x: Tensor) -> Tensor:
+        return self.linear(x, 1, gain=0.1).reshape(-1)
+
+    def norm(self, x: Tensor) -> Tensor:
+        return x.standardize() * (self.weight(x.shape[-1]) + 1.0) + self.weight(x.shape[-1])
+
+    def drop(self, x: Tensor) -> Tensor:
+        if not self._dropout:
+            return x
+        return x * ((self._rng.random(x.shape, np.float32) >= self._dropout) / np.float32(1 - self._dropout))
+
+    def mlp(self, x: Tensor, widths: Sequence[int]) -> Tensor:
+        for width in widths:
+            x = self.drop(self.linear(x, width).relu())
+        return x
+
+    def tokens(self, fields: Sequence[Tensor], width: int) -> Tensor:
+        """Project each field to one token; the result's axes are token, row and value."""
+        return concatenate([self.linear(field, width).reshape(1, -1, width) for field in fields], 0)
+
+
+@dataclass(frozen=True)
+class Mlp:
+    """Fully connected layers over all fields."""
+
+    widths: tuple[int, ...]
+
+    def __call__(self, layers: Layers, embedded: list[Tensor], numbers: list[Tensor]) -> Tensor:
+        return layers.mlp(concatenate(embedded + numbers, 1), self.widths)
+
+
+@dataclass(frozen=True)
+class TokenMixer:
+    """One token for the ids and one per group of numbers. Tokens trade equal slices, which needs no weights,
+    and then each passes its own feed-forward layers."""
+
+    width: int = 64
+    depth: int = 2
+    expansion: int = 4
+
+    def __call__(self, layers: Layers, embedded: list[Tensor], numbers: list[Tensor]) -> Tensor:
+        n_tokens = 1 + len(numbers)
+        width = n_tokens * math.ceil(self.width / n_tokens)
+        x = layers.tokens([concatenate(embedded, 1), *numbers], width)
+        for _ in range(self.depth):
+            traded = x.reshape(n_tokens, -1, n_tokens, width // n_tokens).transpose(2, 1, 0, 3).reshape(*x.shape)
+            x = layers.norm(x + traded)
+            hidden = layers.linear_per_token(x, width * self.expansion).gelu()
+            x = layers.norm(x + layers.linear_per_token(hidden, width))
+        return x.sum() * (1 / n_tokens)
+
+
+@dataclass(frozen=True)
+class AttentionMixer:
+    """One token per field, mixed by self-attention and read out as their mean or through a summary token."""
+
+    width: int = 48
+    depth: int = 2
+    expansion: int = 4
+    heads: int = 4
+    summary_token: bool = False
+
+    def __call__(self, layers: Layers, embedded: list[Tensor], numbers: list[Tensor]) -> Tensor:
+        blank = [Tensor(np.zeros_like(numbers[0].value[:, :1]))] if self.summary_token else []
+        x = layers.tokens(blank + embedded + numbers, self.width)
+        n_tokens, head_width = x.shape[0], self.width // self.heads
+        for _ in range(self.depth):
+            query, key, value = (
+                layers.linear(x, self.width).reshape(n_tokens, -1, self.heads, head_width).transpose(1, 2, 0, 3)
+                for _ in range(3)
+            )
+            attention = (query @ key.transpose(0, 1, 3, 2) * head_width**-0.5).softmax()
+            mixed = (attention @ value).transpose(2, 0, 1, 3).reshape(*x.shape)
+            x = layers.norm(x + layers.linear(mixed, self.width))
+            hidden = layers.linear(x, self.width * self.expansion).gelu()
+            x = layers.norm(x + layers.drop(layers.linear(hidden, self.width)))
+        return x[np.zeros(1, int)].sum() if self.summary_token else x.sum() * (1 / n_tokens)
+
+
+Backbone = Mlp | TokenMixer | AttentionMixer
+
+
+class Outputs(NamedTuple):
+    """Per row, the no-click logit, the click logit and the gate. Heads that lack z0 or a gate give 0 and 0.5."""
+
+    z0: Tensor
+    z1: Tensor
+    gate: Tensor
+
+
+@dataclass(frozen=True)
+class Network:
+    """A backbone with one of `HEADS`. A linear term over the numbers is always added to the click logit;
+    `shortcut_widths` adds layers that carry the numbers past the backbone."""
+
+    backbone: Backbone
+    head: str = "single_logit"
+    head_widths: tuple[int, ...] = ()
+    shortcut_widths: tuple[int, ...] = ()
+    attention_widths: tuple[int, ...] = (64, 32)
+
+    def __call__(self, layers: Layers, table: Tensor, batch: Batch, inputs: Inputs) -> Outputs:
+        """Score a batch whose ids are rows of the embedding `table`."""
+        embedded = [table[rows] for rows in batch.ids.T]
+        if inputs.history:
+            embedded.append(self._attend(layers, table, embedded[inputs.ids.index(ARTICLE)], batch))
+        group_ends = list(accumulate(map(len, inputs.number_groups)))[:-1]
+        shared = self.backbone(layers, embedded, [Tensor(group) for group in np.split(batch.numbers, group_ends, 1)])
+        numbers = Tensor(batch.numbers)
+        if self.shortcut_widths:
+            shared = concatenate([shared, layers.mlp(numbers, self.shortcut_widths)], 1)
+        hidden = layers.mlp(shared, self.head_widths)
+        zero = Tensor(np.zeros_like(batch.label))
+        return Outputs(
+            z0=zero if self.head == "single_logit" else layers.scalar(hidden),
+            z1=layers.scalar(hidden) + layers.scalar(numbers),
+            gate=(layers.scalar(layers.mlp(shared, (32,))) if self.head == "gated" else zero).sigmoid(),
+        )
+
+    def _attend(self, layers: Layers, table: Tensor, candidate: Tensor, batch: Batch) -> Tensor:
+        """The mean of each row's history vectors, weighted by their relevance to the candidate; 0 if empty."""
+        row, position = np.nonzero(batch.history_ids)
+        asked, read = candidate[row], table[batch.history_ids[row, position]]
+        compared = concatenate([asked, read, asked - read, asked * read], 1)
+        for width in self.attention_widths:
+            compared = layers.linear(compared, width).relu()
+        relevance = layers.scalar(compared).log_softmax(row, len(batch)).exp()
+        return (read * relevance.reshape(-1, 1)).sum_rows(row, len(batch))
+
+    def initial_layers(self, inputs: Inputs, rng: np.random.Generator) -> np.ndarray:
+        """Starting values of all weights but the embedding table."""
+        one_id, ones = np.ones((1, 1), int), np.ones(1, np.float32)
+        numbers = np.zeros((1, len(inputs.numbers)), np.float32)
+        batch = Batch(one_id.repeat(len(inputs.ids), 1), numbers, one_id, ones, ones, ones, np.zeros(1, int))
+        layers = Layers(None, rng)
+        self(layers, Tensor(np.zeros((2, EMBEDDING_SIZE), np.float32)), batch, inputs)
+        return np.concatenate([weight.value.ravel() for weight in layers.weights])
+
+    def size(self, inputs: Inputs) -> int:
+        """The number of weights outside the embedding table."""
+        return len(self.initial_layers(inputs, np.random.default_rng(0)))
