@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from nextread.functions.numeric import as_column
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two vectors; null if either is null or holds a null."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-
-
 def ordered_list(value: Column | str, *order: Column | str) -> Column:
     """Aggregate a group's values into an array, ascending by `order`."""
     sort_keys = [as_column(key).alias(f"key{place}") for place, key in enumerate(order)]

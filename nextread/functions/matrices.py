@@ -1,8 +1,10 @@
-"""Conversions between Arrow list columns and numpy matrices, for use inside tasks."""
+"""Arrow list columns as numpy matrices, for use inside tasks."""
 
 import numpy as np
 import pyarrow as pa
 
+_ROWS_IN_CACHE = 256
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row per list; the lists are equally long and there is at least one."""
@@ -15,3 +17,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per matrix row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def row_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The dot products of chosen rows of two matrices, a few at a time so that no large copy is made."""
+    products = np.empty(len(left_rows))
+    for start in range(0, len(products), _ROWS_IN_CACHE):
+        part = slice(start, start + _ROWS_IN_CACHE)
+        products[part] = np.einsum("ij,ij->i", left[left_rows[part]], right[right_rows[part]])
+    return products

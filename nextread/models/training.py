@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.columns import ARTICLE, USER
-from nextread.models.examples import Batch, Encoder, Inputs
+from nextread.models.examples import Batch, Inputs, Standardizer
 from nextread.models.gradients import Tensor, gradients
 from nextread.models.networks import EMBEDDING_SIZE, Layers, Network
 from nextread.models.objectives import OBJECTIVES
@@ -25,9 +25,9 @@ from nextread.operators.joins import lookup_side
 from nextread.options import require_option
 from nextread.session import checkpoint, scratch_folder
 
-_CHANGES_SCHEMA = "figure string, place long, amount double"
 _ROWS = "rows"
 _EMBEDDING_SPREAD = 0.05
+_ROWS_PER_SQUARED_SHARD = 512
 
 
 @dataclass(frozen=True)
@@ -55,72 +55,90 @@ class Sharding:
     list_rows: int = 1_024
 
 
-def training_steps(examples: DataFrame, sharding: Sharding = Sharding()) -> list[DataFrame]:
-    """Divide encoded examples into the steps of one epoch; each step's partitions are its shards.
-
-    Shards grow in number and size together, and beyond both bounds an epoch gets more steps. An oversized list
-    is split into several at random, so every row is trained on.
-    """
-    examples = checkpoint(examples)
-    n_rows = examples.count()
-    sizes = examples.groupBy(USER).agg(F.ceil(F.count("*") / sharding.list_rows).alias("pieces"))
-    oversized = lookup_side(checkpoint(sizes.where(F.col("pieces") > 1)))
-    list_id = F.xxhash64(USER, F.pmod(F.xxhash64(ARTICLE), "pieces"))
-    rows = examples.join(oversized, USER, "left").withColumn("list_id", list_id).drop("pieces")
-
-    n_shards = min(max(math.isqrt(n_rows // 512), 2), sharding.max_shards)
-    n_steps = math.ceil(n_rows / (n_shards * sharding.shard_rows))
-    steps = [rows]
-    if n_steps > 1:
-        folder = scratch_folder(rows.sparkSession)
-        rows.withColumn("step", F.pmod("list_id", F.lit(n_steps))).write.partitionBy("step").parquet(folder)
-        stored = rows.sparkSession.read.parquet(folder)
-        steps = [stored.where(F.col("step") == step).drop("step") for step in range(n_steps)]
-    return [checkpoint(step.repartition(n_shards, "list_id")) for step in steps]
-
-
-def train(steps: Sequence[DataFrame], encoder: Encoder, recipe: Recipe) -> Ranker:
-    """Train on `training_steps`, keeping the weights and mean training losses of every epoch."""
-    inputs = encoder.inputs
-    rng = np.random.default_rng(recipe.seed)
-    table = rng.normal(0, _EMBEDDING_SPREAD, inputs.first_rows[-1] * EMBEDDING_SIZE).astype(np.float32)
-    weights = np.concatenate([table, recipe.network.initial_layers(inputs, rng)])
-    epochs, losses = {}, {}
-    for epoch in range(1, recipe.epochs + 1):
-        rate = recipe.learning_rate * (1 - (epoch - 1) / recipe.epochs)
-        figures = Counter()
-        for step in steps:
-            weights, step_figures = _average_step(step, weights, inputs, replace(recipe, learning_rate=rate), epoch)
-            figures.update(step_figures)
-        n_rows = figures.pop(_ROWS, 0)
-        epochs[epoch], losses[epoch] = weights, {name: total / n_rows for name, total in figures.items()}
-    return Ranker(encoder, recipe.network, epochs, losses)
-
-
-def _average_step(step: DataFrame, weights: np.ndarray, inputs: Inputs, recipe: Recipe,
-                  epoch: int) -> tuple[np.ndarray, dict[str, float]]:
-    """One Spark job. What it broadcasts and collects is at most the model, whose size is fixed."""
-    shared = step.sparkSession.sparkContext.broadcast(weights)
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            shard = pa.Table.from_batches(received).sort_by([("list_id", "ascending"), (ARTICLE, "ascending")])
-            rng = np.random.default_rng([recipe.seed, epoch, abs(shard["list_id"][0].as_py())])
-            moved, figures = _descend(Batch.of(shard, "list_id"), shared.value, inputs, recipe, rng)
-            places = np.flatnonzero(moved != shared.value)
-            changes = (moved[places] - shared.value[places].astype(np.float64)) * len(shard)
-            names = ["figure", "place", "amount"]
-            yield pa.record_batch([pa.nulls(len(places), "string"), places, changes], names)
-            yield pa.record_batch([list(figures), pa.nulls(len(figures), "int64"), list(figures.values())], names)
-
-    sums = step.mapInArrow(train_shard, _CHANGES_SCHEMA).groupBy("figure", "place").agg(F.sum("amount").alias("sum"))
-    sums = sums.toArrow()
-    shared.destroy()
-    figures = {row["figure"]: row["sum"] for row in sums.filter(sums["figure"].is_valid()).to_pylist()}
-    changes = sums.filter(sums["place"].is_valid())
-    averaged = weights.copy()
-    averaged[changes["place"].to_numpy()] += changes["sum"].to_numpy() / figures.get(_ROWS, 1)
-    return averaged, figures
+@dataclass(frozen=True)
+class TrainingSet:
+    """Training examples, divided into the steps of one epoch; each step's partitions are its shards."""
+
+    inputs: Inputs
+    standardizer: Standardizer
+    steps: Sequence[DataFrame]
+
+    @classmethod
+    def of(cls, examples: DataFrame, inputs: Inputs, sharding: Sharding = Sharding()) -> "TrainingSet":
+        """Shards grow in number and size together, and beyond both bounds an epoch gets more steps.
+
+        An oversized list is split into several at random, so every row is trained on.
+        """
+        examples = checkpoint(examples)
+        sizes = examples.groupBy(USER).count()
+        n_rows, longest = sizes.agg(F.sum("count"), F.max("count")).first()
+        if not n_rows:
+            raise ValueError("There are no training rows")
+        rows = examples.withColumn("list_id", F.xxhash64(USER))
+        if longest > sharding.list_rows:
+            oversized = lookup_side(checkpoint(sizes.where(F.col("count") > sharding.list_rows)))
+            piece = F.pmod(F.xxhash64(ARTICLE), F.ceil(F.col("count") / sharding.list_rows))
+            rows = examples.join(oversized, USER, "left").withColumn("list_id", F.xxhash64(USER, piece)).drop("count")
+
+        n_shards = min(max(math.isqrt(n_rows // _ROWS_PER_SQUARED_SHARD), 2), sharding.max_shards)
+        steps = _divided(rows, math.ceil(n_rows / (n_shards * sharding.shard_rows)))
+        sharded = [checkpoint(step.repartition(n_shards, "list_id")) for step in steps]
+        return cls(inputs, Standardizer.fit(examples), sharded)
+
+    def train(self, recipe: Recipe) -> Ranker:
+        """Train one network, keeping the weights and mean training losses of every epoch."""
+        rng = np.random.default_rng(recipe.seed)
+        table = rng.normal(0, _EMBEDDING_SPREAD, self.inputs.first_rows[-1] * EMBEDDING_SIZE).astype(np.float32)
+        weights = np.concatenate([table, recipe.network.initial_layers(self.inputs, rng)])
+        epochs, losses = {}, {}
+        for epoch in range(1, recipe.epochs + 1):
+            slowed = replace(recipe, learning_rate=recipe.learning_rate * (1 - (epoch - 1) / recipe.epochs))
+            figures = Counter()
+            for step in self.steps:
+                weights, step_figures = self._averaged_step(step, weights, slowed, epoch)
+                figures.update(step_figures)
+            n_rows = figures.pop(_ROWS)
+            epochs[epoch], losses[epoch] = weights, {name: figures[name] / n_rows for name in sorted(figures)}
+        return Ranker(self.inputs, self.standardizer, recipe.network, epochs, losses)
+
+    def _averaged_step(self, step: DataFrame, weights: np.ndarray, recipe: Recipe,
+                       epoch: int) -> tuple[np.ndarray, dict[str, float]]:
+        """One Spark job. What it broadcasts and collects is at most the model, whose size is fixed."""
+        inputs, standardizer = self.inputs, self.standardizer
+        shared = step.sparkSession.sparkContext.broadcast(weights)
+
+        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if received := list(batches):
+                rows = pa.Table.from_batches(received).sort_by([("list_id", "ascending"), (ARTICLE, "ascending")])
+                rng = np.random.default_rng([recipe.seed, epoch, abs(rows["list_id"][0].as_py())])
+                moved, figures = _descend(Batch.of(rows, standardizer, "list_id"), shared.value, inputs, recipe, rng)
+                yield from _as_amounts((moved - shared.value.astype(np.float64)) * len(rows), figures)
+
+        amounts = step.mapInArrow(train_shard, "figure string, place long, amount double")
+        sums = amounts.groupBy("figure", "place").agg(F.sum("amount").alias("sum")).toArrow()
+        shared.destroy()
+        figures = {row["figure"]: row["sum"] for row in sums.filter(sums["figure"].is_valid()).to_pylist()}
+        changes = sums.filter(sums["place"].is_valid())
+        averaged = weights.copy()
+        averaged[changes["place"].to_numpy()] += changes["sum"].to_numpy() / figures.get(_ROWS, 1)
+        return averaged, figures
+
+
+def _divided(rows: DataFrame, n_steps: int) -> list[DataFrame]:
+    """Divide whole lists among steps. One partitioned write lets each step read only its own rows."""
+    if n_steps == 1:
+        return [rows]
+    folder = scratch_folder(rows.sparkSession)
+    rows.withColumn("step", F.pmod("list_id", F.lit(n_steps))).write.partitionBy("step").parquet(folder)
+    stored = rows.sparkSession.read.parquet(folder)
+    return [stored.where(F.col("step") == step).drop("step") for step in range(n_steps)]
+
+
+def _as_amounts(changes: np.ndarray, figures: Counter) -> Iterator[pa.RecordBatch]:
+    """A shard's result as rows that Spark can sum: one per changed weight and one per named figure."""
+    places, names = np.flatnonzero(changes), ["figure", "place", "amount"]
+    yield pa.record_batch([pa.nulls(len(places), "string"), places, changes[places]], names)
+    yield pa.record_batch([list(figures), pa.nulls(len(figures), "int64"), list(figures.values())], names)
 
 
 def _descend(shard: Batch, start: np.ndarray, inputs: Inputs, recipe: Recipe,

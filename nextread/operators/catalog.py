@@ -57,12 +57,6 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where("is_usable").select("article_id", "embedding")
 
 
-def vector_length(vectors: DataFrame) -> int:
-    """The number of values in each of the usable vectors, 0 if there are none."""
-    first = vectors.select(F.size("embedding")).first()
-    return first[0] if first else 0
-
-
 def log_coverage(train_log: DataFrame, test_log: DataFrame, articles: DataFrame,
                  wide_vectors: DataFrame) -> DataFrame:
     """One row per log that sizes the cold-start problem: repeats, one-click users and unmatched articles."""

@@ -24,7 +24,7 @@ def _lowest_copy(log: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
     codes = [or_default(F.col(name).cast("long"), _ABOVE_ANY_CODE).alias(name) for name in CONTEXT]
     kept = F.col("kept")
     return (
-        log.groupBy(*CLICK)
+        log.groupBy(USER, TIME, ARTICLE)
         .agg(F.min(F.struct(*leading, *codes)).alias("kept"), F.count("*").alias("copies"))
         .select(
             *CLICK,

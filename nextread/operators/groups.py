@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nextread.functions.numeric import as_column, or_default
-from nextread.session import task_count
+from nextread.session import checkpoint, task_count
 
 SLICE_ROWS_SETTING = "spark.nextread.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -86,6 +86,10 @@ class _Cuts:
         return ids.select(_SLICE, *[self.group_of(F.col(_SLICE))[key].alias(key) for key in keys])
 
 
+def _slice_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def _place(keys: Sequence[str], order: Order) -> Column:
     """A row's place in the whole table. The constant field keeps the group struct valid without keys."""
     sort_keys = [as_column(key).alias(f"key{index}") for index, key in enumerate(order)]
@@ -112,19 +116,19 @@ class Groups:
 
         `frame` is counted and sampled at once, so it should be a stored or checkpointed table.
         """
-        spark = frame.sparkSession
-        n_rows = frame.count()
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        n_rows, slice_rows = frame.count(), _slice_rows(frame)
         if not keys:
-            slice_rows = min(slice_rows, math.ceil(n_rows / spark.sparkContext.defaultParallelism))
+            slice_rows = math.ceil(n_rows / task_count(frame.sparkSession, n_rows, slice_rows))
         slice_rows = max(slice_rows, math.ceil(n_rows / MAX_SLICES))
         cuts = _Cuts.find(frame, _place(keys, order), slice_rows) if n_rows > slice_rows else None
         return cls(frame, keys, order, n_rows, cuts).over(frame)
 
     @classmethod
-    def bounded(cls, frame: DataFrame, keys: Sequence[str], order: Order) -> "Groups":
-        """Groups that are small by construction, such as lists after a top-k; nothing is sampled."""
-        return cls(frame, keys, order, 0, None)
+    def at_most(cls, largest: int, frame: DataFrame, keys: Sequence[str], order: Order) -> "Groups":
+        """Like `of` for any `frame` whose groups have a known bound; a small bound spares all extra passes."""
+        if largest <= _slice_rows(frame):
+            return cls(frame, keys, order, 0, None)
+        return cls.of(checkpoint(frame), keys, order)
 
     def over(self, frame: DataFrame) -> "Groups":
         """The same grouping for a table derived from this one, without sampling again."""

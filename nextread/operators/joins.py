@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.nextread.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 48
 _VALUE_BYTES = 8

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.columns import ARTICLE, PAIR, SPLIT, USER
+from nextread.columns import ARTICLE, SPLIT, USER
 from nextread.operators.clicks import TARGET
 from nextread.operators.recall.lists import ranked_lists
 
@@ -26,7 +26,7 @@ def label_candidates(candidates: DataFrame, users: DataFrame) -> DataFrame:
     """
     target = F.col(TARGET)
     label = F.when(target.isNull(), UNLABELED).otherwise((F.col(ARTICLE) == target).cast("int"))
-    lists = ranked_lists(candidates.select(*PAIR, "score")).join(users).with_columns(label=label)
+    lists = ranked_lists(candidates).join(users).with_columns(label=label)
     return lists.totals(list_size=F.count("*"), has_positive=F.max(F.col("label") == 1)).rows.drop(TARGET)
 
 

@@ -11,16 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from nextread.functions.matrices import to_matrix
+from nextread.functions.matrices import row_products, to_matrix
 from nextread.operators.groups import first_rows
-from nextread.operators.joins import lookup_side
+from nextread.operators.joins import stack_named
 from nextread.operators.recall.coclicks import nearest_neighbors
 from nextread.session import checkpoint, task_count
 
 CONTENT_NEIGHBORS = 9
 TILE_VECTORS = 32_768
+SIMILARITY_SCHEMA = "item_i long, item_j long, sim double"
 
-_PAIR_SCHEMA = "item_i long, item_j long, sim double"
 _PRODUCTS_AT_ONCE = 2_000_000
 
 # More than the error of a single-precision product of two unit vectors.
@@ -33,8 +33,8 @@ def exact_neighbors(vectors: DataFrame, count: int = CONTENT_NEIGHBORS,
 
     The work grows with the square of the catalog; beyond a few million articles use `approximate_neighbors`.
     """
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tile_vectors = min(tile_vectors, vectors.count() // math.ceil(math.sqrt(cores)) + 1)
+    fewest_tiles = 2 * vectors.sparkSession.sparkContext.defaultParallelism
+    tile_vectors = min(tile_vectors, vectors.count() // math.ceil(math.sqrt(fewest_tiles)) + 1)
     sides = (vectors, possible_neighbors(vectors, count))
     return search_cells(*[side.withColumn("cell", F.lit(0)) for side in sides], count, tile_vectors)
 
@@ -47,43 +47,49 @@ def possible_neighbors(vectors: DataFrame, count: int) -> DataFrame:
 
 
 def search_cells(queries: DataFrame, members: DataFrame, count: int, tile_vectors: int) -> DataFrame:
-    """Each query's `count` nearest members among those of the same `cell`; a query may visit several cells."""
-    sides = {"query": queries, "member": members}
-    query_parts, member_parts = (
-        side.groupBy("cell").agg(F.ceil(F.count("*") / tile_vectors).alias(f"{name}_parts"))
-        for name, side in sides.items()
+    """Each query's `count` nearest members among those of the same `cell`; a query may visit several cells.
+
+    The grid of tiles is laid out from one collected row per cell, so callers keep the number of cells bounded.
+    """
+    spark, sides = queries.sparkSession, {"query": queries, "member": members}
+    grid = stack_named({name: side.select("cell") for name, side in sides.items()}, "side").groupBy("cell").agg(
+        *[F.ceil(F.count_if(F.col("side") == name) / tile_vectors).alias(f"{name}_parts") for name in sides]
     )
-    grid = checkpoint(query_parts.unionByName(member_parts, allowMissingColumns=True).groupBy("cell").agg(
-        *[F.max(f"{name}_parts").alias(f"{name}_parts") for name in sides]
-    ))
-    n_cells, n_tiles = grid.agg(F.count("*"), F.sum(F.col("query_parts") * F.col("member_parts"))).first()
-    tasks = task_count(queries.sparkSession, n_tiles or 0, 1)
-    tile = ["cell", "query_part", "member_part"]
+    grid = grid.withColumn("n_tiles", F.col("query_parts") * F.col("member_parts")).where("n_tiles > 0").toArrow()
+    first_tiles = np.cumulative_sum(grid["n_tiles"].to_numpy(), include_initial=True)
+    grid = F.broadcast(spark.createDataFrame(grid.append_column("first_tile", pa.array(first_tiles[:-1]))))
+    tile = F.col("first_tile") + F.col("query_part") * F.col("member_parts") + F.col("member_part")
 
     def tiled(own: str, other: str) -> GroupedData:
-        return (
-            sides[own].join(lookup_side(grid, n_rows=n_cells), "cell")
+        rows = (
+            sides[own].join(grid, "cell")
             .withColumn(f"{own}_part", F.pmod(F.xxhash64("article_id"), F.col(f"{own}_parts")))
             .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-            .select(*tile, F.col("article_id").alias(f"{own}_id"), F.col("embedding").alias(f"{own}_vector"))
-            .repartition(tasks, *tile)
-            .groupBy(*tile)
+            .select(tile.alias("tile"), F.col("article_id").alias(f"{own}_id"), F.col("embedding").alias(own))
         )
+        return by_tile(rows, int(first_tiles[-1]))
 
     def search(tile_queries: pa.Table, tile_members: pa.Table) -> pa.Table:
         return _search_tile(tile_queries, tile_members, count)
 
-    pairs = tiled("query", "member").cogroup(tiled("member", "query")).applyInArrow(search, _PAIR_SCHEMA)
+    pairs = tiled("query", "member").cogroup(tiled("member", "query")).applyInArrow(search, SIMILARITY_SCHEMA)
     return nearest_neighbors(pairs, count)
 
 
+def by_tile(rows: DataFrame, n_tasks: int) -> GroupedData:
+    """Group by the consecutive numbers in `tile`, dealt to tasks in turn; hashing would pile heavy tiles up."""
+    n_tasks = task_count(rows.sparkSession, n_tasks, 1)
+    dealt = rows.withColumn("task", (F.col("tile") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "tile")
+
+
 def _search_tile(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """Screen all of a tile's pairs in single precision and settle the few contenders in double precision."""
     query_ids, member_ids = queries["query_id"].to_numpy(), members["member_id"].to_numpy()
     found = [pa.table({"item_i": query_ids[:0], "item_j": member_ids[:0], "sim": np.empty(0)})]
     if not (len(query_ids) and len(member_ids)):
         return found[0]
-    query_vectors, member_vectors = to_matrix(queries["query_vector"]), to_matrix(members["member_vector"])
+    query_vectors, member_vectors = to_matrix(queries["query"]), to_matrix(members["member"])
     rough_members = member_vectors.astype(np.float32)
     step = max(_PRODUCTS_AT_ONCE // len(member_ids), 1)
     for start in range(0, len(query_ids), step):
@@ -91,7 +97,7 @@ def _search_tile(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
         member, query = _contenders(rough, count + 1)
         query += start
         item_i, item_j = query_ids[query], member_ids[member]
-        sim = _row_products(query_vectors, query, member_vectors, member)
+        sim = row_products(query_vectors, query, member_vectors, member)
         others = np.flatnonzero(item_i != item_j)
         ranked = others[np.lexsort((item_j[others], -sim[others].round(9), query[others]))]
         places = np.arange(len(ranked)) - np.searchsorted(query[ranked], query[ranked])
@@ -109,11 +115,3 @@ def _contenders(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]
     maxima = np.sort([band.max(axis=0) for band in bands], axis=0)
     floor = maxima[max(len(maxima) - count, 0)] - _SCREEN_MARGIN
     return np.divmod(np.flatnonzero(scores >= floor), scores.shape[1])
-
-
-def _row_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    step = max(_PRODUCTS_AT_ONCE // left.shape[1], 1)
-    return np.concatenate([
-        (left[left_rows[start:start + step]] * right[right_rows[start:start + step]]).sum(axis=1)
-        for start in range(0, len(left_rows), step)
-    ])

@@ -9,11 +9,14 @@ from nextread.columns import ARTICLE, PAIR, USER
 from nextread.functions.arrays import ordered_list
 from nextread.functions.numeric import as_column
 from nextread.operators.groups import Groups, first_rows
-from nextread.session import checkpoint
+from nextread.session import checkpoint, task_count
 
 # The score of the most popular filler; each further one scores 1 less.
 FILLER_SCORE = -100.0
 
+# A click turns into dozens of candidate rows, so tasks that recommend get far fewer clicks than they could read.
+RECOMMENDED_CLICKS_PER_TASK = 100_000
+
 
 def best_first(score: Column | str = "score") -> list[Column]:
     """The order of a list, as ascending sort keys."""
@@ -21,8 +24,11 @@ def best_first(score: Column | str = "score") -> list[Column]:
 
 
 def ranked_lists(candidates: DataFrame, keys: Sequence[str] = (USER,)) -> Groups:
-    """Stored lists with `recall_rank` from 0."""
-    lists = Groups.of(candidates, keys, best_first()).number("recall_rank")
+    """Stored lists with `score` and `recall_rank` from 0; a rank that is stored with them is kept."""
+    columns = [*keys, ARTICLE, "score"]
+    if "recall_rank" in candidates.columns:
+        return Groups.of(candidates.select(*columns, "recall_rank"), keys, ["recall_rank"])
+    lists = Groups.of(candidates.select(*columns), keys, best_first()).number("recall_rank")
     return lists.with_columns(recall_rank=F.col("recall_rank").cast("int"))
 
 
@@ -54,14 +60,16 @@ def popular_articles(history: DataFrame, size: int = 500) -> DataFrame:
     return most_clicked(history.groupBy(ARTICLE).agg(F.count("*").alias("n_clicks")), size)
 
 
-def pad_with_popular(candidates: DataFrame, users: DataFrame, popular: DataFrame, size: int,
+def pad_with_popular(candidates: DataFrame, history: DataFrame, popular: DataFrame, size: int,
                      score: Column | str = "score") -> DataFrame:
-    """Cut each list to `size` and fill shorter ones, and the missing lists of `users`, with popular articles.
+    """Cut each list to `size` and fill shorter ones with popular articles, which `is_filler` marks.
 
-    Fillers skip the list's candidates but not what the user has read; `is_filler` marks them. Lists are ordered
-    by `score`, an expression of the score column. After the cut a list is one bounded array, so the fillers
-    are made in place and never shuffled.
+    Every user of the stored or checkpointed `history` gets a list. Fillers skip the list's candidates but not
+    what the user has read. Lists are ordered by `score`, an expression of the score column. After the cut a
+    list is one bounded array, so the fillers are made in place and never shuffled.
     """
+    tasks = task_count(history.sparkSession, history.count(), RECOMMENDED_CLICKS_PER_TASK)
+    users = history.where(F.col("click_no") == 0).select(USER).repartition(tasks, USER)
     popular = checkpoint(popular.select(ARTICLE, "popularity_rank"))
     chart = popular.agg(ordered_list(ARTICLE, "popularity_rank")).scalar()
 
@@ -88,7 +96,7 @@ def pad_with_popular(candidates: DataFrame, users: DataFrame, popular: DataFrame
     free_ranks = F.slice(F.array_except(all_ranks, held_ranks), 1, size - F.size(entries))
     padded = F.sort_array(F.concat(entries, F.transform(free_ranks, filler)))
     return (
-        held.join(users.select(USER), USER, "full")
+        held.join(users, USER, "full")
         .withColumn("chart", chart)
         .select(USER, F.posexplode(padded).alias("recall_rank", "entry"))
         .select(USER, f"entry.{ARTICLE}", "entry.score", "recall_rank", "entry.is_filler")

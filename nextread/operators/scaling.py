@@ -33,10 +33,7 @@ def fitted_scaling(ranges: Mapping[str, Range]) -> dict[str, Column]:
 
     Values may leave [0, 1]. A constant column is only shifted, and a value that is not finite gives null.
     """
-    return {
-        name: minmax(finite(name), low, high, if_constant=finite(name) - F.lit(low))
-        for name, (low, high) in ranges.items()
-    }
+    return {name: (finite(name) - F.lit(found.low)) / (found.width or 1.0) for name, found in ranges.items()}
 
 
 def scale_within(frame: DataFrame, keys: Sequence[str], value: str, name: str,

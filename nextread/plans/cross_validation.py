@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from nextread.columns import PAIR, SPLIT, SPLITS, USER
 from nextread.functions.numeric import sigmoid
-from nextread.models.examples import Encoder, Inputs
+from nextread.models.examples import Inputs, encode
 from nextread.models.networks import Mlp, Network
-from nextread.models.training import Recipe, train, training_steps
+from nextread.models.training import Recipe, TrainingSet
 from nextread.operators.evaluation.logits import margin
 from nextread.operators.evaluation.metrics import SCORE, evaluate, with_pred_rank
 from nextread.operators.joins import lookup_side, stack, stack_named
@@ -33,13 +33,12 @@ def run_cross_validation(features: DataFrame, store: TableStore, n_folds: int =
     """
     fold_no = F.col("fold_no")
     folds = checkpoint(assign_folds(features.where(F.col(SPLIT) == "train"), n_folds))
-    rows = checkpoint(features.join(lookup_side(folds), USER, "left"))
+    inputs = Inputs.available_in(features)
+    examples = checkpoint(encode(features, inputs).join(lookup_side(folds), USER, "left"))
 
     def fold_logits(fold: int) -> DataFrame:
-        others = rows.where(fold_no != fold)
-        encoder = Encoder.fit(others, Inputs.available_in(features))
-        ranker = train(training_steps(encoder.encode(others)), encoder, recipe).at_epoch(recipe.epochs)
-        return checkpoint(ranker.logits(encoder.encode(rows.where(fold_no.isNull() | (fold_no == fold)))))
+        ranker = TrainingSet.of(examples.where(fold_no != fold), inputs).train(recipe).at_epoch(recipe.epochs)
+        return checkpoint(ranker.logits(examples.where(fold_no.isNull() | (fold_no == fold))))
 
     logits = concurrently(store.spark, [partial(fold_logits, fold) for fold in range(n_folds)])
     averaged = checkpoint(

@@ -43,7 +43,7 @@ def itemcf_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """The stored, ranked co-click similarity of all article pairs."""
     data = Dataset(spark, folder)
     similarity = coclick_similarity(data.saved_history(), article_attributes(data.articles), data.time_span())
-    return TableStore.scratch(spark).write("coclick_similarity", rank_neighbors(checkpoint(similarity)))
+    return TableStore.scratch(spark).write("coclick_similarity", rank_neighbors(similarity, data.articles.count()))
 
 
 def embedding_neighbors_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def popular_fill(spark: SparkSession, folder: str) -> DataFrame:
     history = data.saved_history()
     given = data.paths.where(F.col("path_name") == "itemcf")
     popular = lists.popular_articles(history, COCLICK_PATH.popular)
-    return lists.pad_with_popular(given, history.where(F.col("click_no") == 0), popular, COCLICK_PATH.candidates)
+    return lists.pad_with_popular(given, history, popular, COCLICK_PATH.candidates)
 
 
 def cold_start_filter(spark: SparkSession, folder: str) -> DataFrame:
