@@ -50,8 +50,7 @@ def merge_logs(train_log: DataFrame, test_log: DataFrame) -> DataFrame:
 def order_clicks(log: DataFrame) -> DataFrame:
     """The log's clicks with `click_no` from 0 and their user's number of clicks, `user_clicks`."""
     users = Groups.of(log, [USER], [TIME, ARTICLE])
-    clicks = users.over(distinct_clicks(users.gathered()))
-    return clicks.number("click_no").totals(user_clicks=F.count("*")).rows
+    return users.over(distinct_clicks(users.gather(log))).number("click_no", size="user_clicks").rows
 
 
 def is_last_click() -> Column:

@@ -52,7 +52,7 @@ def exact_quartiles(features: DataFrame, names: Sequence[str] = DENSE) -> DataFr
     """Exact quartiles of the finite values, interpolated between neighbors, from counts per distinct value."""
     value, count, before = F.col("feature_value"), F.col("count"), F.col("before")
     counts = checkpoint(long_values(features, names, "double").where(is_finite(value)).groupBy(*_KEYS, value).count())
-    ranked = Groups.of(counts, _KEYS, [value]).sum_before("before", count).totals(finite_count=F.sum(count)).rows
+    ranked = Groups.of(counts, _KEYS, [value]).sum_before("before", count, total="finite_count").rows
     quartiles = []
     for name, share in QUARTILES.items():
         place = (F.col("finite_count") - 1) * share

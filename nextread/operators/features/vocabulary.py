@@ -79,7 +79,7 @@ class Vocabulary:
     def _numbered(cls, values: DataFrame, numbering: Numbering) -> "Vocabulary":
         features = Groups.of(checkpoint(values.distinct()), ["feature_name"], ["feature_value"])
         first = F.when(F.col("feature_name") == ARTICLE, numbering.first_article).otherwise(numbering.first_other)
-        table = features.number("place").totals(n_values=F.count("*")).rows.select(
+        table = features.number("place", size="n_values").rows.select(
             *_ENTRY, (first + F.col("place")).alias("vocab_index"), (first + F.col("n_values")).alias("vocab_size")
         )
         return cls(checkpoint(table), numbering)

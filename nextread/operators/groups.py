@@ -7,7 +7,7 @@ next, so results are exact. Without oversized groups, every operation is the pla
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -33,73 +33,12 @@ Order = Sequence[Column | str]
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Order, limit: int, position: str) -> DataFrame:
     """Keep each group's first `limit` rows, numbered from 0 in the column `position`.
 
-    Spark applies such a limit before the shuffle as well, so large groups need no slicing here.
+    Spark applies a limit of up to 1000 before the shuffle as well, so large groups need no slicing here.
     """
     numbered = frame.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(position) <= limit).withColumn(position, F.col(position) - 1)
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted places at which oversized groups are cut, as the one array of a one-row table."""
-
-    table: DataFrame
-    count: int
-
-    @classmethod
-    def find(cls, frame: DataFrame, place: Column, slice_rows: int) -> "_Cuts | None":
-        stride = min(slice_rows, SAMPLES_PER_SLICE)
-        sample = frame.select(place.alias("place")).sample(stride / slice_rows, seed=0)
-
-        def ends_a_slice(sampled: Column, index: Column) -> Column:
-            return (index % stride == 0) & (F.get("places", index - stride)["group"] == sampled["group"])
-
-        places = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
-        cuts = places.select(F.filter("places", ends_a_slice).alias("cuts")).toArrow()
-        count = len(cuts["cuts"][0])
-        return cls(frame.sparkSession.createDataFrame(cuts), count) if count else None
-
-    def at(self, index: Column) -> Column:
-        return F.get(self.table.scalar(), index)
-
-    def assign(self, frame: DataFrame, place: Column) -> DataFrame:
-        """Add slice ids by binary search: 2i+1 before a group's first cut i, and 2i+2 from its cut i on."""
-        passed = F.col("_cuts_passed")
-        frame = frame.withColumns({"_place": place, "_cuts_passed": F.lit(0)})
-        for power in reversed(range(self.count.bit_length())):
-            step = F.when(self.at(passed + (2**power - 1)) <= F.col("_place"), 2**power).otherwise(0)
-            frame = frame.withColumn("_cuts_passed", passed + step)
-        slice_id = (
-            F.when(self.at(passed - 1)["group"] == F.col("_place.group"), 2 * passed)
-            .when(self.at(passed)["group"] == F.col("_place.group"), 2 * passed + 1)
-            .otherwise(_UNCUT)
-        )
-        # Filters don't move past a generator. Pushed into the search, they would double in size at each step.
-        return frame.withColumn(_SLICE, F.explode(F.array(slice_id))).drop("_place", "_cuts_passed")
-
-    def group_of(self, slice_id: Column) -> Column:
-        return self.at(F.shiftright(slice_id - 1, 1))["group"]
-
-    def slices(self, keys: Sequence[str]) -> DataFrame:
-        """Every slice id with the keys of its group."""
-        ids = self.table.sparkSession.range(1, 2 * self.count + 1).select(F.col("id").cast("int").alias(_SLICE))
-        return ids.select(_SLICE, *[self.group_of(F.col(_SLICE))[key].alias(key) for key in keys])
-
-
-def _slice_rows(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
-def _place(keys: Sequence[str], order: Order) -> Column:
-    """A row's place in the whole table. The constant field keeps the group struct valid without keys."""
-    sort_keys = [as_column(key).alias(f"key{index}") for index, key in enumerate(order)]
-    return F.struct(F.struct(*keys, F.lit(0).alias("_any")).alias("group"), *sort_keys)
-
-
-def _sum_before(value: Column, window: WindowSpec) -> Column:
-    return or_default(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), 0)
-
-
 @dataclass(frozen=True)
 class Groups:
     """A table seen as ordered groups. Methods add columns and chain; `rows` ends the chain."""
@@ -108,7 +47,7 @@ class Groups:
     _keys: Sequence[str]
     _order: Order
     _n_rows: int
-    _cuts: _Cuts | None
+    _cuts: "_Cuts | None"
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Order) -> "Groups":
@@ -141,15 +80,14 @@ class Groups:
         """The table with all columns added so far."""
         return self._frame.drop(_SLICE)
 
-    def gathered(self, rows_per_task: int = 1_000_000) -> DataFrame:
-        """The rows partitioned by group, so that later steps within groups share this one shuffle.
+    def gather(self, frame: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+        """Partition this table, or one derived from it, by group, so that steps within groups share one shuffle.
 
         With an oversized group the rows stay where they are, and those steps pre-aggregate and shuffle.
         """
         if self._cuts:
-            return self.rows
-        tasks = task_count(self._frame.sparkSession, self._n_rows, rows_per_task)
-        return self._frame.repartition(tasks, *self._keys)
+            return frame
+        return frame.repartition(task_count(frame.sparkSession, self._n_rows, rows_per_task), *self._keys)
 
     def where(self, condition: Column | str) -> "Groups":
         """Keep the rows that meet the condition."""
@@ -163,19 +101,13 @@ class Groups:
         """Remove columns."""
         return replace(self, _frame=self._frame.drop(*names))
 
-    def number(self, name: str) -> "Groups":
-        """Add each row's position in its group, from 0."""
-        local = (F.row_number().over(self._ordered) - 1).cast("long")
-        if not self._cuts:
-            return self.with_columns(**{name: local})
-        return self._carried(name, F.count("*"), _sum_before, local + or_default(_CARRY, 0))
+    def number(self, name: str, size: str | None = None) -> "Groups":
+        """Add each row's position in its group, from 0, and the group's number of rows if `size` names it."""
+        return self._running(F.row_number().over(self._ordered).cast("long") - 1, F.count("*"), name, size)
 
-    def sum_before(self, name: str, value: Column) -> "Groups":
-        """Add the sum of `value` over the group's earlier rows."""
-        local = _sum_before(value, self._ordered)
-        if not self._cuts:
-            return self.with_columns(**{name: local})
-        return self._carried(name, F.sum(value), _sum_before, local + or_default(_CARRY, 0))
+    def sum_before(self, name: str, value: Column, total: str | None = None) -> "Groups":
+        """Add the sum of `value` over the group's earlier rows, and over all its rows if `total` names it."""
+        return self._running(_sum_before(value, self._ordered), F.sum(value), name, total)
 
     def previous(self, name: str, value: Column) -> "Groups":
         """Add `value` of the group's previous row, null for the first."""
@@ -183,23 +115,22 @@ class Groups:
         if not self._cuts:
             return self.with_columns(**{name: local})
         last = F.max_by(value, _place(self._keys, self._order))
-        result = F.when(F.row_number().over(self._ordered) == 1, F.col(_CARRY)).otherwise(local)
-        return self._carried(name, last, lambda summary, slices: F.lag(summary).over(slices), result)
+        carry = self._across_slices(last, lambda summary, slices: F.lag(summary).over(slices))
+        is_first = F.row_number().over(self._ordered) == 1
+        return self._with_carry(carry, {name: F.when(is_first, F.col(_CARRY)).otherwise(local)})
 
     def totals(self, **aggregates: Column) -> "Groups":
         """Add aggregates of the whole group to each of its rows."""
-        local = {name: value.over(self._window) for name, value in aggregates.items()}
+        local = {name: value.over(Window.partitionBy(*self._parts)) for name, value in aggregates.items()}
         if not self._cuts:
             return self.with_columns(**local)
         whole = F.struct(*[value.alias(name) for name, value in aggregates.items()])
-        carry = (
-            self._cut_rows.groupBy(*self._keys)
-            .agg(whole.alias(_CARRY), F.collect_set(_SLICE).alias(_SLICE))
-            .select(F.explode(_SLICE).alias(_SLICE), _CARRY)
-        )
+        groups = self._cut_rows.groupBy(*self._keys).agg(whole.alias(_CARRY), F.collect_set(_SLICE).alias("ids"))
         is_uncut = F.col(_SLICE) == _UNCUT
-        columns = {name: F.when(is_uncut, local[name]).otherwise(F.col(_CARRY)[name]) for name in aggregates}
-        return self._with_carry(carry, columns)
+        return self._with_carry(
+            groups.select(F.explode("ids").alias(_SLICE), _CARRY),
+            {name: F.when(is_uncut, local[name]).otherwise(F.col(_CARRY)[name]) for name in aggregates},
+        )
 
     def join(self, other: DataFrame, how: str = "inner") -> "Groups":
         """Inner or left join with a table that has few rows per group; each slice gets its own copy of them."""
@@ -212,29 +143,118 @@ class Groups:
     def _parts(self) -> list[str]:
         return [*self._keys, _SLICE] if self._cuts else list(self._keys)
 
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._parts)
-
     @property
     def _ordered(self) -> WindowSpec:
-        return self._window.orderBy(*self._order)
+        return Window.partitionBy(*self._parts).orderBy(*self._order)
 
     @property
     def _cut_rows(self) -> DataFrame:
-        return self._frame.where(F.col(_SLICE) != _UNCUT)
-
-    def _carried(self, name: str, summary: Column, across: Callable[[Column, WindowSpec], Column],
-                 result: Column) -> "Groups":
-        """Add `result`, which may use the carry: `across` applied to the summaries of the group's slices."""
-        carry = (
-            self._cut_rows.groupBy(_SLICE)
-            .agg(summary.alias(_CARRY))
-            .withColumn("group", self._cuts.group_of(F.col(_SLICE)))
-            .select(_SLICE, across(F.col(_CARRY), Window.partitionBy("group").orderBy(_SLICE)).alias(_CARRY))
+        """The rows of oversized groups. The first filter implies nothing new, but it can move down to the scan."""
+        return self._frame.where(self._cuts.may_be_cut(self._keys)).where(F.col(_SLICE) != _UNCUT)
+
+    def _running(self, before: Column, aggregate: Column, name: str, total: str | None) -> "Groups":
+        """Add a running sum, given as it is within one slice, and the group's whole `aggregate`."""
+        def columns(running: Column, whole: Column) -> dict[str, Column]:
+            return {name: running} | ({total: whole} if total else {})
+
+        local_total = aggregate.over(_all_rows(self._ordered))
+        if not self._cuts:
+            return self.with_columns(**columns(before, local_total))
+
+        def sums(summary: Column, slices: WindowSpec) -> Column:
+            return F.array(_sum_before(summary, slices), F.sum(summary).over(_all_rows(slices)))
+
+        earlier_slices, all_slices = F.col(_CARRY)[0], F.col(_CARRY)[1]
+        result = columns(before + or_default(earlier_slices, 0), F.coalesce(all_slices, local_total))
+        return self._with_carry(self._across_slices(aggregate, sums), result)
+
+    def _across_slices(self, summary: Column, carry: Callable[[Column, WindowSpec], Column]) -> DataFrame:
+        """Per slice, a window function `carry` over the `summary` aggregates of its group's slices."""
+        summaries = self._cut_rows.groupBy(_SLICE).agg(summary.alias("summary"))
+        return summaries.withColumn("group", self._cuts.group_of(F.col(_SLICE))).select(
+            _SLICE, carry(F.col("summary"), Window.partitionBy("group").orderBy(_SLICE)).alias(_CARRY)
         )
-        return self._with_carry(carry, {name: result})
 
-    def _with_carry(self, carry: DataFrame, columns: dict[str, Column]) -> "Groups":
+    def _with_carry(self, carry: DataFrame, columns: Mapping[str, Column]) -> "Groups":
         joined = self._frame.join(F.broadcast(carry), _SLICE, "left")
         return replace(self, _frame=joined.withColumns(columns).drop(_CARRY))
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted places at which oversized groups are cut, as the one array of a one-row table."""
+
+    table: DataFrame
+    count: int
+    group_hashes: Sequence[int]
+
+    @classmethod
+    def find(cls, frame: DataFrame, place: Column, slice_rows: int) -> "_Cuts | None":
+        stride = min(slice_rows, SAMPLES_PER_SLICE)
+        sample = frame.select(place.alias("place")).sample(stride / slice_rows, seed=0)
+
+        def ends_a_slice(sampled: Column, index: Column) -> Column:
+            return (index % stride == 0) & (F.get("places", index - stride)["group"] == sampled["group"])
+
+        found = (
+            sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
+            .select(F.filter("places", ends_a_slice).alias("cuts"))
+            .withColumn("hashes", F.array_distinct(F.transform("cuts", lambda cut: F.hash(cut["group"]))))
+            .toArrow()
+        )
+        if not len(found["cuts"][0]):
+            return None
+        table = frame.sparkSession.createDataFrame(found.select(["cuts"]))
+        return cls(table, len(found["cuts"][0]), found["hashes"][0].as_py())
+
+    def at(self, index: Column) -> Column:
+        return F.get(self.table.scalar(), index)
+
+    def may_be_cut(self, keys: Sequence[str]) -> Column:
+        return F.hash(_group(keys)).isin(self.group_hashes)
+
+    def assign(self, frame: DataFrame, place: Column) -> DataFrame:
+        """Add slice ids by binary search: 2i+1 before a group's first cut i, and 2i+2 from its cut i on."""
+        passed = F.col("_cuts_passed")
+        frame = frame.withColumns({"_place": place, "_cuts_passed": F.lit(0)})
+        for power in reversed(range(self.count.bit_length())):
+            step = F.when(self.at(passed + (2**power - 1)) <= F.col("_place"), 2**power).otherwise(0)
+            frame = frame.withColumn("_cuts_passed", passed + step)
+        slice_id = (
+            F.when(self.at(passed - 1)["group"] == F.col("_place.group"), 2 * passed)
+            .when(self.at(passed)["group"] == F.col("_place.group"), 2 * passed + 1)
+            .otherwise(_UNCUT)
+        )
+        # Filters don't move past a generator. Pushed into the search, they would double in size at each step.
+        return frame.withColumn(_SLICE, F.explode(F.array(slice_id))).drop("_place", "_cuts_passed")
+
+    def group_of(self, slice_id: Column) -> Column:
+        return self.at(F.shiftright(slice_id - 1, 1))["group"]
+
+    def slices(self, keys: Sequence[str]) -> DataFrame:
+        """Every slice id with the keys of its group."""
+        ids = self.table.sparkSession.range(1, 2 * self.count + 1).select(F.col("id").cast("int").alias(_SLICE))
+        return ids.select(_SLICE, *[self.group_of(F.col(_SLICE))[key].alias(key) for key in keys])
+
+
+def _slice_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def _group(keys: Sequence[str]) -> Column:
+    """A row's keys as one value; the constant field keeps the struct valid without keys."""
+    return F.struct(*keys, F.lit(0).alias("_any"))
+
+
+def _place(keys: Sequence[str], order: Order) -> Column:
+    """A row's place in the order of the whole table."""
+    sort_keys = [as_column(key).alias(f"key{index}") for index, key in enumerate(order)]
+    return F.struct(_group(keys).alias("group"), *sort_keys)
+
+
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return or_default(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), 0)

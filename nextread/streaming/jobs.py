@@ -88,3 +88,6 @@ def read_recent_histories(store: TableStore) -> DataFrame:
         F.element_at("recent_articles", -1).alias("last_article_id"),
         F.element_at("recent_times", -1).alias("last_click_ts"),
     )
+
+
+STREAMS = {_CLICK_LOG: start_click_log, _POPULARITY: start_article_popularity, _HISTORIES: start_recent_histories}

@@ -1,4 +1,4 @@
-"""Running SQL over a folder of tables, and comparing results."""
+"""Writing test tables, running SQL over them, and comparing results."""
 
 from pathlib import Path
 
@@ -6,6 +6,21 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+
+def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
+    """Store each table as `<name>.parquet` and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, the one that adaptive execution settled on."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def run_sql(sql: str, folder: str | Path, **extra_tables: pa.Table) -> pa.Table:
