@@ -20,10 +20,13 @@ ARTICLES_SCHEMA = StructType([
     StructField("words_count", IntegerType()),
 ])
 
+# How Python tools write non-finite numbers. Spark reads NaN and Infinity in any event.
+_SPELLINGS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of them; a header or a value that contradicts the schema is an error."""
-    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", **_SPELLINGS)
 
 
 def read_vector_csv(spark: SparkSession, path: str) -> DataFrame:

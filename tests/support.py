@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -56,3 +57,21 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
     else:
         np.testing.assert_array_equal(found, wanted, err_msg=name)
+
+
+def auc(rows: pd.DataFrame, scores: pd.Series) -> float:
+    """The share of (positive, negative) pairs that the scores order correctly."""
+    gaps = np.subtract.outer(scores[rows.label == 1].to_numpy(), scores[rows.label == 0].to_numpy())
+    return (np.sign(gaps).mean() + 1) / 2
+
+
+def places(rows: pd.DataFrame, scores: pd.Series) -> pd.Series:
+    """Each row's place from 1 in its user's list."""
+    ordered = rows.assign(order=-scores).sort_values(["order", "click_article_id"])
+    return (ordered.groupby("user_id").cumcount() + 1)[rows.index]
+
+
+def hit_mrr(rows: pd.DataFrame, scores: pd.Series) -> float:
+    """MRR at five over the users with a positive."""
+    first = places(rows, scores)[rows.label == 1].groupby(rows.user_id).min()
+    return ((first <= 5) / first).mean()

@@ -1,0 +1,106 @@
+"""Gradients against finite differences, and the training objectives against the table-wide losses."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from nextread.models.examples import Batch, Inputs
+from nextread.models.gradients import Tensor, gradients
+from nextread.models.networks import EMBEDDING_SIZE, AttentionMixer, Layers, Mlp, Network, Outputs, TokenMixer
+from nextread.models.objectives import OBJECTIVES
+from nextread.plans.ablation import PRESETS, SCENARIOS, SIZE_TOLERANCE, size_matched
+from nextread.queries import evaluation_sql
+from nextread.queries.shared_sql import SAMPLE_PROB
+from tests.support import run_sql
+
+INPUTS = Inputs(("click_article_id", "click_os"), (("sim0", "score"), ("words_count",)), "latest")
+NETWORKS = [
+    Network(Mlp((6, 4)), "gated", head_widths=(3,), attention_widths=(4,)),
+    Network(TokenMixer(width=5, depth=2, expansion=2), "two_logit", attention_widths=()),
+    Network(AttentionMixer(width=4, depth=1, heads=2), shortcut_widths=(3,)),
+    Network(AttentionMixer(width=4, depth=2, heads=2, summary_token=True), "two_logit"),
+]
+
+
+def small_batch(rng):
+    """Three lists: with one positive, with two, and with none. The last two rows have no history."""
+    return Batch(
+        ids=rng.integers(1, 6, (8, 2)),
+        numbers=rng.normal(size=(8, 3)),
+        history_ids=rng.integers(0, 6, (8, 4)) * (np.arange(8) < 6)[:, None],
+        label=np.array([1.0, 0, 0, 1, 1, 0, 0, 0]),
+        sample_prob=rng.uniform(0.1, 1, 8),
+        rank_weight=rng.uniform(0.1, 1, 8),
+        list_no=np.array([0, 0, 0, 1, 1, 1, 2, 2]),
+    )
+
+
+@pytest.mark.parametrize("objective", OBJECTIVES)
+@pytest.mark.parametrize("network", NETWORKS, ids=lambda network: type(network.backbone).__name__)
+def test_gradients_match_finite_differences(network, objective):
+    rng = np.random.default_rng(0)
+    batch, table_size = small_batch(rng), 6 * EMBEDDING_SIZE
+
+    def loss_at(point):
+        table, layers = Tensor(point[:table_size].reshape(6, -1)), Layers(point[table_size:], np.random.default_rng(1), 0.2)
+        return OBJECTIVES[objective](network(layers, table, batch, INPUTS), batch)["total_loss"], [table, *layers.weights]
+
+    point = rng.normal(0, 0.5, table_size + network.size(INPUTS))
+    gradient = np.concatenate([part.ravel() for part in gradients(*loss_at(point))])
+    for step in rng.normal(0, 1e-7, (3, len(point))):
+        change = (loss_at(point + step)[0].value - loss_at(point - step)[0].value) / 2
+        assert change == pytest.approx(gradient @ step, rel=1e-4, abs=1e-14)
+
+
+@pytest.mark.parametrize("objective", OBJECTIVES)
+def test_a_batch_without_history_or_positives_has_finite_gradients(objective):
+    rng = np.random.default_rng(0)
+    batch, network = small_batch(rng).take(slice(6, 8)), NETWORKS[0]
+    table, layers = Tensor(rng.normal(size=(6, EMBEDDING_SIZE))), Layers(network.initial_layers(INPUTS, rng))
+    loss = OBJECTIVES[objective](network(layers, table, batch, INPUTS), batch)["total_loss"]
+    assert all(np.isfinite(part).all() for part in gradients(loss, [table, *layers.weights]))
+
+
+def test_history_counts_but_padding_does_not():
+    rng = np.random.default_rng(0)
+    batch, network = small_batch(rng), Network(Mlp((16,)))
+    table, weights = Tensor(rng.normal(size=(6, EMBEDDING_SIZE))), network.initial_layers(INPUTS, rng)
+
+    def scores(history_ids):
+        return network(Layers(weights), table, replace(batch, history_ids=history_ids), INPUTS).z1.value
+
+    np.testing.assert_allclose(scores(np.pad(batch.history_ids, ((0, 0), (3, 2)))), scores(batch.history_ids))
+    assert (np.isclose(scores(0 * batch.history_ids), scores(batch.history_ids)) == (np.arange(8) >= 6)).all()
+
+
+def test_objectives_equal_the_losses_that_evaluation_reports(awkward_folder):
+    def first_epoch(sql):
+        return run_sql(f"FROM ({sql}) WHERE epoch_no = 1", awkward_folder).to_pandas()
+
+    rows = first_epoch(f"SELECT *, {SAMPLE_PROB} AS prob FROM model_logits WHERE label IS NOT NULL")
+    weights = np.maximum(1 / (rows.recall_rank.to_numpy() + 1), 0.0001)
+    batch = Batch(None, None, None, rows.label.to_numpy(float), rows.prob.to_numpy(), weights, rows.user_id.factorize()[0])
+    outputs = Outputs(*[Tensor(rows[name].to_numpy()) for name in Outputs._fields])
+
+    softmax = first_epoch(evaluation_sql.QUERY_SOFTMAX_LOSS).iloc[0]
+    pairwise = first_epoch(evaluation_sql.RANK_WEIGHTED_LOSS).full_loss.mean()
+    by_row = first_epoch(evaluation_sql.GROUP_SOFTMAX_LOSS).set_index("loss_variant").total_loss
+    by_user = first_epoch(evaluation_sql.FULL_USER_LOSS).set_index("loss_variant").total_loss
+    assert {name: objective(outputs, batch)["total_loss"].value for name, objective in OBJECTIVES.items()} == pytest.approx({
+        "binary": softmax.binary_loss,
+        "query_softmax": softmax.plain_loss,
+        "corrected_listwise": softmax.corrected_loss + 0.25 * pairwise + 0.1 * softmax.binary_loss,
+        "gated_pairwise": first_epoch(evaluation_sql.GATED_PAIRWISE_LOSS).total_loss[0],
+        "plain": by_row["plain"],
+        "balanced": by_row["balanced"],
+        "plain_by_user": by_user["plain"],
+        "balanced_by_user": by_user["balanced"],
+        "balanced_pairwise": by_row["balanced"] + 0.25 * pairwise,
+    })
+
+
+@pytest.mark.parametrize("scenario", SCENARIOS, ids=lambda scenario: scenario.name)
+def test_every_scenario_can_be_size_matched(scenario):
+    network, budget = size_matched(scenario.network, PRESETS[scenario.preset])
+    assert network.size(PRESETS[scenario.preset]) == pytest.approx(budget, rel=SIZE_TOLERANCE)
