@@ -1,6 +1,7 @@
 """Run one job: `python -m nextread JOB --input FOLDER --workspace FOLDER`."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from nextread.plans.two_logit import (
     run_group_loss_comparison,
     run_test_scoring,
     run_token_mixing,
+    run_training_user_comparison,
     run_two_logit_ranking,
 )
 from nextread.plans.workspace import MODES, Workspace, hide_last_clicks, stored_vectors
@@ -51,7 +53,10 @@ class _Jobs:
     def features(self) -> None:
         """Label and sample the recalled candidates and write their feature tables."""
         options = self.options
-        run_features(self.raw, self.workspace, options.mode, options.variant, scale_online_gaps=options.scale_gaps)
+        run_features(
+            self.raw, self.workspace, options.mode, options.variant,
+            scale_online_gaps=options.scale_gaps, keep_unknown_articles=options.keep_unknown,
+        )
 
     def article_vectors(self) -> None:
         """Learn article vectors from click sequences."""
@@ -87,6 +92,10 @@ class _Jobs:
         losses = [f"plain{suffix}", f"balanced{suffix}"]
         run_group_loss_comparison(self._features("offline"), self.raw.train_log, self._results("group_losses"), losses)
 
+    def training_users(self) -> None:
+        """Compare training on all users with training on those whose target was recalled."""
+        run_training_user_comparison(self.raw, self.workspace)
+
     def token_mixing(self) -> None:
         """Train the token mixer on the light inputs."""
         run_token_mixing(self.raw, self.workspace)
@@ -122,10 +131,12 @@ class _Jobs:
 _OPTIONS = {
     "--input": {"required": True, "help": "folder with the raw files"},
     "--workspace": {"required": True, "help": "folder for intermediate tables and results"},
+    "--test-log": {"default": RawInputs.test_log_name, "help": "name of the test log, without its extension"},
     "--mode": {"choices": MODES, "default": "offline"},
     "--variant": {"choices": VARIANTS, "default": "baseline", "help": "how training negatives are sampled"},
     "--content-search": {"choices": CONTENT_SEARCHES, "default": "exact"},
     "--scale-gaps": {"action": "store_true", "help": "measure online click gaps as offline, for an offline model"},
+    "--keep-unknown": {"action": "store_true", "help": "keep candidates that the catalog lacks"},
     "--score-modes": {"nargs": "+", "choices": SUBMISSION_MODES, "default": SUBMISSION_MODES},
     "--strict": {"action": "store_true", "help": "fail if any user has too few candidates"},
     "--delivery": {"required": True, "help": "delivered CSV file or folder"},
@@ -137,7 +148,7 @@ _OPTIONS = {
 _JOB_OPTIONS: dict[Callable[[_Jobs], None], Sequence[str]] = {
     _Jobs.recommend: ["--content-search"],
     _Jobs.recall: ["--mode", "--content-search"],
-    _Jobs.features: ["--mode", "--variant", "--scale-gaps"],
+    _Jobs.features: ["--mode", "--variant", "--scale-gaps", "--keep-unknown"],
     _Jobs.article_vectors: [],
     _Jobs.model_input: ["--mode", "--variant"],
     _Jobs.light_input: [],
@@ -145,6 +156,7 @@ _JOB_OPTIONS: dict[Callable[[_Jobs], None], Sequence[str]] = {
     _Jobs.two_logit: ["--variant"],
     _Jobs.submit: ["--variant", "--score-modes", "--strict"],
     _Jobs.group_losses: ["--variant"],
+    _Jobs.training_users: [],
     _Jobs.token_mixing: [],
     _Jobs.cross_validate: ["--mode", "--variant"],
     _Jobs.ablation: ["--variant"],
@@ -160,8 +172,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for job, flags in _JOB_OPTIONS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for flag in ("--input", "--workspace", *flags):
+        for flag in ("--input", "--workspace", "--test-log", *flags):
             command.add_argument(flag, **_OPTIONS[flag])
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("nextread").setLevel(logging.INFO)
     spark = build_session()
-    options.job(_Jobs(options, RawInputs(spark, options.input), Workspace(spark, options.workspace)))
+    raw = RawInputs(spark, options.input, options.test_log)
+    options.job(_Jobs(options, raw, Workspace(spark, options.workspace)))

@@ -1,4 +1,4 @@
-"""Arrow list columns as numpy matrices, for use inside tasks."""
+"""Arrow list columns as numpy matrices, and arithmetic on them, for use inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,30 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Usable vectors as the rows of a double-precision matrix, each scaled to length 1."""
+    matrix = to_matrix(vectors).astype(np.float64)
+    matrix /= np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
+    return matrix
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per matrix row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def logistic(values: np.ndarray) -> np.ndarray:
+    """1/(1+exp(-x)) without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add each of `amounts` to its row of a contiguous matrix, in place; rows may repeat."""
+    width = matrix.size // max(len(matrix), 1)
+    np.add.at(matrix.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), amounts.ravel())
+
+
 def row_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """The dot products of chosen rows of two matrices, a few at a time so that no large copy is made."""
     products = np.empty(len(left_rows))

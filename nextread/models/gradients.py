@@ -5,6 +5,8 @@ from graphlib import TopologicalSorter
 
 import numpy as np
 
+from nextread.functions.matrices import add_to_rows, logistic
+
 Pullback = Callable[[np.ndarray], np.ndarray]
 
 
@@ -52,14 +54,14 @@ class Tensor:
         return self * (self.value > 0)
 
     def sigmoid(self) -> "Tensor":
-        result = _sigmoid(self.value)
+        result = logistic(self.value)
         return Tensor(result, (self, lambda g: g * result * (1 - result)))
 
     def gelu(self) -> "Tensor":
         return self * (self * 1.702).sigmoid()
 
     def softplus(self) -> "Tensor":
-        return Tensor(np.logaddexp(self.value, 0), (self, lambda g: g * _sigmoid(self.value)))
+        return Tensor(np.logaddexp(self.value, 0), (self, lambda g: g * logistic(self.value)))
 
     def exp(self) -> "Tensor":
         result = np.exp(self.value)
@@ -126,18 +128,13 @@ def _value(operand: Operand) -> np.ndarray | float:
     return operand.value if isinstance(operand, Tensor) else operand
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
-
-
 def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", left, right)[..., None]
 
 
 def _sum_rows(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
     sums = np.zeros((n_groups, *values.shape[1:]), values.dtype)
-    width = sums.size // max(n_groups, 1)
-    np.add.at(sums.ravel(), (groups[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    add_to_rows(sums, groups, values)
     return sums
 
 

@@ -5,6 +5,7 @@ over its shard, and a shuffle averages the weights that changed. Examples never
 task is simply repeated, since its result depends only on its shard and the broadcast weights.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -25,6 +26,8 @@ from nextread.operators.joins import lookup_side
 from nextread.options import require_option
 from nextread.session import checkpoint, scratch_folder
 
+_log = logging.getLogger(__name__)
+
 _ROWS = "rows"
 _EMBEDDING_SPREAD = 0.05
 _ROWS_PER_SQUARED_SHARD = 512
@@ -40,6 +43,8 @@ class Recipe:
     learning_rate: float = 0.005
     batch_rows: int = 64
     dropout: float = 0.1
+    weight_decay: float = 0.0
+    max_gradient_norm: float | None = None
     seed: int = 2020
 
     def __post_init__(self) -> None:
@@ -99,6 +104,7 @@ class TrainingSet:
                 figures.update(step_figures)
             n_rows = figures.pop(_ROWS)
             epochs[epoch], losses[epoch] = weights, {name: figures[name] / n_rows for name in sorted(figures)}
+            _log.info("Epoch %d of %d under %s: %s", epoch, recipe.epochs, recipe.objective, losses[epoch])
         return Ranker(self.inputs, self.standardizer, recipe.network, epochs, losses)
 
     def _averaged_step(self, step: DataFrame, weights: np.ndarray, recipe: Recipe,
@@ -111,8 +117,9 @@ class TrainingSet:
             if received := list(batches):
                 rows = pa.Table.from_batches(received).sort_by([("list_id", "ascending"), (ARTICLE, "ascending")])
                 rng = np.random.default_rng([recipe.seed, epoch, abs(rows["list_id"][0].as_py())])
-                moved, figures = _descend(Batch.of(rows, standardizer, "list_id"), shared.value, inputs, recipe, rng)
-                yield from _as_amounts((moved - shared.value.astype(np.float64)) * len(rows), figures)
+                shard = Batch.of(rows, standardizer, "list_id")
+                places, moved, figures = _descend(shard, shared.value, inputs, recipe, rng)
+                yield from _as_amounts(places, (moved.astype(np.float64) - shared.value[places]) * len(rows), figures)
 
         amounts = step.mapInArrow(train_shard, "figure string, place long, amount double")
         sums = amounts.groupBy("figure", "place").agg(F.sum("amount").alias("sum")).toArrow()
@@ -134,30 +141,44 @@ def _divided(rows: DataFrame, n_steps: int) -> list[DataFrame]:
     return [stored.where(F.col("step") == step).drop("step") for step in range(n_steps)]
 
 
-def _as_amounts(changes: np.ndarray, figures: Counter) -> Iterator[pa.RecordBatch]:
+def _as_amounts(places: np.ndarray, changes: np.ndarray, figures: Counter) -> Iterator[pa.RecordBatch]:
     """A shard's result as rows that Spark can sum: one per changed weight and one per named figure."""
-    places, names = np.flatnonzero(changes), ["figure", "place", "amount"]
-    yield pa.record_batch([pa.nulls(len(places), "string"), places, changes[places]], names)
+    names = ["figure", "place", "amount"]
+    yield pa.record_batch([pa.nulls(len(places), "string"), places, changes], names)
     yield pa.record_batch([list(figures), pa.nulls(len(figures), "int64"), list(figures.values())], names)
 
 
 def _descend(shard: Batch, start: np.ndarray, inputs: Inputs, recipe: Recipe,
-             rng: np.random.Generator) -> tuple[np.ndarray, Counter]:
-    """One pass of Adam over a shard; returns the new weights and the losses summed over its rows."""
-    weights = start.copy()
-    table, layer_weights = split_weights(weights, inputs)
-    table_adam, layer_adam = _Adam(table, recipe.learning_rate), _Adam(layer_weights, recipe.learning_rate)
+             rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, Counter]:
+    """One pass of Adam over a shard.
+
+    Returns the places of the weights that the shard uses, their new values, and the losses summed over its rows.
+    """
+    whole_table, first_layer_weights = split_weights(start, inputs)
+    own_rows, shard = shard.renumbered()
+    table, layer_weights = whole_table[own_rows], first_layer_weights.copy()
+    table_adam, layer_adam = _Adam(table, recipe), _Adam(layer_weights, recipe)
     figures = Counter({_ROWS: float(len(shard))})
-    for batch in _mini_batches(shard, recipe.batch_rows, rng):
-        used = np.unique(np.concatenate([[0], batch.ids.ravel(), batch.history_ids.ravel()]))
-        batch = replace(batch, ids=used.searchsorted(batch.ids), history_ids=used.searchsorted(batch.history_ids))
+    for used, batch in map(Batch.renumbered, _mini_batches(shard, recipe.batch_rows, rng)):
         layers, used_rows = Layers(layer_weights, rng, recipe.dropout), Tensor(table[used])
         losses = OBJECTIVES[recipe.objective](recipe.network(layers, used_rows, batch, inputs), batch)
-        table_gradient, *layer_gradients = gradients(losses["total_loss"], [used_rows, *layers.weights])
+        found = gradients(losses["total_loss"], [used_rows, *layers.weights])
+        table_gradient, *layer_gradients = _clipped(found, recipe.max_gradient_norm)
         table_adam.update(used, table_gradient)
         layer_adam.update(slice(None), np.concatenate([gradient.ravel() for gradient in layer_gradients]))
         figures.update({name: float(loss.value) * len(batch) for name, loss in losses.items()})
-    return weights, figures
+
+    table_places = own_rows[:, None] * EMBEDDING_SIZE + np.arange(EMBEDDING_SIZE)
+    places = np.concatenate([table_places.ravel(), np.arange(whole_table.size, len(start))])
+    return places, np.concatenate([table.ravel(), layer_weights]), figures
+
+
+def _clipped(parts: list[np.ndarray], max_norm: float | None) -> list[np.ndarray]:
+    """The parts of a gradient, shrunk together if its length exceeds `max_norm`."""
+    if max_norm is None:
+        return parts
+    norm = math.sqrt(sum(np.vdot(part, part) for part in parts))
+    return parts if norm <= max_norm else [part * (max_norm / norm) for part in parts]
 
 
 def _mini_batches(shard: Batch, batch_rows: int, rng: np.random.Generator) -> Iterator[Batch]:
@@ -170,10 +191,11 @@ def _mini_batches(shard: Batch, batch_rows: int, rng: np.random.Generator) -> It
 
 
 class _Adam:
-    """Adam that updates `weights` in place, and only the rows that have a gradient."""
+    """Adam with decoupled weight decay. It updates `weights` in place, and only the rows that have a gradient."""
 
-    def __init__(self, weights: np.ndarray, rate: float) -> None:
-        self._weights, self._rate, self._steps = weights, rate, 0
+    def __init__(self, weights: np.ndarray, recipe: Recipe) -> None:
+        self._weights, self._rate, self._steps = weights, recipe.learning_rate, 0
+        self._kept_share = 1 - recipe.learning_rate * recipe.weight_decay
         self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
 
     def update(self, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
@@ -181,4 +203,4 @@ class _Adam:
         mean = self._mean[rows] = 0.9 * self._mean[rows] + 0.1 * gradient
         square = self._square[rows] = 0.999 * self._square[rows] + 0.001 * gradient**2
         rate = self._rate * math.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
-        self._weights[rows] -= rate * mean / (np.sqrt(square) + 1e-8)
+        self._weights[rows] = self._weights[rows] * self._kept_share - rate * mean / (np.sqrt(square) + 1e-8)

@@ -31,30 +31,32 @@ def vector_columns(names: list[str]) -> list[str]:
     return sorted(found, key=lambda name: [int(number) for number in re.findall("[0-9]+", name)])
 
 
-def unit_vectors(wide: DataFrame) -> DataFrame:
-    """Pack one column per dimension into an `embedding` of length 1, keeping its former `norm`.
+def packed_vectors(wide: DataFrame) -> DataFrame:
+    """Pack one column per dimension into the array `embedding`, beside its Euclidean length `norm`.
 
-    Both are null unless the vector is complete, finite and not all zero.
+    A vector is usable if it is complete, finite and not all zero; otherwise its norm is null. The values stay
+    as they are: single precision halves every shuffle, and the tasks that need unit length scale them exactly.
     """
     require_columns(wide, ["article_id"], "The vector table")
-    values = F.array(*vector_columns(wide.columns)).cast("array<double>")
-    length, norm = F.col("length"), F.col("norm")
+    squares = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    length = F.col("length")
     return (
-        wide.select("article_id", values.alias("values"))
-        .withColumn("length", F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x)))
-        .withColumn("norm", F.when(is_finite(length) & (length > 0), length))
-        .select(
-            "article_id",
-            norm.isNotNull().alias("is_usable"),
-            "norm",
-            F.when(norm.isNotNull(), F.transform("values", lambda x: x / norm)).alias("embedding"),
-        )
+        wide.select("article_id", F.array(*vector_columns(wide.columns)).alias("embedding"))
+        .withColumn("length", F.sqrt(squares))
+        .select("article_id", F.when(is_finite(length) & (length > 0), length).alias("norm"), "embedding")
     )
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """The `article_id` and `embedding` of the usable unit vectors."""
-    return vectors.where("is_usable").select("article_id", "embedding")
+def unit_vectors(packed: DataFrame) -> DataFrame:
+    """Packed vectors scaled to length 1, with their former `norm`; both are null unless `is_usable`."""
+    norm = F.col("norm")
+    scaled = F.when(norm.isNotNull(), F.transform("embedding", lambda x: x / norm))
+    return packed.select("article_id", norm.isNotNull().alias("is_usable"), norm, scaled.alias("embedding"))
+
+
+def usable_vectors(packed: DataFrame) -> DataFrame:
+    """The `article_id` and `embedding` of the usable ones among stored or checkpointed packed vectors."""
+    return packed.dropna(subset="norm").select("article_id", "embedding")
 
 
 def log_coverage(train_log: DataFrame, test_log: DataFrame, articles: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.columns import ARTICLE, SPLIT
-from nextread.functions.matrices import to_lists, to_matrix
+from nextread.functions.matrices import to_lists, unit_rows
 from nextread.operators.groups import Groups
 from nextread.operators.joins import lookup_side
 
@@ -33,18 +33,18 @@ class Projection:
     variance_share: float | None
 
     def apply(self, vectors: DataFrame) -> DataFrame:
-        """Replace `embedding` by its coordinates, `components`."""
+        """Replace `embedding` by the coordinates of its unit vector, `components`."""
         center, directions = self.center, self.directions
 
         @F.arrow_udf("array<double>")
         def project(embeddings: pa.Array) -> pa.Array:
-            return to_lists((to_matrix(embeddings) - center) @ directions)
+            return to_lists((unit_rows(embeddings) - center) @ directions)
 
         return vectors.withColumn("components", project("embedding")).drop("embedding")
 
 
 def fit_svd(vectors: DataFrame, size: int = SVD_COMPONENTS) -> Projection:
-    """The leading right singular directions of the usable unit vectors, which are not centered."""
+    """The leading right singular directions of the usable vectors, scaled to length 1 and not centered."""
     count, mean, second_moments = _moments(vectors)
     if min(count, len(mean)) <= size:
         raise ValueError(f"SVD to {size} values needs more vectors and dimensions than {count} and {len(mean)}")
@@ -53,7 +53,7 @@ def fit_svd(vectors: DataFrame, size: int = SVD_COMPONENTS) -> Projection:
 
 
 def fit_pca(vectors: DataFrame, size: int = PCA_COMPONENTS) -> Projection:
-    """The leading principal directions of the usable unit vectors; those beyond the data's rank are zero."""
+    """The leading principal directions of the usable vectors at length 1; those beyond the data's rank are zero."""
     _, mean, second_moments = _moments(vectors)
     directions = _leading_directions(second_moments - np.outer(mean, mean), size)
     return Projection(mean, directions, _variance_share(directions, mean, second_moments))
@@ -63,7 +63,7 @@ def _summed_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """A task's sum of outer products. A leading 1 on each vector adds their count and their sum."""
     total = 0
     for batch in batches:
-        extended = np.insert(to_matrix(batch["embedding"]), 0, 1.0, axis=1)
+        extended = np.insert(unit_rows(batch["embedding"]), 0, 1.0, axis=1)
         total = total + extended.T @ extended
     if np.ndim(total):
         yield pa.record_batch({"place": np.arange(total.size), "product": total.ravel()})

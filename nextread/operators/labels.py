@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from nextread.columns import ARTICLE, SPLIT, USER
 from nextread.operators.clicks import TARGET
-from nextread.operators.recall.lists import ranked_lists
+from nextread.operators.recall.lists import fold_lists, ranked_lists
 
 UNLABELED = -1
+SEGMENT_CANDIDATES = 1_000
 
 
 def user_roles(targets: DataFrame, user_split: DataFrame, test_log: DataFrame | None = None) -> DataFrame:
@@ -30,6 +31,12 @@ def label_candidates(candidates: DataFrame, users: DataFrame) -> DataFrame:
     return lists.totals(list_size=F.count("*"), has_positive=F.max(F.col("label") == 1)).rows.drop(TARGET)
 
 
+def labeled_lists(labeled: DataFrame, segment_candidates: int = SEGMENT_CANDIDATES) -> DataFrame:
+    """Labeled candidates as arrays in list order. A list too long for one row continues under the next `segment_no`."""
+    segments = labeled.withColumn("segment_no", F.floor(F.col("recall_rank") / segment_candidates).cast("int"))
+    return fold_lists(segments, [USER, SPLIT, "segment_no"], article_ids=ARTICLE, scores="score", labels="label")
+
+
 def list_sizes(rows: DataFrame) -> DataFrame:
     """Each user's split, number of rows and number of positives."""
     return rows.groupBy(USER, SPLIT).agg(

@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from nextread.functions.matrices import row_products, to_matrix
+from nextread.functions.matrices import row_products, unit_rows
 from nextread.operators.groups import first_rows
 from nextread.operators.joins import stack_named
 from nextread.operators.recall.coclicks import nearest_neighbors
-from nextread.session import checkpoint, task_count
+from nextread.operators.tiles import by_tile
+from nextread.session import checkpoint
 
 CONTENT_NEIGHBORS = 9
 TILE_VECTORS = 32_768
@@ -26,6 +27,9 @@ _PRODUCTS_AT_ONCE = 2_000_000
 # More than the error of a single-precision product of two unit vectors.
 _SCREEN_MARGIN = 1e-4
 
+# Beyond this share of contenders, one more matrix product is cheaper than settling them pair by pair.
+_CROWDED_SHARE = 0.05
+
 
 def exact_neighbors(vectors: DataFrame, count: int = CONTENT_NEIGHBORS,
                     tile_vectors: int = TILE_VECTORS) -> DataFrame:
@@ -76,42 +80,45 @@ def search_cells(queries: DataFrame, members: DataFrame, count: int, tile_vector
     return nearest_neighbors(pairs, count)
 
 
-def by_tile(rows: DataFrame, n_tasks: int) -> GroupedData:
-    """Group by the consecutive numbers in `tile`, dealt to tasks in turn; hashing would pile heavy tiles up."""
-    n_tasks = task_count(rows.sparkSession, n_tasks, 1)
-    dealt = rows.withColumn("task", (F.col("tile") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
-    return dealt.groupBy("task", "tile")
-
-
 def _search_tile(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """Screen all of a tile's pairs in single precision and settle the few contenders in double precision."""
+    members = members.sort_by("member_id")
     query_ids, member_ids = queries["query_id"].to_numpy(), members["member_id"].to_numpy()
     found = [pa.table({"item_i": query_ids[:0], "item_j": member_ids[:0], "sim": np.empty(0)})]
     if not (len(query_ids) and len(member_ids)):
         return found[0]
-    query_vectors, member_vectors = to_matrix(queries["query"]), to_matrix(members["member"])
+    member_vectors = unit_rows(members["member"])
     rough_members = member_vectors.astype(np.float32)
+    wanted = min(count + 1, len(member_ids))  # One more, since a query may find itself.
     step = max(_PRODUCTS_AT_ONCE // len(member_ids), 1)
     for start in range(0, len(query_ids), step):
-        rough = rough_members @ query_vectors[start:start + step].astype(np.float32).T
-        member, query = _contenders(rough, count + 1)
-        query += start
-        item_i, item_j = query_ids[query], member_ids[member]
+        query_vectors = unit_rows(queries["query"].slice(start, step))
+        contenders = _screen(rough_members @ query_vectors.astype(np.float32).T, wanted)
+        if np.count_nonzero(contenders) > _CROWDED_SHARE * contenders.size:
+            contenders = _best_of_columns(member_vectors @ query_vectors.T, wanted)
+        member, query = np.divmod(np.flatnonzero(contenders), len(query_vectors))
+        item_i, item_j = query_ids[start + query], member_ids[member]
         sim = row_products(query_vectors, query, member_vectors, member)
         others = np.flatnonzero(item_i != item_j)
         ranked = others[np.lexsort((item_j[others], -sim[others].round(9), query[others]))]
         places = np.arange(len(ranked)) - np.searchsorted(query[ranked], query[ranked])
         best = ranked[places < count]
         found.append(pa.table({"item_i": item_i[best], "item_j": item_j[best], "sim": sim[best]}))
-    return pa.concat_tables(found)
+    return pa.concat_tables(found).combine_chunks()
 
 
-def _contenders(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the scores that may be among their column's best `count`.
+def _screen(scores: np.ndarray, count: int) -> np.ndarray:
+    """Mark the rough scores that may be among their column's best `count`.
 
-    The count-th highest of several bands' maxima is a cheap floor for a column's count-th highest score.
+    The count-th highest of several bands' maxima is a cheap floor for a column's count-th highest score. Bands
+    take rows in turn, because articles on one story tend to have close ids.
     """
-    bands = np.array_split(scores, min(len(scores), 8 * count))
-    maxima = np.sort([band.max(axis=0) for band in bands], axis=0)
-    floor = maxima[max(len(maxima) - count, 0)] - _SCREEN_MARGIN
-    return np.divmod(np.flatnonzero(scores >= floor), scores.shape[1])
+    n_bands = min(len(scores), 8 * count)
+    bands = scores[:len(scores) - len(scores) % n_bands].reshape(-1, n_bands, scores.shape[1])
+    return scores >= np.sort(bands.max(axis=0), axis=0)[-count] - _SCREEN_MARGIN
+
+
+def _best_of_columns(scores: np.ndarray, count: int) -> np.ndarray:
+    """Mark each column's best `count` exact scores, compared to nine decimals with ties to the earlier row."""
+    merit = np.rint(scores * 1e9).astype(np.int64) * len(scores) - np.arange(len(scores))[:, None]
+    return merit >= np.partition(merit, -count, axis=0)[-count]

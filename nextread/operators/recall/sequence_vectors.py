@@ -1,50 +1,131 @@
-"""Article vectors learned from the order in which users read."""
+"""Article vectors learned from the order in which users read: skip-gram with negative sampling.
+
+The model is a table with one row per article, so no machine ever holds the whole vocabulary. An epoch has a few
+steps. In each, a join gives every shard of clicks the vectors of its own articles, one task trains on each shard,
+and an aggregation averages the results per article.
+"""
 
 import math
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.columns import ARTICLE, USER
+from nextread.functions.matrices import add_to_rows, logistic, to_lists, to_matrix
 from nextread.functions.numeric import draw
-from nextread.operators.groups import Groups
-from nextread.operators.joins import lookup_side
-from nextread.operators.recall.lists import best_first
-from nextread.operators.sequences import SEGMENT_CLICKS, sequence_segments
+from nextread.operators.tiles import by_tile
 from nextread.session import checkpoint
 
-MAX_VOCABULARY = 2_000_000
+_STEPS_PER_EPOCH = 4
+_CLICKS_PER_SQUARED_SHARD = 8_000
+_BATCH_PAIRS = 256
+_SHARED_NEGATIVES = 32
+
+# An article that fills a mini-batch moves no further than this many of its pairs would move it.
+_MAX_REPEATS = 4
+
+
+@dataclass(frozen=True)
+class SkipGram:
+    """Settings of the model, and bounds on the clicks of one task and of one piece of a history."""
+
+    size: int = 16
+    window: int = 5
+    negatives: int = 5
+    epochs: int = 1
+    learning_rate: float = 0.05
+    seed: int = 2020
+    shard_clicks: int = 1_000_000
+    piece_clicks: int = 1_000
 
 
-def learn_article_vectors(history: DataFrame, size: int = 16, window: int = 5, epochs: int = 1, seed: int = 2020,
-                          max_vocabulary: int = MAX_VOCABULARY) -> DataFrame:
-    """Skip-gram `embedding` and `n_clicks` of every article in a stored or checkpointed history table.
+def learn_article_vectors(history: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
+    """The `embedding` and `n_clicks` of every article in a stored or checkpointed history table."""
+    # An article's weights are its vector, then the vector that it has as another article's context.
+    start = [draw(settings.seed, ARTICLE, F.lit(place)) / 2.0**64 / settings.size for place in range(2 * settings.size)]
+    counts = history.groupBy(ARTICLE).agg(F.count("*").alias("n_clicks"))
+    model = checkpoint(counts.withColumn("weights", F.array(*start).cast("array<float>")))
 
-    Each history is a sentence. MLlib broadcasts one vector per word, so the vocabulary is bounded: articles
-    beyond the `max_vocabulary` most clicked ones share the words of its less clicked half.
+    # Averaging many small shards learns slowly, so shards grow in number and size together.
+    step_clicks = history.count() // _STEPS_PER_EPOCH
+    n_shards = max(math.isqrt(step_clicks // _CLICKS_PER_SQUARED_SHARD), step_clicks // settings.shard_clicks + 1, 2)
+    dealt = F.pmod("piece", F.lit(n_shards * _STEPS_PER_EPOCH))
+    clicks = history_pieces(history, settings).withColumn("tile", dealt % n_shards)
+    for step in range(settings.epochs * _STEPS_PER_EPOCH):
+        shards = clicks.where(F.floor(dealt / n_shards) == step % _STEPS_PER_EPOCH)
+        model = checkpoint(_averaged_step(model, shards, n_shards, settings, step))
+    return model.select(ARTICLE, "n_clicks", F.slice("weights", 1, settings.size).alias("embedding"))
+
+
+def history_pieces(history: DataFrame, settings: SkipGram) -> DataFrame:
+    """Cut histories into pieces with a random id, so that a crawler's clicks spread over many shards.
+
+    The last clicks of a piece are repeated as `is_lead_in` of the next, so no pair is lost at a cut.
     """
-    counts = checkpoint(history.groupBy(ARTICLE).agg(F.count("*").alias("n_clicks")))
-    n_clicks = counts.agg(F.sum("n_clicks")).first()[0]
-    if not n_clicks:
-        return counts.withColumn("embedding", F.lit(None).cast("array<float>"))
-
-    rank, half = F.col("rank"), max_vocabulary // 2
-    ranked = Groups.of(counts, [], best_first("n_clicks")).number("rank").rows
-    word = F.when(rank < max_vocabulary, rank).otherwise(half + rank % half).cast("string")
-    words = checkpoint(ranked.select(ARTICLE, "n_clicks", word.alias("word")))
-
-    clicks = history.join(lookup_side(words), ARTICLE).withColumn(ARTICLE, F.col("word"))
-    shuffled = sequence_segments(clicks).sortWithinPartitions(draw(seed, USER), "segment_no")
-    model = Word2Vec(
-        inputCol="article_ids", vectorSize=size, windowSize=window, minCount=1, maxIter=epochs, seed=seed,
-        maxSentenceLength=SEGMENT_CLICKS, numPartitions=_training_tasks(n_clicks),
-    ).fit(checkpoint(shuffled.select("article_ids")))
-    vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("embedding"))
-    return words.join(vectors, "word").select(ARTICLE, "n_clicks", "embedding")
-
-
-def _training_tasks(n_clicks: int) -> int:
-    """Tasks train apart and are averaged, so their number and their share of the clicks grow together."""
-    return max(2, math.isqrt(n_clicks // 10_000))
+    own, reached = (F.floor((F.col("click_no") + ahead) / settings.piece_clicks) for ahead in (0, settings.window))
+    return history.withColumn("piece_no", F.explode(F.sequence(own, reached))).select(
+        draw(settings.seed, USER, "piece_no").alias("piece"),
+        "click_no",
+        ARTICLE,
+        (F.col("piece_no") > own).alias("is_lead_in"),
+    )
+
+
+def nearby_clicks(pieces: pa.Table, distance: int) -> np.ndarray:
+    """The rows of sorted history pieces that follow another click of their history at exactly `distance`."""
+    piece, is_lead_in = pieces["piece"].to_numpy(), pieces["is_lead_in"].to_numpy()
+    return np.flatnonzero((piece[distance:] == piece[:-distance]) & ~is_lead_in[distance:]) + distance
+
+
+def _averaged_step(model: DataFrame, shards: DataFrame, n_shards: int, settings: SkipGram, step: int) -> DataFrame:
+    """Train on the shards apart; an article's new weights are their mean, weighted by its clicks in each."""
+    needed = shards.groupBy("tile", ARTICLE).count().join(model.hint("merge"), ARTICLE)
+    trained = by_tile(shards, n_shards).cogroup(by_tile(needed, n_shards)).applyInArrow(
+        partial(_train_shard, settings=settings, step=step), f"{ARTICLE} long, count long, weights array<float>"
+    )
+    means = [F.expr(f"sum(weights[{place}] * count) / sum(count)") for place in range(2 * settings.size)]
+    averaged = trained.groupBy(ARTICLE).agg(F.array(*means).cast("array<float>").alias("trained"))
+    updated = model.join(averaged.hint("merge"), ARTICLE, "left")
+    return updated.select(ARTICLE, "n_clicks", F.coalesce("trained", "weights").alias("weights"))
+
+
+def _train_shard(clicks: pa.Table, articles: pa.Table, *, settings: SkipGram, step: int) -> pa.Table:
+    """One pass of gradient descent. It depends only on the shard's rows, so a lost task can be repeated."""
+    clicks, articles = clicks.sort_by([("piece", "ascending"), ("click_no", "ascending")]), articles.sort_by(ARTICLE)
+    rng = np.random.default_rng([settings.seed, step, clicks["tile"][0].as_py()])
+    words = np.searchsorted(articles[ARTICLE].to_numpy(), clicks[ARTICLE].to_numpy())
+    pairs = []
+    for distance in range(1, settings.window + 1):
+        later = nearby_clicks(clicks, distance)
+        later = later[rng.integers(settings.window, size=len(later)) >= distance - 1]
+        pairs += [(words[later], words[later - distance]), (words[later - distance], words[later])]
+    pairs = rng.permutation(np.hstack(pairs).T)
+
+    vectors, contexts = (half.copy() for half in np.hsplit(to_matrix(articles["weights"]), 2))
+    starts, chances = range(0, len(pairs), _BATCH_PAIRS), articles["count"].to_numpy() ** 0.75
+    noise = rng.choice(len(articles), (len(starts), _SHARED_NEGATIVES), p=chances / chances.sum())
+    for start, negatives in zip(starts, noise):
+        progress = (step + start / len(pairs)) / (settings.epochs * _STEPS_PER_EPOCH)
+        rate = settings.learning_rate * (1 - progress)
+        _descend(vectors, contexts, pairs[start:start + _BATCH_PAIRS], negatives, settings.negatives, rate)
+    return articles.select([ARTICLE, "count"]).append_column("weights", to_lists(np.hstack([vectors, contexts])))
+
+
+def _descend(vectors: np.ndarray, contexts: np.ndarray, pairs: np.ndarray, negatives: np.ndarray,
+             negatives_per_pair: int, rate: float) -> None:
+    """Pull each pair together, and push its first article away from the negatives that the mini-batch shares."""
+    def damping(rows: np.ndarray) -> np.ndarray:
+        _, inverse, repeats = np.unique(rows, return_inverse=True, return_counts=True)
+        return np.minimum(_MAX_REPEATS / repeats, 1).astype(np.float32)[inverse, None]
+
+    center, context = pairs.T
+    own, near, far = vectors[center], contexts[context], contexts[negatives]
+    pull = rate * logistic(-(own * near).sum(axis=1, keepdims=True))
+    push = rate * logistic(own @ far.T) * (negatives_per_pair / len(negatives))
+    add_to_rows(vectors, center, (pull * near - push @ far) * damping(center))
+    touched = np.concatenate([context, negatives])
+    add_to_rows(contexts, touched, np.vstack([pull * own, -push.T @ own]) * damping(touched))

@@ -98,7 +98,9 @@ def _light_rows(raw: RawInputs, workspace: Workspace, recalled: TableStore) -> D
         )
         return checkpoint(rows.select(*PAIR, SPLIT, "label", "score", "recall_rank", *CATALOG, *CONTEXT)), history
 
-    lookup, (rows, history) = concurrently(workspace.spark, [lambda: store.build("vector_lookup", vector_lookup), described])
+    lookup, (rows, history) = concurrently(
+        workspace.spark, [lambda: store.build("vector_lookup", vector_lookup), described]
+    )
     vocabulary = Vocabulary.of_all_splits(rows, history, LIGHT_SPARSE)
     store.write("vocabulary", vocabulary.table)
 

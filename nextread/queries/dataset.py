@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.columns import CONTEXT, SPLIT
-from nextread.operators.catalog import unit_vectors, usable_vectors
+from nextread.operators.catalog import packed_vectors, usable_vectors
 from nextread.operators.clicks import history_of, order_clicks, targets_of, time_span
 from nextread.operators.features.vocabulary import split_histories
 from nextread.session import checkpoint
 from nextread.sources.feature_tables import read_features
 from nextread.sources.raw import RawInputs
+from nextread.sources.store import TableStore
 
 
 class Dataset(RawInputs):
@@ -50,8 +51,8 @@ class Dataset(RawInputs):
         return history_of(order_clicks(self.train_log))
 
     def saved_history(self) -> DataFrame:
-        """The same without its context columns, checkpointed for several passes."""
-        return checkpoint(self.history().drop(*CONTEXT))
+        """The same without its context columns, stored so that each of several passes reads only its columns."""
+        return TableStore.scratch(self.spark).write("history", self.history().drop(*CONTEXT))
 
     def targets(self) -> DataFrame:
         return targets_of(self.train_log)
@@ -60,8 +61,8 @@ class Dataset(RawInputs):
         return time_span(self.train_log)
 
     def vectors(self) -> DataFrame:
-        """The usable unit vectors, checkpointed."""
-        return usable_vectors(checkpoint(unit_vectors(self.wide_vectors)))
+        """The usable content vectors, checkpointed."""
+        return usable_vectors(checkpoint(packed_vectors(self.wide_vectors)))
 
     def feature_histories(self) -> DataFrame:
         """The histories of the feature table's users, checkpointed."""

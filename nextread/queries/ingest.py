@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from nextread.operators import catalog
 from nextread.operators.clicks import merge_logs
 from nextread.operators.joins import stack_named
-from nextread.plans.workspace import Workspace, stored_unit_vectors
 from nextread.queries.dataset import Dataset
 from nextread.sources import deliveries
 from nextread.sources.narrowing import narrow_integers
@@ -33,7 +32,8 @@ def load_clicks_online(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_article_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """One stored unit vector per article."""
-    return stored_unit_vectors(Dataset(spark, folder), Workspace.scratch(spark))
+    packed = catalog.packed_vectors(Dataset(spark, folder).wide_vectors)
+    return TableStore.scratch(spark).build("unit_vectors", lambda: catalog.unit_vectors(packed))
 
 
 def article_attributes(spark: SparkSession, folder: str) -> DataFrame:

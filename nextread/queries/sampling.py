@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.columns import ARTICLE, PAIR, SPLIT, USER
+from nextread.columns import PAIR, SPLIT
 from nextread.operators import labels, sampling
-from nextread.operators.recall.lists import fold_lists
 from nextread.queries.dataset import Dataset
 from nextread.session import checkpoint
 from nextread.sources.store import TableStore
@@ -14,14 +13,14 @@ from nextread.sources.store import TableStore
 def label_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored candidates of train, val and test users, ranked and labeled."""
     data = Dataset(spark, folder)
-    labeled = labels.label_candidates(data.candidates, labels.user_roles(data.targets(), data.user_split, data.test_log))
+    users = labels.user_roles(data.targets(), data.user_split, data.test_log)
+    labeled = labels.label_candidates(data.candidates, users)
     return labeled.select(*PAIR, SPLIT, "score", "recall_rank", "label", "has_positive")
 
 
 def labeled_candidate_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The same as one row per user, for trainers that read whole lists."""
-    labeled = label_candidates(spark, folder)
-    return fold_lists(labeled, [USER, SPLIT], article_ids=ARTICLE, scores="score", labels="label")
+    """The labeled candidates as arrays per user, for trainers that read whole lists."""
+    return labels.labeled_lists(label_candidates(spark, folder))
 
 
 def hit_miss_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ SELECT *, bool_or(label = 1) OVER (PARTITION BY user_id) AS has_positive FROM la
 """
 
 LABELED_LISTS = f"""
-SELECT user_id, split_name, count(*)::INT AS n_candidates,
+SELECT user_id, split_name, recall_rank // 1000 AS segment_no, count(*)::INT AS n_candidates,
     list(click_article_id ORDER BY recall_rank) AS article_ids,
     list(score ORDER BY recall_rank) AS scores,
     list(label ORDER BY recall_rank) AS labels

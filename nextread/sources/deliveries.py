@@ -15,7 +15,7 @@ STORED_CLICKS = "clicks"
 
 # A line's framing (byte order mark, carriage return), and a valid line: three ids and six optional codes,
 # each short enough to fit its type.
-_FRAMING = r"\A﻿|\r\z"
+_FRAMING = r"\A\ufeff|\r\z"
 _VALID_LINE = r"\A[0-9]{1,18}(,[0-9]{1,18}){2}(,[0-9]{0,9}){6}\z"
 
 

@@ -40,7 +40,7 @@ def read_vector_csv(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawInputs:
-    """A folder with `train_click_log`, `test_click_log`, `articles` and `articles_emb`.
+    """A folder with `train_click_log`, a test log, `articles` and `articles_emb`.
 
     Each is `<name>.csv`, unless the folder holds a Parquet table of that name. Files are opened on first use,
     so an offline run needs no test log. CSV files that jobs scan several times are parsed only once.
@@ -48,6 +48,7 @@ class RawInputs:
 
     spark: SparkSession
     folder: str
+    test_log_name: str = "test_click_log"
 
     @cached_property
     def train_log(self) -> DataFrame:
@@ -55,7 +56,7 @@ class RawInputs:
 
     @cached_property
     def test_log(self) -> DataFrame:
-        return self._table("test_click_log", CLICK_LOG_SCHEMA)
+        return self._table(self.test_log_name, CLICK_LOG_SCHEMA)
 
     @cached_property
     def articles(self) -> DataFrame:

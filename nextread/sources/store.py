@@ -1,13 +1,19 @@
 """Named tables in a folder of any file system that Spark can reach."""
 
+import json
+import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextread.session import concurrently, scratch_folder
 
+_log = logging.getLogger(__name__)
+
 _WHOLE = "whole"
 _ADDED = "added"
 
@@ -60,8 +66,9 @@ class TableStore:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Make `frame` the table's content and return the stored rows."""
-        path = self._next_path(name, _WHOLE)
+        path, started = self._next_path(name, _WHOLE), time.monotonic()
         frame.write.parquet(path)
+        _log.info("Wrote %s in %.1f s", path, time.monotonic() - started)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -74,12 +81,25 @@ class TableStore:
 
     def build(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Read the table if an earlier run finished it; otherwise compute and write it."""
-        return self.read(name) if self.has(name) else self.write(name, compute())
+        if not self.has(name):
+            return self.write(name, compute())
+        _log.info("Reusing %s/%s", self.folder, name)
+        return self.read(name)
+
+    def pin_settings(self, name: str, settings: Mapping[str, object]) -> None:
+        """Record the settings that shape this store's tables, and refuse to reuse those tables under others."""
+        wanted = json.dumps(settings, sort_keys=True)
+        if not self.has(name):
+            self.write(name, self.spark.range(1, numPartitions=1).select(F.lit(wanted).alias("settings")))
+        elif (recorded := self.read(name).first().settings) != wanted:
+            raise ValueError(f"{self.folder} was built with other settings; use a new folder. They were: {recorded}")
 
     def export_csv(self, name: str, frame: DataFrame, reuse: bool = False) -> DataFrame:
         """Write CSV files with a header and return their rows; with `reuse`, a finished export is kept."""
         if not (reuse and self.has(name)):
-            frame.write.csv(self._next_path(name, _WHOLE), header=True)
+            path = self._next_path(name, _WHOLE)
+            frame.write.csv(path, header=True)
+            _log.info("Exported %s", path)
         return self.spark.read.csv(self.paths(name), schema=frame.schema, header=True)
 
     def _versions(self, name: str) -> str:

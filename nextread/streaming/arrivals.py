@@ -38,7 +38,8 @@ class Arrivals:
         for name, value in {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
             session.conf.set(name, value)
         reader = session.readStream.format(self.file_format).schema(CLICK_LOG_SCHEMA)
-        return stack(reader.load(folder, header=True, maxFilesPerTrigger=self.files_per_batch) for folder in self.folders)
+        reader = reader.options(header=True, maxFilesPerTrigger=self.files_per_batch)
+        return stack(reader.load(folder) for folder in self.folders)
 
     def start(self, writer: DataStreamWriter, checkpoint_folder: str) -> StreamingQuery:
         """Start a job that reads these arrivals."""

@@ -34,7 +34,8 @@ def table_of(rows: list[dict]) -> pa.Table:
     def type_of(name: str) -> pa.DataType:
         if name.startswith("emb_"):
             return pa.float32()
-        return pa.int32() if name in _INTS else pa.int64() if name in _LONGS else pa.string() if name in _STRINGS else pa.float64()
+        known = ((_INTS, pa.int32()), (_LONGS, pa.int64()), (_STRINGS, pa.string()))
+        return next((kind for names, kind in known if name in names), pa.float64())
 
     return pa.Table.from_pylist(rows, pa.schema([(name, type_of(name)) for name in rows[0]]))
 
@@ -79,7 +80,8 @@ def _click_log(rng: random.Random, users: list[int]) -> list[dict]:
     rows = []
     for user in users:
         for _ in range(130 if user == CRAWLER else rng.choice([1, 1, 2, 3, 6, 14])):
-            click = dict(zip(CLICK, (user, rng.choice([0, rng.choice(ARTICLES[:70])]), START + HOUR * rng.randrange(90))))
+            article = rng.choice([0, rng.choice(ARTICLES[:70])])
+            click = dict(zip(CLICK, (user, article, START + HOUR * rng.randrange(90))))
             for _ in range(rng.choice([1, 1, 1, 3])):
                 rows.append(click | {name: None if user == 4 else rng.choice([None, 1, 2, 3]) for name in CONTEXT})
     return rows + [rows[-1] | {"click_os": 2**31 - 1, "click_region": -128, "click_country": 127}] * 60
@@ -88,14 +90,14 @@ def _click_log(rng: random.Random, users: list[int]) -> list[dict]:
 def _delivered_lines(stored: list[dict]) -> list[dict]:
     # Deliberately broken lines among good ones, made up for the test.
     texts = [
-        "﻿user_id,click_article_id\r",
+        "\ufeffuser_id,click_article_id\r",
         "USER_ID,2,3,,,,,,",
         "user_id",
         "",
         "1,2,3,4,5,6,7,8,9",
         "1,2,3,9,9,9,9,9,9",
-        "﻿7,8,9,,,,,,\r",
-        "﻿﻿7,8,9,,,,,,",
+        "\ufeff7,8,9,,,,,,\r",
+        "\ufeff\ufeff7,8,9,,,,,,",
         "7,8,9,,,,,,\r\r",
         "7,8,9,,,,,,1 ",
         "007,0,999999999999999999,999999999,,,,,0",
@@ -105,12 +107,12 @@ def _delivered_lines(stored: list[dict]) -> list[dict]:
         "-1,2,3,,,,,,",
         " 1,2,3,,,,,,",
         '"1",2,3,,,,,,',
-        "１,2,3,,,,,,",
+        "\uff11,2,3,,,,,,",
         "1,2,3,,,,,",
         "1," * 5000,
         *[",".join(str(row[name]) for name in CLICK) + ",9,9,9,9,9,9" for row in stored[:3]],
     ]
-    return [{"line_id": 3 * number, "file_name": f"{number % 2}.csv", "line_text": text} for number, text in enumerate(texts)]
+    return [{"line_id": 3 * n, "file_name": f"{n % 2}.csv", "line_text": text} for n, text in enumerate(texts)]
 
 
 def _articles(rng: random.Random) -> list[dict]:

@@ -7,18 +7,14 @@ from nextread.operators.groups import SLICE_ROWS_SETTING
 from nextread.operators.joins import BROADCAST_BYTES_SETTING
 from nextread.plans.workspace import Workspace
 from nextread.queries.dataset import Dataset
-from nextread.session import build_session
 from nextread.sources.store import TableStore
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import local_session, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Writing test tables, running SQL over them, and comparing results."""
+"""The test session, writing test tables, running SQL over them, and comparing results."""
 
 from pathlib import Path
 
@@ -8,7 +8,23 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from nextread.session import build_session
+
+
+def local_session() -> SparkSession:
+    """A session for thousands of tiny jobs, in which compiling code would cost more than running it."""
+    session = build_session("local[*]", {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    })
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
@@ -38,7 +54,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and rows in any order, with floating-point values equal to nine digits."""
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [
+        field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     if exact:
         actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:

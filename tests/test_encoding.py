@@ -58,7 +58,8 @@ def test_pca_matches_numpy(request, spark, tables):
 
 def test_pca_of_equal_vectors_is_zero(spark):
     vectors = spark.range(7).selectExpr("id AS article_id", "array(0.6d, 0.8d) AS embedding")
-    assert {(*row.components, row.variance_share) for row in principal_components(vectors, 3).collect()} == {(0, 0, 0, None)}
+    reduced = principal_components(vectors, 3).collect()
+    assert {(*row.components, row.variance_share) for row in reduced} == {(0, 0, 0, None)}
 
 
 def test_estimated_quartiles_are_within_a_thousandth_of_the_ranks(spark, sample_folder):
@@ -83,7 +84,9 @@ def test_light_inputs(awkward, workspace):
     expected = run_sql(
         f"""
         WITH {HISTORY}, {VECTORS},
-        indexes AS (SELECT article_id AS click_article_id, row_number() OVER (ORDER BY article_id) AS index FROM vectors),
+        indexes AS (
+            SELECT article_id AS click_article_id, row_number() OVER (ORDER BY article_id) AS index FROM vectors
+        ),
         firsts AS (
             SELECT user_id, list_resize(list(coalesce(index, 0) ORDER BY click_no), 50, 0) AS history_ids
             FROM history LEFT JOIN indexes USING (click_article_id) GROUP BY user_id
@@ -100,7 +103,8 @@ def test_light_inputs(awkward, workspace):
     rows = written.toPandas()
     numbers = rows[list(LIGHT_DENSE)].fillna(0)
     train = numbers[rows.split_name == "train"]
-    np.testing.assert_allclose(np.stack(rows.dense_values), (numbers - train.min()) / (train.max() - train.min()), rtol=1e-6)
+    scaled = (numbers - train.min()) / (train.max() - train.min())
+    np.testing.assert_allclose(np.stack(rows.dense_values), scaled, rtol=1e-6)
 
     lookup = {row.click_article_id: row for row in light_input_store(workspace).read("vector_lookup").collect()}
     assert lookup[None].article_index == 0 and not any(lookup[None].components)

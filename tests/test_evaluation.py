@@ -38,7 +38,8 @@ def test_rank_weighted_loss(request, strained_spark, tables):
 
 def test_the_sampled_loss_is_that_of_some_negatives(spark):
     margins = np.array([0.3, -1.0, 2.0, 0.7, -0.2])
-    rows = [(1, 1, rank, 0.0, float(margin), 0, rank) for rank, margin in enumerate(margins)] + [(1, 1, 9, 0.0, 0.0, 1, 9)]
+    rows = [(1, 1, rank, 0.0, float(margin), 0, rank) for rank, margin in enumerate(margins)]
+    rows.append((1, 1, 9, 0.0, 0.0, 1, 9))
     logits = spark.createDataFrame(
         rows, "epoch_no int, user_id long, click_article_id long, z0 double, z1 double, label int, recall_rank int"
     )
@@ -80,13 +81,17 @@ def test_stacking_needs_both_classes(spark, awkward, empty_folder):
 def test_submission_files(awkward, store):
     submitted = run_submission(awkward.logits, store, "trial", ["fusion"], day=date(2025, 3, 9)).collect()
     files = Path(store.folder, "trial_fusion_03-09").rglob("*.csv")
-    assert {file.read_text().splitlines()[0] for file in files} == {"user_id,article_1,article_2,article_3,article_4,article_5"}
+    headers = {file.read_text().splitlines()[0] for file in files}
+    assert headers == {"user_id,article_1,article_2,article_3,article_4,article_5"}
     rejected = dict(store.read("rejected_users").collect())
     assert rejected and max(rejected.values()) < 5
     assert not rejected.keys() & {row.user_id for row in submitted}
 
 
-@pytest.mark.parametrize(("options", "message"), [({"strict": True}, "fewer than 5"), ({"modes": ["best"]}, "Unknown score mode")])
+@pytest.mark.parametrize(("options", "message"), [
+    ({"strict": True}, "fewer than 5"),
+    ({"modes": ["best"]}, "Unknown score mode"),
+])
 def test_a_refused_submission_writes_nothing(awkward, store, options, message):
     with pytest.raises(ValueError, match=message):
         run_submission(awkward.logits, store, **options)

@@ -47,7 +47,8 @@ def test_every_operation_matches_a_loop(request, session, keys, rows):
 
 def test_join_gives_each_row_its_partners_once(strained_spark, rows):
     frame = strained_spark.createDataFrame(rows, "key string, score double, serial long, value long")
-    other = strained_spark.createDataFrame([("hot", 1), ("hot", 2), ("cold 3", 3), ("absent", 4)], "key string, tag int")
+    tags = [("hot", 1), ("hot", 2), ("cold 3", 3), ("absent", 4)]
+    other = strained_spark.createDataFrame(tags, "key string, tag int")
     for how in ("inner", "left"):
         joined = Groups.of(frame, ["key"], ["serial"]).join(other, how).rows.select("serial", "tag")
         assert sorted(joined.collect()) == sorted(frame.join(other, "key", how).select("serial", "tag").collect())

@@ -43,8 +43,10 @@ def test_gradients_match_finite_differences(network, objective):
     batch, table_size = small_batch(rng), 6 * EMBEDDING_SIZE
 
     def loss_at(point):
-        table, layers = Tensor(point[:table_size].reshape(6, -1)), Layers(point[table_size:], np.random.default_rng(1), 0.2)
-        return OBJECTIVES[objective](network(layers, table, batch, INPUTS), batch)["total_loss"], [table, *layers.weights]
+        table = Tensor(point[:table_size].reshape(6, -1))
+        layers = Layers(point[table_size:], np.random.default_rng(1), 0.2)
+        losses = OBJECTIVES[objective](network(layers, table, batch, INPUTS), batch)
+        return losses["total_loss"], [table, *layers.weights]
 
     point = rng.normal(0, 0.5, table_size + network.size(INPUTS))
     gradient = np.concatenate([part.ravel() for part in gradients(*loss_at(point))])
@@ -80,14 +82,16 @@ def test_objectives_equal_the_losses_that_evaluation_reports(awkward_folder):
 
     rows = first_epoch(f"SELECT *, {SAMPLE_PROB} AS prob FROM model_logits WHERE label IS NOT NULL")
     weights = np.maximum(1 / (rows.recall_rank.to_numpy() + 1), 0.0001)
-    batch = Batch(None, None, None, rows.label.to_numpy(float), rows.prob.to_numpy(), weights, rows.user_id.factorize()[0])
+    list_no = rows.user_id.factorize()[0]
+    batch = Batch(None, None, None, rows.label.to_numpy(float), rows.prob.to_numpy(), weights, list_no)
     outputs = Outputs(*[Tensor(rows[name].to_numpy()) for name in Outputs._fields])
 
     softmax = first_epoch(evaluation_sql.QUERY_SOFTMAX_LOSS).iloc[0]
     pairwise = first_epoch(evaluation_sql.RANK_WEIGHTED_LOSS).full_loss.mean()
     by_row = first_epoch(evaluation_sql.GROUP_SOFTMAX_LOSS).set_index("loss_variant").total_loss
     by_user = first_epoch(evaluation_sql.FULL_USER_LOSS).set_index("loss_variant").total_loss
-    assert {name: objective(outputs, batch)["total_loss"].value for name, objective in OBJECTIVES.items()} == pytest.approx({
+    found = {name: objective(outputs, batch)["total_loss"].value for name, objective in OBJECTIVES.items()}
+    assert found == pytest.approx({
         "binary": softmax.binary_loss,
         "query_softmax": softmax.plain_loss,
         "corrected_listwise": softmax.corrected_loss + 0.25 * pairwise + 0.1 * softmax.binary_loss,

@@ -15,7 +15,7 @@ from nextread.operators.recall.coclicks import CoclickWeights, coclick_similarit
 from nextread.operators.recall.cold_start import ColdStartRules, cold_start_candidates
 from nextread.operators.recall.content import exact_neighbors
 from nextread.operators.recall.recommend import score_candidates
-from nextread.operators.recall.sequence_vectors import learn_article_vectors
+from nextread.operators.recall.sequence_vectors import SkipGram, history_pieces, learn_article_vectors, nearby_clicks
 from nextread.queries import recall, recall_sql
 from nextread.queries.dataset import Dataset
 from nextread.queries.shared_sql import HISTORY, VECTORS
@@ -47,11 +47,13 @@ def test_long_histories_lose_no_pair(spark, decay):
         for (p, i), (q, j) in permutations(enumerate(articles), 2):
             if i != j and i in published and j in published:
                 closeness = math.exp(0.7 ** (abs(p * p - q * q) / span) + 0.8 ** abs(published[i] - published[j]))
-                sums[i, j] += (1 if q > p else 0.7) * decay ** (abs(q - p) - 1) * closeness / math.log(len(articles) + 1)
+                order = (1 if q > p else 0.7) * decay ** (abs(q - p) - 1)
+                sums[i, j] += order * closeness / math.log(len(articles) + 1)
     expected = {(i, j): total / math.sqrt(counts[i] * counts[j]) for (i, j), total in sums.items()}
 
     attributes = spark.createDataFrame(published.items(), "click_article_id long, created_scaled double")
-    rows = coclick_similarity(history_table(spark, sequences), attributes, span, CoclickWeights(distance_decay=decay)).collect()
+    history = history_table(spark, sequences)
+    rows = coclick_similarity(history, attributes, span, CoclickWeights(distance_decay=decay)).collect()
     assert len(rows) == len(expected)
     assert {(i, j): sim for i, j, sim in rows} == pytest.approx(expected, rel=1e-10, abs=1e-300)
 
@@ -79,12 +81,27 @@ def test_exact_neighbors_do_not_depend_on_the_tiling(awkward):
     assert_same_rows(found, run_sql(recall_sql.CONTENT_NEIGHBORS, awkward.folder))
 
 
+def test_a_crowd_of_nearly_equal_vectors_is_ranked_exactly(spark):
+    """Scaled copies tie, and single precision cannot tell the slightly moved ones apart."""
+    rng = np.random.default_rng(5)
+    story = rng.normal(size=12)
+    scaled_copies = story * 2.0 ** np.arange(40)[:, None]
+    matrix = rng.permutation(np.vstack([scaled_copies, story + rng.normal(0, 1e-4, (200, 12))]).astype(np.float32))
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), "article_id long, embedding array<float>")
+
+    unit = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    cosines = (unit @ unit.T - 3 * np.eye(len(unit))).round(9)
+    found = exact_neighbors(vectors).orderBy("item_i", "neighbor_rank").collect()
+    assert [row.item_j for row in found] == np.argsort(-cosines, kind="stable")[:, :9].ravel().tolist()
+
+
 def test_pair_cosines_do_not_depend_on_the_tiling(awkward):
     pairs = awkward.candidates.select(F.col("click_article_id").alias("item_i"), F.col("user_id").alias("item_j"))
     expected = f"""
         WITH {VECTORS}
         SELECT a.article_id AS item_i, b.article_id AS item_j, list_dot_product(a.embedding, b.embedding) AS sim
-        FROM recall_candidates JOIN vectors a ON a.article_id = click_article_id JOIN vectors b ON b.article_id = user_id"""
+        FROM recall_candidates
+        JOIN vectors a ON a.article_id = click_article_id JOIN vectors b ON b.article_id = user_id"""
     found = pair_cosines(pairs.union(pairs), awkward.vectors(), tile_vectors=20).toArrow()
     assert_same_rows(found, run_sql(expected, awkward.folder))
 
@@ -130,11 +147,26 @@ def test_articles_read_in_a_row_get_close_vectors(spark, sample_folder):
     rows = learned.index.get_indexer(clicks.click_article_id)
     in_a_row = (clicks.click_no.to_numpy()[1:] > 0) & (rows[1:] != rows[:-1])
     cosines = vectors @ vectors.T
-    assert cosines[rows[1:], rows[:-1]][in_a_row].mean() > cosines.mean() + 0.1
+    consecutive = cosines[rows[1:], rows[:-1]][in_a_row].mean()
+    assert consecutive > cosines.mean() + 0.1
+    assert consecutive > cosines[rows, np.random.default_rng(0).permutation(rows)].mean() + 0.3
+
+
+@pytest.mark.parametrize("piece_clicks", [2, 7, 1000])
+def test_cutting_histories_into_pieces_loses_and_doubles_no_pair(spark, piece_clicks):
+    sequences = {1: list(range(100, 130)), 2: [1], 3: [2, 3, 4]}
+    pieces = history_pieces(history_table(spark, sequences), SkipGram(piece_clicks=piece_clicks))
+    pieces = pieces.orderBy("piece", "click_no").toArrow()
+    articles = pieces["click_article_id"].to_numpy()
+    for distance in range(1, 6):
+        later = nearby_clicks(pieces, distance)
+        expected = [pair for read in sequences.values() for pair in zip(read, read[distance:])]
+        assert sorted(zip(articles[later - distance], articles[later])) == sorted(expected)
 
 
-def test_articles_beyond_the_vocabulary_share_vectors(awkward):
+def test_every_article_gets_a_vector_of_its_own_however_small_the_shards(awkward):
     history = awkward.saved_history()
-    learned = learn_article_vectors(history, max_vocabulary=20).collect()
+    learned = learn_article_vectors(history, SkipGram(shard_clicks=20, piece_clicks=10)).toPandas()
     assert len(learned) == history.select("click_article_id").distinct().count()
-    assert len({tuple(row.embedding) for row in learned}) == 20
+    assert len(set(map(tuple, learned.embedding))) == len(learned) and np.isfinite(np.stack(learned.embedding)).all()
+    assert learn_article_vectors(history.where("click_no < 0")).isEmpty()

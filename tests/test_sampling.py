@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from nextread.operators.labels import labeled_lists
 from nextread.operators.sampling import (
     HARD_BUCKETS,
     SPREAD_BUCKETS,
@@ -24,18 +25,26 @@ FROM candidates JOIN targets USING (user_id) LEFT JOIN rank_user_split USING (us
 def equal_lists(spark, n_users, length):
     """Users who all have the same list, with the positive at rank 3."""
     rank = F.col("recall_rank")
-    return spark.range(n_users).toDF("user_id").withColumn("recall_rank", F.explode(F.sequence(F.lit(0), F.lit(length - 1)))).withColumns(
+    users, ranks = spark.range(n_users).toDF("user_id"), F.sequence(F.lit(0), F.lit(length - 1))
+    return users.withColumn("recall_rank", F.explode(ranks)).withColumns(
         {"click_article_id": rank.cast("long"), "label": (rank == 3).cast("int"), "has_positive": F.lit(True)}
     )
 
 
+def test_a_long_list_continues_over_several_rows(spark):
+    rows = equal_lists(spark, 1, 5).withColumns({"score": -F.col("recall_rank"), "split_name": F.lit("val")})
+    segments = labeled_lists(rows, segment_candidates=2).select("segment_no", "article_ids", "labels").collect()
+    assert sorted(segments) == [(0, [0, 1], [0, 0]), (1, [2, 3], [0, 1]), (2, [4], [0])]
+
+
 def assert_bucket_contents(found, labeled, buckets):
     expected = {}
     for user, rows in labeled.groupby("user_id"):
         if rows.label.any():
             expected[user, "pos"] = set(rows[rows.label == 1].click_article_id), 1
             for name, first, last, take in buckets:
-                if pool := set(rows[(rows.label == 0) & rows.recall_rank.between(first, last or 10**9)].click_article_id):
+                in_bucket = (rows.label == 0) & rows.recall_rank.between(first, last or 10**9)
+                if pool := set(rows[in_bucket].click_article_id):
                     expected[user, name] = pool, min(take, len(pool))
     assert sorted(row[:2] for row in found) == sorted(expected)
     for row in found:
@@ -51,7 +60,8 @@ def test_spread_buckets(strained_spark, awkward_folder):
 
 def test_hard_buckets(spark, awkward_folder):
     found = features.feature_hard_negative_job(spark, awkward_folder).collect()
-    assert_bucket_contents(found, run_sql(f"{LABELED} WHERE split_name = 'train'", awkward_folder).to_pandas(), HARD_BUCKETS)
+    train = run_sql(f"{LABELED} WHERE split_name = 'train'", awkward_folder).to_pandas()
+    assert_bucket_contents(found, train, HARD_BUCKETS)
     assert all(row.sample_prob == row.taken / row.bucket_size for row in found)
 
 
@@ -85,7 +95,8 @@ def test_two_way_sampling_keeps_every_user_and_article(strained_spark, awkward_f
 
 def test_two_way_quotas_grow_with_the_group_and_draws_repeat(spark, strained_spark):
     plain, sliced = (
-        sample_two_way(equal_lists(session, 200, 35), negatives_per_draw=10).toArrow() for session in (spark, strained_spark)
+        sample_two_way(equal_lists(session, 200, 35), negatives_per_draw=10).toArrow()
+        for session in (spark, strained_spark)
     )
     assert_two_way_draws(plain.to_pandas(), 10)
     assert 2.7 < plain.to_pandas().by_user.sum() / 200 < 3

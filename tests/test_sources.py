@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from nextread.columns import CLICK, CONTEXT
-from nextread.operators.catalog import unit_vectors
+from nextread.operators.catalog import packed_vectors, unit_vectors
 from nextread.sources import deliveries
 from nextread.sources.feature_tables import read_features
 from nextread.sources.narrowing import narrow_integers
@@ -80,14 +80,15 @@ def test_only_features_common_to_all_splits_are_read(spark, store):
 
 def test_vector_columns_are_found_by_name_in_numeric_order(spark, tmp_path):
     (tmp_path / "articles_emb.csv").write_text("emb_10,title,article_id,emb_2\n4,some text,7,3\n")
-    assert unit_vectors(RawInputs(spark, str(tmp_path)).wide_vectors).collect() == [(7, True, 5.0, [0.6, 0.8])]
+    packed = packed_vectors(RawInputs(spark, str(tmp_path)).wide_vectors)
+    assert unit_vectors(packed).collect() == [(7, True, 5.0, [0.6, 0.8])]
 
 
 @pytest.mark.parametrize("header", ["id,emb_0", "article_id,title"])
 def test_a_vector_file_needs_its_id_and_a_vector(spark, tmp_path, header):
     (tmp_path / "articles_emb.csv").write_text(f"{header}\n1,2\n")
     with pytest.raises(ValueError, match="vector table"):
-        unit_vectors(RawInputs(spark, str(tmp_path)).wide_vectors)
+        packed_vectors(RawInputs(spark, str(tmp_path)).wide_vectors)
 
 
 @pytest.mark.parametrize("text", [
@@ -100,6 +101,11 @@ def test_raw_files_that_contradict_their_schema_fail(spark, tmp_path, text):
         RawInputs(spark, str(tmp_path)).articles.collect()
 
 
+def test_the_test_log_may_have_any_name_and_header_case(spark, tmp_path):
+    (tmp_path / "week_2.csv").write_text(",".join([*CLICK, *CONTEXT]).title() + "\n1,2,3,4,5,6,7,8,\n")
+    assert RawInputs(spark, str(tmp_path), "week_2").test_log.collect() == [(1, 2, 3, 4, 5, 6, 7, 8, None)]
+
+
 def test_delivered_files_are_numbered_in_order_and_broken_lines_quarantined(spark, store, tmp_path):
     # The second file's broken line is made up for the test.
     (tmp_path / "a.csv").write_bytes(b"user_id,click_article_id\r\n1,2,3,,,,,,\r\n")

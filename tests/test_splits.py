@@ -14,7 +14,9 @@ def val_users(users, **settings):
     return sorted(row.user_id for row in split_users(users, **settings).where("split_name = 'val'").collect())
 
 
-@pytest.mark.parametrize(("n_users", "ratio", "n_val"), [(0, 0.2, 0), (1, 0.2, 0), (2, 0.2, 1), (3, 1, 2), (100, 0.29, 29)])
+@pytest.mark.parametrize(
+    ("n_users", "ratio", "n_val"), [(0, 0.2, 0), (1, 0.2, 0), (2, 0.2, 1), (3, 1, 2), (100, 0.29, 29)]
+)
 def test_split_sizes(spark, n_users, ratio, n_val):
     assert len(val_users(spark.range(n_users).toDF("user_id"), val_ratio=ratio)) == n_val
 
@@ -30,7 +32,8 @@ def test_the_split_depends_on_the_seed_alone_and_favors_no_ids(spark):
 
 def test_only_users_with_a_target_are_split(spark, awkward_folder):
     split = clicks.split_users(spark, awkward_folder).toPandas()
-    assert sorted(split.user_id) == sorted(run_sql(f"WITH {HISTORY} FROM targets", awkward_folder)["user_id"].to_pylist())
+    targets = run_sql(f"WITH {HISTORY} FROM targets", awkward_folder)
+    assert sorted(split.user_id) == sorted(targets["user_id"].to_pylist())
     assert set(split.val_users) == {(split.split_name == "val").sum()} == {len(split) // 5}
 
 
@@ -63,7 +66,9 @@ def assert_valid_batches(users):
 def test_batches_hold_whole_users_and_are_well_filled(spark, sizes):
     size = F.get(F.lit(sizes), (F.col("id") % len(sizes)).cast("int"))
     rows = spark.range(600).select(
-        F.col("id").alias("user_id"), F.lit("train").alias("split_name"), F.explode(F.array_repeat(F.lit(0), size)).alias("label")
+        F.col("id").alias("user_id"),
+        F.lit("train").alias("split_name"),
+        F.explode(F.array_repeat(F.lit(0), size)).alias("label"),
     )
     users = pack_users(rows).toPandas()
     assert len(users) == 600

@@ -1,22 +1,44 @@
 """Streaming jobs reach the batch result, whatever the order of arrival and however they are stopped."""
 
+from collections import defaultdict
+
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from nextread.streaming import jobs, jobs_sql
+from nextread.streaming import jobs
 from nextread.streaming.arrivals import Arrivals
 from nextread.streaming.upserts import KeyedTable
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, run_sql
 
 TRAIN, BOTH = ["train_click_log"], ["train_click_log", "test_click_log"]
-UPSERTING_JOBS = [
-    (jobs.start_article_popularity, jobs.read_article_popularity, jobs_sql.ARTICLE_POPULARITY, TRAIN),
-    (jobs.start_recent_histories, jobs.read_recent_histories, jobs_sql.RECENT_HISTORIES, BOTH),
-]
+
+
+def clicks_in_order(logs):
+    rows = [row for name in logs for row in awkward_tables()[name].to_pylist()]
+    return sorted({(row["click_timestamp"], row["click_article_id"], row["user_id"]) for row in rows})
+
+
+def popularity_of(clicks):
+    times = defaultdict(list)
+    for time, article, _ in clicks:
+        times[article].append(time)
+    chart = sorted(times.items(), key=lambda entry: (-len(entry[1]), entry[0]))
+    return [
+        (article, len(seen), seen[0], seen[-1], (seen[-1] - seen[0]) / (len(seen) - 1) if seen[1:] else None, rank)
+        for rank, (article, seen) in enumerate(chart)
+    ]
+
+
+def histories_of(clicks):
+    read, last = defaultdict(list), {}
+    for time, article, user in clicks:
+        read[user].append(article)
+        last[user] = article, time
+    return [(user, articles[-50:], *last[user]) for user, articles in read.items()]
 
 
 def deliver(inbox, logs, number, write=pq.write_table):
@@ -34,13 +56,16 @@ def test_click_log_holds_each_click_once(store, awkward_folder, tmp_path):
             deliver(inbox, TRAIN, number, pyarrow.csv.write_csv)
         jobs.start_click_log(Arrivals([str(inbox)], "csv", files_per_batch=1), store).awaitTermination()
     stored = jobs.read_click_log(store).toArrow()
-    expected = run_sql("SELECT DISTINCT user_id, click_article_id, click_timestamp FROM train_click_log", awkward_folder)
-    assert_same_rows(stored.select(expected.column_names), expected)
+    clicks = run_sql("SELECT DISTINCT user_id, click_article_id, click_timestamp FROM train_click_log", awkward_folder)
+    assert_same_rows(stored.select(clicks.column_names), clicks)
     assert not len(run_sql("FROM stored EXCEPT FROM train_click_log", awkward_folder, stored=stored))
 
 
-@pytest.mark.parametrize(("start", "read", "sql", "logs"), UPSERTING_JOBS, ids=["popularity", "histories"])
-def test_a_batch_replayed_after_a_crash_counts_once(store, awkward_folder, tmp_path, monkeypatch, start, read, sql, logs):
+@pytest.mark.parametrize(("start", "read", "brute_force", "logs"), [
+    (jobs.start_article_popularity, jobs.read_article_popularity, popularity_of, TRAIN),
+    (jobs.start_recent_histories, jobs.read_recent_histories, histories_of, BOTH),
+], ids=["popularity", "histories"])
+def test_a_batch_replayed_after_a_crash_counts_once(store, tmp_path, monkeypatch, start, read, brute_force, logs):
     for number in range(4):
         deliver(tmp_path / "inbox", logs, number)
     arrivals, upsert = Arrivals([str(tmp_path / "inbox")], files_per_batch=len(logs)), KeyedTable.upsert
@@ -54,7 +79,7 @@ def test_a_batch_replayed_after_a_crash_counts_once(store, awkward_folder, tmp_p
         patched.setattr(KeyedTable, "upsert", crash_after_storing)
         start(arrivals, store).awaitTermination()
     start(arrivals, store).awaitTermination()
-    assert_same_rows(read(store).toArrow(), run_sql(sql, awkward_folder))
+    assert sorted(read(store).collect()) == sorted(brute_force(clicks_in_order(logs)))
 
 
 def test_compaction_bounds_the_parts_and_keeps_the_newest_rows(spark, store):
