@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nextread.columns import ARTICLE, CLICK, CONTEXT, TIME, USER
 from nextread.functions.numeric import or_default
 from nextread.operators.groups import Groups
+from nextread.operators.joins import stack_named
 from nextread.operators.scaling import column_ranges
 
 TARGET = "target_article_id"
@@ -40,17 +41,26 @@ def distinct_clicks(log: DataFrame) -> DataFrame:
     return _lowest_copy(log).drop("copies")
 
 
+def _both_logs(train_log: DataFrame, test_log: DataFrame) -> DataFrame:
+    return stack_named({False: train_log, True: test_log}, "is_test")
+
+
 def merge_logs(train_log: DataFrame, test_log: DataFrame) -> DataFrame:
-    """One row per click of either log, with its `log_name` (train wins) and its number of `copies`."""
-    both = train_log.withColumn("is_test", F.lit(False)).unionByName(test_log.withColumn("is_test", F.lit(True)))
+    """One row per click of either log, with its `log_name` and its number of `copies`; the train log's row wins."""
     log_name = F.when(F.col("is_test"), "test").otherwise("train")
-    return _lowest_copy(both, ["is_test"]).select(*CLICK, *CONTEXT, log_name.alias("log_name"), "copies")
+    clicks = _lowest_copy(_both_logs(train_log, test_log), ["is_test"])
+    return clicks.select(*CLICK, *CONTEXT, log_name.alias("log_name"), "copies")
+
 
+def order_clicks(log: DataFrame, test_log: DataFrame | None = None) -> DataFrame:
+    """The log's clicks with `click_no` from 0 and their user's number of clicks, `user_clicks`.
 
-def order_clicks(log: DataFrame) -> DataFrame:
-    """The log's clicks with `click_no` from 0 and their user's number of clicks, `user_clicks`."""
-    users = Groups.of(log, [USER], [TIME, ARTICLE])
-    return users.over(distinct_clicks(users.gather(log))).number("click_no", size="user_clicks").rows
+    With `test_log`, the clicks are those of `merge_logs`.
+    """
+    rows, leading = (log, []) if test_log is None else (_both_logs(log, test_log), ["is_test"])
+    users = Groups.of(rows, [USER], [TIME, ARTICLE])
+    clicks = _lowest_copy(users.gather(rows), leading).select(*CLICK, *CONTEXT)
+    return users.over(clicks).number("click_no", size="user_clicks").rows
 
 
 def is_last_click() -> Column:

@@ -60,7 +60,7 @@ def user_folds(spark: SparkSession, folder: str) -> DataFrame:
 def user_click_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's clicks from both logs, in time order."""
     data = Dataset(spark, folder)
-    return sequences.click_sequences(order_clicks(data.train_log.unionByName(data.test_log)))
+    return sequences.click_sequences(order_clicks(data.train_log, data.test_log))
 
 
 def article_audiences(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,8 @@
 """The results of the feature queries in DuckDB SQL."""
 
 from nextread.columns import ACTIVITY, CONTEXT, FEATURES, HEAT
-from nextread.queries.shared_sql import (
-    BOTH_LOGS,
-    CANDIDATES,
-    CONTEXT_COLUMNS,
-    HISTORY,
-    VECTORS,
-    minmax,
-    ordered_clicks,
-)
+from nextread.queries.ingest_sql import MERGED_LOGS
+from nextread.queries.shared_sql import CANDIDATES, CONTEXT_COLUMNS, HISTORY, VECTORS, minmax, ordered_clicks
 
 _FEATURES = ", ".join(FEATURES)
 _LOG_SPAN = "(SELECT max(click_timestamp) - min(click_timestamp) FROM clicks)"
@@ -139,8 +132,9 @@ SELECT user_id, click_article_id, label, {_FEATURES} FROM described WHERE articl
 OFFLINE_FEATURES = f"WITH {HISTORY}, {_profiles()}, {_LISTED_USERS}, {_DESCRIBED} {_UNDRAWN_ROWS}"
 
 ONLINE_FEATURES = f"""
-WITH clicks AS (
-    SELECT *, user_id IN (SELECT user_id FROM test_click_log) AS is_test FROM ({ordered_clicks(BOTH_LOGS)})
+WITH merged AS ({MERGED_LOGS}),
+clicks AS (
+    SELECT *, user_id IN (SELECT user_id FROM test_click_log) AS is_test FROM ({ordered_clicks("merged")})
 ),
 history AS (
     SELECT *, CASE WHEN is_test THEN user_clicks ELSE greatest(user_clicks - 1, 1) END AS history_length

@@ -52,7 +52,7 @@ def embedding_neighbors_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The same through the cell index."""
+    """Nine near articles for each article, found through k-means cells; most are the true nearest."""
     return approximate_neighbors(Dataset(spark, folder).vectors()).select("item_i", "neighbor_rank", "item_j", "sim")
 
 
@@ -63,7 +63,7 @@ def itemcf_recall(spark: SparkSession, folder: str) -> DataFrame:
 
     def coclicks() -> tuple[DataFrame, DataFrame]:
         history = data.saved_history()
-        similarity = coclick_similarity(history, attributes, data.time_span())
+        similarity = coclick_similarity(history, attributes, data.time_span(), for_neighbors=COCLICK_PATH.neighbors)
         return history, checkpoint(nearest_neighbors(similarity, COCLICK_PATH.neighbors))
 
     (history, coclicked), similar = concurrently(spark, [coclicks, lambda: checkpoint(exact_neighbors(data.vectors()))])

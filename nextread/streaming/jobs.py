@@ -1,5 +1,7 @@
-"""The streaming jobs. None uses a watermark, so no click is ever too late, and each keeps its checkpoint
-beside its table."""
+"""The streaming jobs and the readers of their tables.
+
+None uses a watermark, so no click is ever too late, and each keeps its checkpoint beside its table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from nextread.functions.arrays import ordered_list
 from nextread.operators.features.vocabulary import HISTORY_LENGTH
 from nextread.operators.groups import first_rows
 from nextread.operators.recall.lists import most_clicked
-from nextread.session import checkpoint
 from nextread.sources.raw import CLICK_LOG_SCHEMA
 from nextread.sources.store import TableStore
 from nextread.streaming.arrivals import Arrivals
@@ -37,56 +38,65 @@ def read_click_log(store: TableStore) -> DataFrame:
     return store.spark.read.schema(CLICK_LOG_SCHEMA).parquet(f"{store.folder}/{_CLICK_LOG}")
 
 
+def _popularity_table(store: TableStore) -> KeyedTable:
+    def fullest_totals(versions: DataFrame) -> DataFrame:
+        growth = {"n_clicks": F.max, "first_click_ts": F.min, "last_click_ts": F.max}
+        return versions.groupBy(ARTICLE).agg(*[furthest(name).alias(name) for name, furthest in growth.items()])
+
+    return KeyedTable(store, _POPULARITY, fullest_totals)
+
+
 def start_article_popularity(arrivals: Arrivals, store: TableStore) -> StreamingQuery:
     """Keep each article's number of distinct clicks and its first and last click time current."""
     totals = arrivals.clicks(store.spark).select(*CLICK).dropDuplicates().groupBy(ARTICLE).agg(
         F.count("*").alias("n_clicks"), F.min(TIME).alias("first_click_ts"), F.max(TIME).alias("last_click_ts")
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(KeyedTable(store, _POPULARITY, ARTICLE).upsert)
+    table = _popularity_table(store)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return arrivals.start(writer, _checkpoint_folder(store, _POPULARITY))
 
 
 def read_article_popularity(store: TableStore, ranked: int = 500) -> DataFrame:
     """The current totals with the mean gap between clicks, and `popularity_rank` for the first `ranked`."""
-    totals = KeyedTable(store, _POPULARITY, ARTICLE).read()
+    totals = _popularity_table(store).read()
     mean_gap = F.try_divide(F.col("last_click_ts") - F.col("first_click_ts"), F.col("n_clicks") - 1)
     chart = F.broadcast(most_clicked(totals, ranked).drop("n_clicks"))
     return totals.withColumn("mean_gap_ms", mean_gap).join(chart, ARTICLE, "left")
 
 
-def start_recent_histories(arrivals: Arrivals, store: TableStore, length: int = HISTORY_LENGTH) -> StreamingQuery:
-    """Keep each user's latest `length` clicks current.
+def _history_table(store: TableStore) -> KeyedTable:
+    def latest_clicks(versions: DataFrame) -> DataFrame:
+        return _as_history_rows(versions.select(USER, F.inline("clicks")))
+
+    return KeyedTable(store, _HISTORIES, latest_clicks)
+
+
+def _as_history_rows(clicks: DataFrame) -> DataFrame:
+    """One row per user: the latest distinct `clicks`, oldest first. A crawler's are cut before they are gathered."""
+    latest = first_rows(clicks.distinct(), [USER], [F.desc(TIME), F.desc(ARTICLE)], HISTORY_LENGTH, "age")
+    return latest.groupBy(USER).agg(ordered_list(F.struct(ARTICLE, TIME), -F.col("age")).alias("clicks"))
+
+
+def start_recent_histories(arrivals: Arrivals, store: TableStore) -> StreamingQuery:
+    """Keep each user's latest clicks current.
 
-    The table is the only state: a batch's clicks are merged with the stored ones of the same users. A click
-    that once fell out is older than all that remain, so its repeats fall out again.
+    The table is the only state: a user's new clicks are merged with the stored ones. A click that once fell out
+    is older than all that remain, so its repeats fall out again.
     """
-    table = KeyedTable(store, _HISTORIES, USER)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        clicks = batch
-        if table.exists():
-            stored = table.read(checkpoint(batch.select(USER).distinct()))
-            clicks = batch.union(stored.select(USER, F.inline(F.arrays_zip("recent_articles", "recent_times"))))
-        latest = first_rows(clicks.distinct(), [USER], [F.desc(TIME), F.desc(ARTICLE)], length, "age")
-        table.upsert(
-            latest.groupBy(USER).agg(
-                ordered_list(ARTICLE, -F.col("age")).alias("recent_articles"),
-                ordered_list(TIME, -F.col("age")).alias("recent_times"),
-            ),
-            batch_id,
-        )
-
-    writer = arrivals.clicks(store.spark).select(*CLICK).writeStream.foreachBatch(merge)
+    table = _history_table(store)
+    writer = arrivals.clicks(store.spark).select(*CLICK).writeStream
+    writer = writer.foreachBatch(lambda batch, _: table.upsert(_as_history_rows(batch)))
     return arrivals.start(writer, _checkpoint_folder(store, _HISTORIES))
 
 
 def read_recent_histories(store: TableStore) -> DataFrame:
     """Each user's `recent_articles`, oldest first, and their last click."""
-    return KeyedTable(store, _HISTORIES, USER).read().select(
+    last = F.element_at("clicks", -1)
+    return _history_table(store).read().select(
         USER,
-        "recent_articles",
-        F.element_at("recent_articles", -1).alias("last_article_id"),
-        F.element_at("recent_times", -1).alias("last_click_ts"),
+        F.col("clicks")[ARTICLE].alias("recent_articles"),
+        last[ARTICLE].alias("last_article_id"),
+        last[TIME].alias("last_click_ts"),
     )
 
 

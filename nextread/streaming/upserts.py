@@ -1,48 +1,33 @@
 """Keyed tables that micro-batches update."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from nextread.operators.joins import lookup_side
 from nextread.sources.store import TableStore
 
-_BATCH = "batch_id"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A batch appends only its changed rows, and readers take each key's newest.
+    """A batch appends only its changed rows, so its cost doesn't grow with the table.
 
-    A replayed batch appends the same rows again, which changes nothing. After `max_parts` appends the table
-    is rewritten with one row per key, so no key ever has more versions than that.
+    `merge` combines the versions of each key into one row, and must ignore a repeated version: that makes a
+    replayed batch harmless. After `max_parts` appends the table is rewritten, so no key has more versions than that.
     """
 
     store: TableStore
     name: str
-    key: str
+    merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 32
 
-    def exists(self) -> bool:
-        """Whether any batch has been stored."""
-        return self.store.has(self.name)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of the checkpointed `keys`."""
-        rows = self.store.read(self.name)
-        if keys is not None:
-            rows = rows.join(lookup_side(keys), self.key, "left_semi")
-        return self._newest(rows).drop(_BATCH)
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self.merge(self.store.read(self.name))
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or add one row per changed key, atomically."""
-        rows = changes.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge in one row per changed key, all of them or none."""
         if len(self.store.paths(self.name)) < self.max_parts:
-            self.store.append(self.name, rows)
+            self.store.append(self.name, changes)
         else:
-            self.store.write(self.name, self._newest(rows.unionByName(self.store.read(self.name))))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in rows.columns if name != self.key])
-        return rows.groupBy(self.key).agg(F.max_by(values, _BATCH).alias("newest")).select(self.key, "newest.*")
+            self.store.write(self.name, self.merge(changes.unionByName(self.store.read(self.name))))

@@ -44,7 +44,8 @@ def awkward_tables() -> dict[str, pa.Table]:
     """Every table that the queries read."""
     rng = random.Random(7)
     train_log = _click_log(rng, USERS)
-    shared_clicks = [row for row in train_log if row["user_id"] == TEST_USERS[0]]
+    # One user's clicks are in both logs, with a lower context in the test log.
+    shared_clicks = [row | dict.fromkeys(CONTEXT, 0) for row in train_log if row["user_id"] == TEST_USERS[0]]
     targets = {row["user_id"]: row["click_article_id"] for row in sorted(train_log, key=_click_order)}
     tables = {
         "train_click_log": train_log,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextread.operators.groups import Groups, first_rows
-from nextread.operators.joins import lookup_side
+from nextread.operators.joins import BROADCAST_BYTES_SETTING, lookup_side
 from tests.support import executed_plan
 
 
@@ -72,3 +72,14 @@ def test_only_tables_proven_small_are_broadcast(spark):
     facts, table = spark.range(10**9), spark.range(1000)
     assert "BroadcastHashJoin" in executed_plan(facts.join(lookup_side(table), "id"))
     assert "SortMergeJoin" in executed_plan(facts.join(lookup_side(table, array_values=10**5), "id"))
+
+
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    facts = session.range(400_000, numPartitions=8).withColumn("key", F.greatest(F.col("id") % 10_000, F.lit(9_000)))
+    joined = facts.join(lookup_side(session.range(10_000).toDF("key")), "key").groupBy("key").sum("id")
+    assert len(joined.collect()) == 1_000
+    assert "skew=true" in executed_plan(joined)

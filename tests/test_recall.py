@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nextread.operators.features.cosines import pair_cosines
 from nextread.operators.recall.cell_index import approximate_neighbors
-from nextread.operators.recall.coclicks import CoclickWeights, coclick_similarity
+from nextread.operators.recall.coclicks import CoclickWeights, coclick_similarity, nearest_neighbors
 from nextread.operators.recall.cold_start import ColdStartRules, cold_start_candidates
 from nextread.operators.recall.content import exact_neighbors
 from nextread.operators.recall.recommend import score_candidates
@@ -58,6 +58,21 @@ def test_long_histories_lose_no_pair(spark, decay):
     assert {(i, j): sim for i, j, sim in rows} == pytest.approx(expected, rel=1e-10, abs=1e-300)
 
 
+@pytest.mark.parametrize("decay", [0.5, 0.3, 0.001])
+def test_leaving_out_a_crawlers_distant_pairs_changes_no_neighbor(strained_spark, decay):
+    """Most of the 80 neighbors round to 0 and rank by id. The two lowest ids are not in the catalog."""
+    rng = random.Random(4)
+    sequences = {1: rng.sample(range(1000), 1000) + [5, 5], 2: rng.sample(range(50, 1100), 400), 3: [1099, 7]}
+    history, weights = history_table(strained_spark, sequences), CoclickWeights(distance_decay=decay)
+    attributes = strained_spark.range(2, 1100).selectExpr("id AS click_article_id", "id / 1100 AS created_scaled")
+    whole, pruned = (coclick_similarity(history, attributes, 1002.0**2, weights, count) for count in (None, 80))
+    assert pruned.count() < whole.count() / 2
+
+    expected, found = ({(i, rank, j): sim for i, j, sim, rank in nearest_neighbors(table, 80).collect()}
+                       for table in (whole, pruned))
+    assert found == pytest.approx(expected, rel=1e-14, abs=1e-320)
+
+
 def test_a_read_article_without_neighbors_of_its_own_is_not_recommended(spark):
     votes = spark.createDataFrame([(1, 2, 1.0), (1, 3, 2.0)], "item_i long, item_j long, weight double")
     [scored] = score_candidates(history_table(spark, {7: [1, 2, 1]}), votes).collect()

@@ -70,9 +70,9 @@ def test_a_batch_replayed_after_a_crash_counts_once(store, tmp_path, monkeypatch
         deliver(tmp_path / "inbox", logs, number)
     arrivals, upsert = Arrivals([str(tmp_path / "inbox")], files_per_batch=len(logs)), KeyedTable.upsert
 
-    def crash_after_storing(table, changes, batch_id):
-        upsert(table, changes, batch_id)
-        if batch_id == 1:
+    def crash_after_storing(table, changes):
+        upsert(table, changes)
+        if len(store.paths(table.name)) == 2:
             raise RuntimeError("stopped before the batch was committed")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
@@ -83,8 +83,8 @@ def test_a_batch_replayed_after_a_crash_counts_once(store, tmp_path, monkeypatch
 
 
 def test_compaction_bounds_the_parts_and_keeps_the_newest_rows(spark, store):
-    table = KeyedTable(store, "values", "id", max_parts=2)
+    table = KeyedTable(store, "values", lambda rows: rows.groupBy("id").agg(F.max("value").alias("value")), max_parts=2)
     for batch in range(5):
-        table.upsert(spark.range(batch, 6).withColumn("value", F.lit(batch)), batch)
+        table.upsert(spark.range(batch, 6).withColumn("value", F.lit(batch)))
         assert len(store.paths("values")) <= 2
     assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
