@@ -77,12 +77,13 @@ class _Jobs:
         run_ranking(self._features("offline"), self.raw.train_log, self._results("ranking"))
 
     def two_logit(self) -> None:
-        """Train the gated two-logit ranker and keep its best epoch."""
-        run_two_logit_ranking(self._features("offline"), self.raw.train_log, self._results("two_logit"))
+        """Train the gated two-logit ranker and keep its best epoch; online, its last."""
+        mode = self.options.mode
+        run_two_logit_ranking(self._features(mode), self.raw.train_log, self._results(f"two_logit/{mode}"))
 
     def submit(self) -> None:
-        """Score the online test features with the kept two-logit ranker and export submissions."""
-        store = self._results("two_logit")
+        """Score the online test features with the two-logit ranker of the given mode and export submissions."""
+        store = self._results(f"two_logit/{self.options.mode}")
         logits = run_test_scoring(read_features(self.workspace.stage("online")), self.raw, store)
         run_submission(logits, store, modes=self.options.score_modes, strict=self.options.strict)
 
@@ -153,8 +154,8 @@ _JOB_OPTIONS: dict[Callable[[_Jobs], None], Sequence[str]] = {
     _Jobs.model_input: ["--mode", "--variant"],
     _Jobs.light_input: [],
     _Jobs.rank: ["--variant"],
-    _Jobs.two_logit: ["--variant"],
-    _Jobs.submit: ["--variant", "--score-modes", "--strict"],
+    _Jobs.two_logit: ["--mode", "--variant"],
+    _Jobs.submit: ["--mode", "--variant", "--score-modes", "--strict"],
     _Jobs.group_losses: ["--variant"],
     _Jobs.training_users: [],
     _Jobs.token_mixing: [],

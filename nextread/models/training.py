@@ -136,7 +136,8 @@ def _divided(rows: DataFrame, n_steps: int) -> list[DataFrame]:
     if n_steps == 1:
         return [rows]
     folder = scratch_folder(rows.sparkSession)
-    rows.withColumn("step", F.pmod("list_id", F.lit(n_steps))).write.partitionBy("step").parquet(folder)
+    numbered = rows.withColumn("step", F.pmod("list_id", F.lit(n_steps)))
+    numbered.hint("rebalance", "step").write.partitionBy("step").parquet(folder)
     stored = rows.sparkSession.read.parquet(folder)
     return [stored.where(F.col("step") == step).drop("step") for step in range(n_steps)]
 

@@ -51,7 +51,7 @@ class Dataset(RawInputs):
         return history_of(order_clicks(self.train_log))
 
     def saved_history(self) -> DataFrame:
-        """The same without its context columns, stored so that each of several passes reads only its columns."""
+        """`history` without its context columns, stored so that each of several passes reads only its columns."""
         return TableStore.scratch(self.spark).write("history", self.history().drop(*CONTEXT))
 
     def targets(self) -> DataFrame:
