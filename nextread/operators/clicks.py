@@ -58,9 +58,12 @@ def order_clicks(log: DataFrame, test_log: DataFrame | None = None) -> DataFrame
     With `test_log`, the clicks are those of `merge_logs`.
     """
     rows, leading = (log, []) if test_log is None else (_both_logs(log, test_log), ["is_test"])
-    users = Groups.of(rows, [USER], [TIME, ARTICLE])
-    clicks = _lowest_copy(users.gather(rows), leading).select(*CLICK, *CONTEXT)
-    return users.over(clicks).number("click_no", size="user_clicks").rows
+
+    def ordered(users: Groups, part: DataFrame) -> DataFrame:
+        clicks = _lowest_copy(users.gather(part), leading).select(*CLICK, *CONTEXT)
+        return users.over(clicks).number("click_no", size="user_clicks").rows
+
+    return Groups.of(rows, [USER], [TIME, ARTICLE]).by_size(rows, ordered)
 
 
 def is_last_click() -> Column:

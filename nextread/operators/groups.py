@@ -80,6 +80,18 @@ class Groups:
         """The table with all columns added so far."""
         return self._frame.drop(_SLICE)
 
+    def by_size(self, frame: DataFrame, work: Callable[["Groups", DataFrame], DataFrame]) -> DataFrame:
+        """Call `work` with the ordinary and with the oversized groups of this table, and stack the results.
+
+        Ordinary groups can then be gathered in one shuffle, and only the oversized ones pay for slicing.
+        """
+        if not self._cuts:
+            return work(self, frame)
+        is_cut = self._cuts.may_be_cut(self._keys)
+        ordinary, oversized = frame.where(~is_cut), frame.where(is_cut)
+        unsliced = replace(self, _frame=ordinary, _cuts=None)
+        return work(unsliced, ordinary).unionByName(work(self.over(oversized), oversized))
+
     def gather(self, frame: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
         """Partition this table, or one derived from it, by group, so that steps within groups share one shuffle.
 

@@ -38,10 +38,12 @@ def click_sequences(clicks: DataFrame, segment_clicks: int = SEGMENT_CLICKS) ->
 
 def article_audiences(log: DataFrame) -> DataFrame:
     """Each article's clicks in time order, with `reader_no` from 0 and the gap to the click before."""
-    articles = Groups.of(log, [ARTICLE], [TIME, USER])
-    clicks = articles.gather(log.select(*CLICK)).distinct()
-    readers = articles.over(clicks).number("reader_no").previous("before", F.col(TIME))
-    return readers.rows.select(*CLICK, "reader_no", (F.col(TIME) - F.col("before")).alias("gap_ms"))
+    def audiences(articles: Groups, rows: DataFrame) -> DataFrame:
+        clicks = articles.gather(rows.select(*CLICK)).distinct()
+        readers = articles.over(clicks).number("reader_no").previous("before", F.col(TIME))
+        return readers.rows.select(*CLICK, "reader_no", (F.col(TIME) - F.col("before")).alias("gap_ms"))
+
+    return Groups.of(log, [ARTICLE], [TIME, USER]).by_size(log, audiences)
 
 
 def history_length_profile(history: DataFrame) -> DataFrame:

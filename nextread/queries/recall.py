@@ -88,7 +88,7 @@ def popular_fill(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     history = data.saved_history()
     given = data.paths.where(F.col("path_name") == "itemcf")
-    popular = lists.popular_articles(history, COCLICK_PATH.popular)
+    popular = checkpoint(lists.popular_articles(history, COCLICK_PATH.popular))
     return lists.pad_with_popular(given, history, popular, COCLICK_PATH.candidates)
 
 

@@ -62,6 +62,19 @@ def test_a_group_with_most_rows_is_spread_over_tasks(spark):
     assert max(count for _, count, _ in per_task) < 1_080_000 / 2
 
 
+def test_only_oversized_groups_are_handled_apart(strained_spark, rows):
+    frame = strained_spark.createDataFrame(rows, "key string, score double, serial long, value long")
+    parts = []
+
+    def note_keys(groups, part):
+        parts.append({row.key for row in part.collect()})
+        return groups.rows
+
+    assert Groups.of(frame, ["key"], ["serial"]).by_size(frame, note_keys).orderBy("serial").collect() == rows
+    ordinary, oversized = parts
+    assert oversized == {"hot", "hot too", None} and not ordinary & oversized
+
+
 def test_first_rows_limits_before_the_shuffle(spark):
     best = first_rows(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 2, "position")
     assert sorted(map(tuple, best.collect())) == [(0, 0, 0), (1, 1, 0), (2, 0, 1), (3, 1, 1)]

@@ -14,7 +14,7 @@ from nextread.operators.recall.cell_index import approximate_neighbors
 from nextread.operators.recall.coclicks import CoclickWeights, coclick_similarity, nearest_neighbors
 from nextread.operators.recall.cold_start import ColdStartRules, cold_start_candidates
 from nextread.operators.recall.content import exact_neighbors
-from nextread.operators.recall.recommend import score_candidates
+from nextread.operators.recall.recommend import COCLICK_PATH, recommend_unpadded
 from nextread.operators.recall.sequence_vectors import SkipGram, history_pieces, learn_article_vectors, nearby_clicks
 from nextread.queries import recall, recall_sql
 from nextread.queries.dataset import Dataset
@@ -75,8 +75,8 @@ def test_leaving_out_a_crawlers_distant_pairs_changes_no_neighbor(strained_spark
 
 def test_a_read_article_without_neighbors_of_its_own_is_not_recommended(spark):
     votes = spark.createDataFrame([(1, 2, 1.0), (1, 3, 2.0)], "item_i long, item_j long, weight double")
-    [scored] = score_candidates(history_table(spark, {7: [1, 2, 1]}), votes).collect()
-    assert tuple(scored) == (7, 3, pytest.approx(2 * (0.9**3 + 0.9)))
+    [scored] = recommend_unpadded(history_table(spark, {7: [1, 2, 1]}), votes, COCLICK_PATH).collect()
+    assert tuple(scored) == (7, 3, pytest.approx(2 * (0.9**3 + 0.9)), 0)
 
 
 @pytest.mark.parametrize(("days_gap", "kept"), [(90, [3, 4]), (None, [2, 3, 4, 5])])
