@@ -1 +1 @@
-"""Rankers: boosted trees from MLlib, and small neural networks that Spark trains data-parallel."""
+"""Rankers: boosted trees from MLlib, and additive models whose gradients are Spark aggregations."""

@@ -13,7 +13,7 @@ from nextread.functions.numeric import finite, or_default
 from nextread.operators.evaluation.metrics import SCORE
 from nextread.session import checkpoint
 
-# Below every real value, so that a tree can split missing values off.
+# Below every real value. Binning merges it with the lowest ones, so each input also gets a flag for it.
 _MISSING = -1e30
 
 _MIN_ROWS_PER_TASK = 8_000
@@ -39,7 +39,8 @@ def boosted_click_scores(train: DataFrame, rows: DataFrame, inputs: Sequence[str
     n_rows = train.count()
     if not n_rows:
         raise ValueError("There are no training rows")
-    vector = array_to_vector(F.array(*[or_default(finite(name), _MISSING) for name in inputs]))
+    flags = [finite(name).isNull().cast("double") for name in inputs]
+    vector = array_to_vector(F.array(*[or_default(finite(name), _MISSING) for name in inputs], *flags))
     # Every tree level is a Spark job, so small tables use few tasks. The fixed layout makes row draws repeatable.
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(n_rows // _MIN_ROWS_PER_TASK, cores), n_rows // _MAX_ROWS_PER_TASK)

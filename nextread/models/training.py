@@ -1,14 +1,11 @@
-"""Data-parallel training by weight averaging.
+"""Fitting additive rankers by Newton steps that Spark computes.
 
-Spark deals whole candidate lists out to shards. In each step the weights are broadcast, every task runs Adam
-over its shard, and a shuffle averages the weights that changed. Examples never leave the executors, and a lost
-task is simply repeated, since its result depends only on its shard and the broadcast weights.
+An epoch scores all training rows, derives the loss by each row's logits, and aggregates those derivatives three
+times: into one small matrix for the term weights, by id for the id weights, and by article for the vectors. Only
+that matrix is collected. All of these are plain sums, so the model doesn't depend on how rows are partitioned.
 """
 
-import logging
-import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,192 +13,147 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.columns import ARTICLE, USER
-from nextread.models.examples import Batch, Inputs, Standardizer
-from nextread.models.gradients import Tensor, gradients
-from nextread.models.networks import EMBEDDING_SIZE, Layers, Network
+from nextread.columns import ARTICLE, SPLIT, USER
+from nextread.functions.matrices import to_matrix
+from nextread.models.attention import ArticleVectors, Histories
+from nextread.models.examples import Encoder, weighted_terms
 from nextread.models.objectives import OBJECTIVES
-from nextread.models.ranker import Ranker, split_weights
-from nextread.operators.joins import lookup_side
+from nextread.models.ranker import LOGIT_COLUMNS, IdWeights, Ranker
+from nextread.operators.groups import Groups
+from nextread.operators.joins import stack
 from nextread.options import require_option
-from nextread.session import checkpoint, scratch_folder
+from nextread.session import checkpoint
 
-_log = logging.getLogger(__name__)
+# Rows that the model is wrongly sure about have almost no curvature, and would otherwise call for huge steps.
+_MIN_CURVATURE_PER_SLOPE = 0.05
 
-_ROWS = "rows"
-_EMBEDDING_SPREAD = 0.05
-_ROWS_PER_SQUARED_SHARD = 512
+# Weights are rounded to this many decimals, which hides the order in which tasks added up their sums.
+_DECIMALS = 6
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A network, the name of its objective, and how to optimize it. The rate falls linearly over the epochs."""
+    """What to minimize and for how long. `window` is the `latest` or `earliest` history to attend to, if any.
+
+    The ridges are penalties on the squared weights, beside a loss that is summed over the training rows.
+    """
 
-    network: Network
     objective: str
     epochs: int
-    learning_rate: float = 0.005
-    batch_rows: int = 64
-    dropout: float = 0.1
-    weight_decay: float = 0.0
-    max_gradient_norm: float | None = None
+    window: str | None = None
+    term_ridge: float = 3.0
+    id_ridge: float = 10.0
     seed: int = 2020
 
     def __post_init__(self) -> None:
         require_option(self.objective, OBJECTIVES, "objective")
+        if self.epochs < 1 or min(self.term_ridge, self.id_ridge) <= 0:
+            raise ValueError(f"Training needs at least one epoch and positive ridges: {self}")
 
 
 @dataclass(frozen=True)
-class Sharding:
-    """Bounds on the rows that one task holds, the tasks of one step, and the rows of one list."""
-
-    shard_rows: int = 200_000
-    max_shards: int = 2_048
-    list_rows: int = 1_024
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Training examples, divided into the steps of one epoch; each step's partitions are its shards."""
-
-    inputs: Inputs
-    standardizer: Standardizer
-    steps: Sequence[DataFrame]
-
-    @classmethod
-    def of(cls, examples: DataFrame, inputs: Inputs, sharding: Sharding = Sharding()) -> "TrainingSet":
-        """Shards grow in number and size together, and beyond both bounds an epoch gets more steps.
-
-        An oversized list is split into several at random, so every row is trained on.
-        """
-        examples = checkpoint(examples)
-        sizes = examples.groupBy(USER).count()
-        n_rows, longest = sizes.agg(F.sum("count"), F.max("count")).first()
-        if not n_rows:
-            raise ValueError("There are no training rows")
-        rows = examples.withColumn("list_id", F.xxhash64(USER))
-        if longest > sharding.list_rows:
-            oversized = lookup_side(checkpoint(sizes.where(F.col("count") > sharding.list_rows)))
-            piece = F.pmod(F.xxhash64(ARTICLE), F.ceil(F.col("count") / sharding.list_rows))
-            rows = examples.join(oversized, USER, "left").withColumn("list_id", F.xxhash64(USER, piece)).drop("count")
-
-        n_shards = min(max(math.isqrt(n_rows // _ROWS_PER_SQUARED_SHARD), 2), sharding.max_shards)
-        steps = _divided(rows, math.ceil(n_rows / (n_shards * sharding.shard_rows)))
-        sharded = [checkpoint(step.repartition(n_shards, "list_id")) for step in steps]
-        return cls(inputs, Standardizer.fit(examples), sharded)
-
-    def train(self, recipe: Recipe) -> Ranker:
-        """Train one network, keeping the weights and mean training losses of every epoch."""
-        rng = np.random.default_rng(recipe.seed)
-        table = rng.normal(0, _EMBEDDING_SPREAD, self.inputs.first_rows[-1] * EMBEDDING_SIZE).astype(np.float32)
-        weights = np.concatenate([table, recipe.network.initial_layers(self.inputs, rng)])
-        epochs, losses = {}, {}
-        for epoch in range(1, recipe.epochs + 1):
-            slowed = replace(recipe, learning_rate=recipe.learning_rate * (1 - (epoch - 1) / recipe.epochs))
-            figures = Counter()
-            for step in self.steps:
-                weights, step_figures = self._averaged_step(step, weights, slowed, epoch)
-                figures.update(step_figures)
-            n_rows = figures.pop(_ROWS)
-            epochs[epoch], losses[epoch] = weights, {name: figures[name] / n_rows for name in sorted(figures)}
-            _log.info("Epoch %d of %d under %s: %s", epoch, recipe.epochs, recipe.objective, losses[epoch])
-        return Ranker(self.inputs, self.standardizer, recipe.network, epochs, losses)
-
-    def _averaged_step(self, step: DataFrame, weights: np.ndarray, recipe: Recipe,
-                       epoch: int) -> tuple[np.ndarray, dict[str, float]]:
-        """One Spark job. What it broadcasts and collects is at most the model, whose size is fixed."""
-        inputs, standardizer = self.inputs, self.standardizer
-        shared = step.sparkSession.sparkContext.broadcast(weights)
-
-        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if received := list(batches):
-                rows = pa.Table.from_batches(received).sort_by([("list_id", "ascending"), (ARTICLE, "ascending")])
-                rng = np.random.default_rng([recipe.seed, epoch, abs(rows["list_id"][0].as_py())])
-                shard = Batch.of(rows, standardizer, "list_id")
-                places, moved, figures = _descend(shard, shared.value, inputs, recipe, rng)
-                yield from _as_amounts(places, (moved.astype(np.float64) - shared.value[places]) * len(rows), figures)
-
-        amounts = step.mapInArrow(train_shard, "figure string, place long, amount double")
-        sums = amounts.groupBy("figure", "place").agg(F.sum("amount").alias("sum")).toArrow()
-        shared.destroy()
-        figures = {row["figure"]: row["sum"] for row in sums.filter(sums["figure"].is_valid()).to_pylist()}
-        changes = sums.filter(sums["place"].is_valid())
-        averaged = weights.copy()
-        averaged[changes["place"].to_numpy()] += changes["sum"].to_numpy() / figures.get(_ROWS, 1)
-        return averaged, figures
-
-
-def _divided(rows: DataFrame, n_steps: int) -> list[DataFrame]:
-    """Divide whole lists among steps. One partitioned write lets each step read only its own rows."""
-    if n_steps == 1:
-        return [rows]
-    folder = scratch_folder(rows.sparkSession)
-    numbered = rows.withColumn("step", F.pmod("list_id", F.lit(n_steps)))
-    numbered.hint("rebalance", "step").write.partitionBy("step").parquet(folder)
-    stored = rows.sparkSession.read.parquet(folder)
-    return [stored.where(F.col("step") == step).drop("step") for step in range(n_steps)]
-
-
-def _as_amounts(places: np.ndarray, changes: np.ndarray, figures: Counter) -> Iterator[pa.RecordBatch]:
-    """A shard's result as rows that Spark can sum: one per changed weight and one per named figure."""
-    names = ["figure", "place", "amount"]
-    yield pa.record_batch([pa.nulls(len(places), "string"), places, changes], names)
-    yield pa.record_batch([list(figures), pa.nulls(len(figures), "int64"), list(figures.values())], names)
-
-
-def _descend(shard: Batch, start: np.ndarray, inputs: Inputs, recipe: Recipe,
-             rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, Counter]:
-    """One pass of Adam over a shard.
-
-    Returns the places of the weights that the shard uses, their new values, and the losses summed over its rows.
-    """
-    whole_table, first_layer_weights = split_weights(start, inputs)
-    own_rows, shard = shard.renumbered()
-    table, layer_weights = whole_table[own_rows], first_layer_weights.copy()
-    table_adam, layer_adam = _Adam(table, recipe), _Adam(layer_weights, recipe)
-    figures = Counter({_ROWS: float(len(shard))})
-    for used, batch in map(Batch.renumbered, _mini_batches(shard, recipe.batch_rows, rng)):
-        layers, used_rows = Layers(layer_weights, rng, recipe.dropout), Tensor(table[used])
-        losses = OBJECTIVES[recipe.objective](recipe.network(layers, used_rows, batch, inputs), batch)
-        found = gradients(losses["total_loss"], [used_rows, *layers.weights])
-        table_gradient, *layer_gradients = _clipped(found, recipe.max_gradient_norm)
-        table_adam.update(used, table_gradient)
-        layer_adam.update(slice(None), np.concatenate([gradient.ravel() for gradient in layer_gradients]))
-        figures.update({name: float(loss.value) * len(batch) for name, loss in losses.items()})
-
-    table_places = own_rows[:, None] * EMBEDDING_SIZE + np.arange(EMBEDDING_SIZE)
-    places = np.concatenate([table_places.ravel(), np.arange(whole_table.size, len(start))])
-    return places, np.concatenate([table.ravel(), layer_weights]), figures
-
-
-def _clipped(parts: list[np.ndarray], max_norm: float | None) -> list[np.ndarray]:
-    """The parts of a gradient, shrunk together if its length exceeds `max_norm`."""
-    if max_norm is None:
-        return parts
-    norm = math.sqrt(sum(np.vdot(part, part) for part in parts))
-    return parts if norm <= max_norm else [part * (max_norm / norm) for part in parts]
-
-
-def _mini_batches(shard: Batch, batch_rows: int, rng: np.random.Generator) -> Iterator[Batch]:
-    """The shard's lists in random order, in batches of about `batch_rows` that never split a list."""
-    turns = rng.permutation(shard.list_no.max() + 1)[shard.list_no]
-    order = np.argsort(turns, kind="stable")
-    list_starts = turns[order].searchsorted(turns[order])
-    for rows in np.split(order, np.flatnonzero(np.diff(list_starts // batch_rows)) + 1):
-        yield shard.take(rows)
-
-
-class _Adam:
-    """Adam with decoupled weight decay. It updates `weights` in place, and only the rows that have a gradient."""
-
-    def __init__(self, weights: np.ndarray, recipe: Recipe) -> None:
-        self._weights, self._rate, self._steps = weights, recipe.learning_rate, 0
-        self._kept_share = 1 - recipe.learning_rate * recipe.weight_decay
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
-
-    def update(self, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
-        self._steps += 1
-        mean = self._mean[rows] = 0.9 * self._mean[rows] + 0.1 * gradient
-        square = self._square[rows] = 0.999 * self._square[rows] + 0.001 * gradient**2
-        rate = self._rate * math.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
-        self._weights[rows] = self._weights[rows] * self._kept_share - rate * mean / (np.sqrt(square) + 1e-8)
+class Trial:
+    """The ranker after each epoch from 1, its logits of the val rows, and its losses on the train rows."""
+
+    rankers: Mapping[int, Ranker]
+    logits: DataFrame
+    losses: DataFrame
+
+
+def fit(features: DataFrame, recipe: Recipe, history: DataFrame | None = None) -> Ranker:
+    """Learn from the train rows of a stored feature table and return the ranker after the last epoch."""
+    training = _Training(features, recipe, history)
+    ranker = training.start()
+    for _ in range(recipe.epochs):
+        ranker = training.step(ranker, training.scored(ranker))
+    return ranker
+
+
+def fit_and_watch(features: DataFrame, recipe: Recipe, history: DataFrame | None = None) -> Trial:
+    """Like `fit`, but keep every epoch and score the val rows with each. Their labels affect no weight."""
+    training = _Training(features, recipe, history)
+    ranker, rankers, logits = training.start(), {}, []
+    val, scored = checkpoint(training.encoder(features.where(F.col(SPLIT) == "val"))), training.scored(ranker)
+    for epoch in range(1, recipe.epochs + 1):
+        ranker = rankers[epoch] = training.step(ranker, scored.where(F.col(SPLIT) == "train"))
+        scored = training.scored(ranker, val)
+        logits.append(scored.select(*LOGIT_COLUMNS))
+    logits = checkpoint(stack(logits).hint("rebalance"))
+    train_logits, val_logits = (logits.where(F.col(SPLIT) == split) for split in ("train", "val"))
+    return Trial(rankers, val_logits, OBJECTIVES[recipe.objective].losses(train_logits))
+
+
+class _Training:
+    """The encoded train rows, and the step from one epoch's ranker to the next."""
+
+    def __init__(self, features: DataFrame, recipe: Recipe, history: DataFrame | None):
+        train = features.where(F.col(SPLIT) == "train")
+        self.recipe, self.objective = recipe, OBJECTIVES[recipe.objective]
+        self.encoder, self.lists = Encoder.fit(train), Groups.of(train, [USER], [ARTICLE])
+        self.examples = checkpoint(self.encoder(self.lists.gather(train, rows_per_task=200_000)))
+        self.histories = Histories.of(history, recipe.window) if recipe.window else None
+
+    def start(self) -> Ranker:
+        zeros = dict.fromkeys(self.objective.heads, [0.0] * self.encoder.n_terms)
+        vectors = self.histories and ArticleVectors.start(self.examples, self.histories, self.recipe.seed)
+        return Ranker(self.encoder, zeros, window=self.recipe.window, vectors=vectors)
+
+    def scored(self, ranker: Ranker, *others: DataFrame) -> DataFrame:
+        """The checkpointed logits of the train rows and of any other examples, which don't keep their inputs."""
+        scored = ranker.score(stack([self.examples, *others]), self.histories)
+        inputs = {name: F.when(F.col(SPLIT) == "train", F.col(name)) for name in ("terms", "ids")}
+        return checkpoint(scored.withColumns(inputs))
+
+    def step(self, ranker: Ranker, scored: DataFrame) -> Ranker:
+        heads = self.objective.heads
+        floors = {
+            f"{head}_curvature": F.greatest(f"{head}_curvature", _MIN_CURVATURE_PER_SLOPE * F.abs(f"{head}_slope"))
+            for head in heads
+        }
+        rows = checkpoint(self.objective.derivatives(self.lists.over(scored)).withColumns(floors))
+
+        term_weights, left_over, ridge = {}, {}, self.recipe.term_ridge
+        for head, moments in zip(heads, _moments(rows, heads, self.encoder.n_terms)):
+            old, gradient, hessian = np.array(ranker.term_weights[head]), moments[0], moments[1:]
+            change = -np.linalg.solve(hessian + ridge * np.eye(len(old)), gradient + ridge * old).round(_DECIMALS)
+            term_weights[head] = (old + change).tolist()
+            left_over[f"{head}_slope"] = F.col(f"{head}_slope") + F.col(f"{head}_curvature") * weighted_terms(change)
+
+        # Ids and vectors learn only what the step of the term weights leaves unexplained.
+        rows = rows.withColumns(left_over)
+        by_affinity = rows.withColumnsRenamed({"z1_slope": "slope", "z1_curvature": "curvature"})
+        return replace(
+            ranker,
+            epoch=ranker.epoch + 1,
+            term_weights=term_weights,
+            id_weights=self._stepped_ids(rows, ranker.id_weights),
+            vectors=ranker.vectors and ranker.vectors.stepped(by_affinity, self.histories, self.recipe.id_ridge),
+        )
+
+    def _stepped_ids(self, rows: DataFrame, old: IdWeights | None) -> IdWeights:
+        """A Newton step for each id on its own. All ids of a row move at once, so each takes only its share."""
+        ridge, n_columns = self.recipe.id_ridge, len(self.encoder.ids)
+        weights = []
+        for head in self.objective.heads:
+            weight = F.max(f"weights.{head}") if old else F.lit(0.0)
+            change = (F.sum(f"{head}_slope") + ridge * weight) / (n_columns * F.sum(f"{head}_curvature") + ridge)
+            weights.append(F.round(weight - change, _DECIMALS).alias(head))
+        uses = rows.withColumn("id", F.explode("ids"))
+        summed = stack([uses, old.table] if old else [uses]).groupBy("id").agg(F.struct(*weights).alias("weights"))
+        return replace(old, table=checkpoint(summed)) if old else IdWeights.of(checkpoint(summed))
+
+
+def _moments(rows: DataFrame, heads: Sequence[str], n_terms: int) -> np.ndarray:
+    """Per head, the gradient by the term weights as a first row, and below it their Hessian."""
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(heads), 1 + n_terms, n_terms))
+        for batch in batches:
+            terms = to_matrix(batch["terms"]).astype(np.float64)
+            for total, head in zip(sums, heads):
+                total[0] += batch[f"{head}_slope"].to_numpy() @ terms
+                total[1:] += (terms.T * batch[f"{head}_curvature"].to_numpy()) @ terms
+        yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
+
+    needed = rows.select("terms", *[f"{head}_{part}" for head in heads for part in ("slope", "curvature")])
+    sums = needed.mapInArrow(task_sums, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+    return sums.toArrow().sort_by("place")["total"].to_numpy().reshape(len(heads), 1 + n_terms, n_terms)

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from nextread.columns import PAIR, SPLIT, SPLITS, USER
 from nextread.functions.numeric import sigmoid
-from nextread.models.examples import Inputs, encode
-from nextread.models.networks import Mlp, Network
-from nextread.models.training import Recipe, TrainingSet
+from nextread.models.training import Recipe, fit
 from nextread.operators.evaluation.logits import margin
 from nextread.operators.evaluation.metrics import SCORE, evaluate, with_pred_rank
 from nextread.operators.joins import lookup_side, stack, stack_named
@@ -19,7 +17,7 @@ from nextread.plans.submission import export_submission, list_rejected_users
 from nextread.session import checkpoint, concurrently
 from nextread.sources.store import TableStore
 
-FOLD_RECIPE = Recipe(Network(Mlp((64, 32))), "binary", epochs=3)
+FOLD_RECIPE = Recipe("binary", epochs=4)
 
 _SCORE_TABLES = dict(zip(SPLITS, ("out_of_fold_scores", "val_scores", "test_scores")))
 
@@ -33,12 +31,11 @@ def run_cross_validation(features: DataFrame, store: TableStore, n_folds: int =
     """
     fold_no = F.col("fold_no")
     folds = checkpoint(assign_folds(features.where(F.col(SPLIT) == "train"), n_folds))
-    inputs = Inputs.available_in(features)
-    examples = checkpoint(encode(features, inputs).join(lookup_side(folds), USER, "left"))
+    rows = checkpoint(features.join(lookup_side(folds), USER, "left"))
 
     def fold_logits(fold: int) -> DataFrame:
-        ranker = TrainingSet.of(examples.where(fold_no != fold), inputs).train(recipe).at_epoch(recipe.epochs)
-        return checkpoint(ranker.logits(examples.where(fold_no.isNull() | (fold_no == fold))))
+        ranker = fit(rows.where(fold_no != fold), recipe)
+        return checkpoint(ranker.logits(rows.where(fold_no.isNull() | (fold_no == fold))))
 
     logits = concurrently(store.spark, [partial(fold_logits, fold) for fold in range(n_folds)])
     averaged = checkpoint(

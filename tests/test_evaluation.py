@@ -48,11 +48,14 @@ def test_the_sampled_loss_is_that_of_some_negatives(spark):
     assert np.isclose(possible, rank_weighted_pairwise_loss(logits, max_negatives=3).first().sampled_loss).sum() == 1
 
 
-def test_condensing_the_positives_of_every_list_changes_no_loss(awkward):
-    condensed = rank_weighted_pairwise_loss(awkward.logits, max_joined=0).drop("sampled_loss").toArrow()
-    assert_same_rows(condensed, run_sql(evaluation_sql.RANK_WEIGHTED_LOSS, awkward.folder))
-    gated = gated_pairwise_loss(awkward.logits, max_joined=0).toArrow()
-    assert_same_rows(gated, run_sql(evaluation_sql.GATED_PAIRWISE_LOSS, awkward.folder))
+def test_a_list_with_thousands_of_positives_has_the_loss_of_all_its_pairs(spark):
+    margins = np.random.default_rng(0).normal(0, 4, 4000)
+    rows = [(1, 1, article, 0.0, margin, 1.0, article % 2) for article, margin in enumerate(margins.tolist())]
+    logits = spark.createDataFrame(
+        rows, "epoch_no int, user_id long, click_article_id long, z0 double, z1 double, gate double, label int"
+    )
+    expected = np.logaddexp(0, np.subtract.outer(margins[::2], margins[1::2])).mean()
+    assert gated_pairwise_loss(logits).first().rank_loss == pytest.approx(expected, rel=1e-12)
 
 
 def test_the_temperature_must_be_positive(awkward):
