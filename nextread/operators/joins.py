@@ -13,16 +13,22 @@ _ROW_OVERHEAD_BYTES = 48
 _VALUE_BYTES = 8
 
 
-def lookup_side(table: DataFrame, array_values: int = 0, n_rows: int | None = None) -> DataFrame:
-    """Prepare a stored or checkpointed table for the right side of a join.
+def fits_broadcast(table: DataFrame, array_values: int = 0, n_rows: int | None = None) -> bool:
+    """Whether its row count proves a stored or checkpointed table small.
 
-    It is broadcast if its row count proves it small; `array_values` is the most that a row's arrays hold,
-    which Spark's own estimate ignores. Otherwise it is merge-joined, and adaptive execution splits hot keys.
+    `array_values` is the most that a row's arrays hold, which Spark's own estimate ignores.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = _ROW_OVERHEAD_BYTES + _VALUE_BYTES * (len(table.columns) + array_values)
-    n_rows = table.count() if n_rows is None else n_rows
-    return F.broadcast(table) if n_rows * row_bytes <= limit else table.hint("merge")
+    return (table.count() if n_rows is None else n_rows) * row_bytes <= limit
+
+
+def lookup_side(table: DataFrame, array_values: int = 0, n_rows: int | None = None) -> DataFrame:
+    """Prepare a stored or checkpointed table for the right side of a join.
+
+    It is broadcast if it `fits_broadcast`. Otherwise it is merge-joined, and adaptive execution splits hot keys.
+    """
+    return F.broadcast(table) if fits_broadcast(table, array_values, n_rows) else table.hint("merge")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

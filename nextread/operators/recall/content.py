@@ -1,7 +1,7 @@
 """Nearest articles by content vector.
 
-Queries are compared with the members of their cell; the exact search has a single cell. Cells are cut into
-tiles of bounded size, each tile is one matrix product in one task, and only its best pairs leave that task.
+Queries are compared with the members of their cell. Cells are cut into tiles of bounded size, each tile is one
+matrix product in one task, and only its best pairs leave that task.
 """
 
 import math
@@ -31,12 +31,8 @@ _SCREEN_MARGIN = 1e-4
 _CROWDED_SHARE = 0.05
 
 
-def exact_neighbors(vectors: DataFrame, count: int = CONTENT_NEIGHBORS,
-                    tile_vectors: int = TILE_VECTORS) -> DataFrame:
-    """Each article's `count` nearest other articles by cosine, from stored or checkpointed usable vectors.
-
-    The work grows with the square of the catalog; beyond a few million articles use `approximate_neighbors`.
-    """
+def all_pairs_neighbors(vectors: DataFrame, count: int, tile_vectors: int) -> DataFrame:
+    """Each article's `count` nearest other articles by cosine, searched in a single cell; for small catalogs."""
     fewest_tiles = 2 * vectors.sparkSession.sparkContext.defaultParallelism
     tile_vectors = min(tile_vectors, vectors.count() // math.ceil(math.sqrt(fewest_tiles)) + 1)
     sides = (vectors, possible_neighbors(vectors, count))

@@ -1,8 +1,8 @@
 """Article vectors learned from the order in which users read: skip-gram with negative sampling.
 
 The model is a table with one row per article, so no machine ever holds the whole vocabulary. An epoch has a few
-steps. In each, a join gives every shard of clicks the vectors of its own articles, one task trains on each shard,
-and an aggregation averages the results per article.
+steps. In each, a join gives every shard of clicks the vectors of its own articles and of its negatives, which are
+drawn by the click counts of the whole log. One task trains on each shard, and an aggregation averages the results.
 """
 
 import math
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from nextread.columns import ARTICLE, USER
 from nextread.functions.matrices import add_to_rows, logistic, to_lists, to_matrix
 from nextread.functions.numeric import draw
+from nextread.operators.groups import Groups
 from nextread.operators.tiles import by_tile
 from nextread.session import checkpoint
 
-_STEPS_PER_EPOCH = 4
-_CLICKS_PER_SQUARED_SHARD = 8_000
 _BATCH_PAIRS = 256
 _SHARED_NEGATIVES = 32
+_NOISE_DRAWS_PER_SHARD = 16_384
 
 # An article that fills a mini-batch moves no further than this many of its pairs would move it.
 _MAX_REPEATS = 4
@@ -31,7 +31,11 @@ _MAX_REPEATS = 4
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Settings of the model, and bounds on the clicks of one task and of one piece of a history."""
+    """Settings of the model and of how its training is spread.
+
+    An epoch has `merges` steps, after each of which the shards' results are averaged. A shard is one task's work in
+    a step, about `shard_clicks` at most. More of either learns more per epoch, with fewer tasks side by side.
+    """
 
     size: int = 16
     window: int = 5
@@ -39,7 +43,8 @@ class SkipGram:
     epochs: int = 1
     learning_rate: float = 0.05
     seed: int = 2020
-    shard_clicks: int = 1_000_000
+    merges: int = 4
+    shard_clicks: int = 50_000
     piece_clicks: int = 1_000
 
 
@@ -47,20 +52,36 @@ def learn_article_vectors(history: DataFrame, settings: SkipGram = SkipGram()) -
     """The `embedding` and `n_clicks` of every article in a stored or checkpointed history table."""
     # An article's weights are its vector, then the vector that it has as another article's context.
     start = [draw(settings.seed, ARTICLE, F.lit(place)) / 2.0**64 / settings.size for place in range(2 * settings.size)]
-    counts = history.groupBy(ARTICLE).agg(F.count("*").alias("n_clicks"))
-    model = checkpoint(counts.withColumn("weights", F.array(*start).cast("array<float>")))
+    counts = checkpoint(history.groupBy(ARTICLE).agg(F.count("*").alias("n_clicks")))
+    model, noise = counts.withColumn("weights", F.array(*start).cast("array<float>")), noise_intervals(counts)
 
-    # Averaging many small shards learns slowly, so shards grow in number and size together.
-    step_clicks = history.count() // _STEPS_PER_EPOCH
-    n_shards = max(math.isqrt(step_clicks // _CLICKS_PER_SQUARED_SHARD), step_clicks // settings.shard_clicks + 1, 2)
-    dealt = F.pmod("piece", F.lit(n_shards * _STEPS_PER_EPOCH))
+    n_shards = max(math.ceil(history.count() / settings.merges / settings.shard_clicks), 1)
+    dealt = F.pmod("piece", F.lit(n_shards * settings.merges))
     clicks = history_pieces(history, settings).withColumn("tile", dealt % n_shards)
-    for step in range(settings.epochs * _STEPS_PER_EPOCH):
-        shards = clicks.where(F.floor(dealt / n_shards) == step % _STEPS_PER_EPOCH)
-        model = checkpoint(_averaged_step(model, shards, n_shards, settings, step))
+    for step in range(settings.epochs * settings.merges):
+        shards = clicks.where(F.floor(dealt / n_shards) == step % settings.merges)
+        negatives = noise_draws(noise, n_shards, np.random.default_rng([settings.seed, step]).random())
+        model = checkpoint(_averaged_step(model, shards, negatives, n_shards, settings, step))
     return model.select(ARTICLE, "n_clicks", F.slice("weights", 1, settings.size).alias("embedding"))
 
 
+def noise_intervals(counts: DataFrame) -> DataFrame:
+    """Each article's stretch of [0, 1), from `low` to `high`, as long as its clicks to the power 0.75."""
+    weight = F.ceil(F.pow("n_clicks", 0.75) * 100)
+    summed = Groups.of(counts, [], [ARTICLE]).sum_before("before", weight, total="total").rows
+    before, total = F.col("before"), F.col("total")
+    return checkpoint(summed.select(ARTICLE, (before / total).alias("low"), ((before + weight) / total).alias("high")))
+
+
+def noise_draws(intervals: DataFrame, n_shards: int, offset: float) -> DataFrame:
+    """`tile`, article and `n_draws`: evenly spaced points of [0, 1), dealt to the shards in turn."""
+    first, stop = (F.floor(F.col(end) * (n_shards * _NOISE_DRAWS_PER_SHARD) + offset) for end in ("low", "high"))
+    point = F.explode(F.sequence(first, F.least(stop, first + n_shards) - 1))
+    return intervals.where(stop > first).withColumn("point", point).select(
+        (F.col("point") % n_shards).alias("tile"), ARTICLE, F.ceil((stop - F.col("point")) / n_shards).alias("n_draws")
+    )
+
+
 def history_pieces(history: DataFrame, settings: SkipGram) -> DataFrame:
     """Cut histories into pieces with a random id, so that a crawler's clicks spread over many shards.
 
@@ -81,11 +102,17 @@ def nearby_clicks(pieces: pa.Table, distance: int) -> np.ndarray:
     return np.flatnonzero((piece[distance:] == piece[:-distance]) & ~is_lead_in[distance:]) + distance
 
 
-def _averaged_step(model: DataFrame, shards: DataFrame, n_shards: int, settings: SkipGram, step: int) -> DataFrame:
-    """Train on the shards apart; an article's new weights are their mean, weighted by its clicks in each."""
-    needed = shards.groupBy("tile", ARTICLE).count().join(model.hint("merge"), ARTICLE)
+def _averaged_step(model: DataFrame, shards: DataFrame, negatives: DataFrame, n_shards: int, settings: SkipGram,
+                   step: int) -> DataFrame:
+    """Train on the shards apart; an article's new weights are their mean, weighted by its clicks in each.
+
+    Shards in which it is only a negative count next to nothing, so they decide only if no shard has a click on it.
+    """
+    uses = shards.select("tile", ARTICLE, F.lit(0).alias("n_draws")).unionByName(negatives).groupBy("tile", ARTICLE)
+    uses = uses.agg((F.count_if(F.col("n_draws") == 0) + 1e-9).alias("count"), F.sum("n_draws").alias("n_draws"))
+    needed = uses.join(model.hint("merge"), ARTICLE)
     trained = by_tile(shards, n_shards).cogroup(by_tile(needed, n_shards)).applyInArrow(
-        partial(_train_shard, settings=settings, step=step), f"{ARTICLE} long, count long, weights array<float>"
+        partial(_train_shard, settings=settings, step=step), f"{ARTICLE} long, count double, weights array<float>"
     )
     means = [F.expr(f"sum(weights[{place}] * count) / sum(count)") for place in range(2 * settings.size)]
     averaged = trained.groupBy(ARTICLE).agg(F.array(*means).cast("array<float>").alias("trained"))
@@ -95,6 +122,8 @@ def _averaged_step(model: DataFrame, shards: DataFrame, n_shards: int, settings:
 
 def _train_shard(clicks: pa.Table, articles: pa.Table, *, settings: SkipGram, step: int) -> pa.Table:
     """One pass of gradient descent. It depends only on the shard's rows, so a lost task can be repeated."""
+    if not len(clicks):
+        return articles.select([ARTICLE, "count"])[:0].append_column("weights", pa.array([], pa.list_(pa.float32())))
     clicks, articles = clicks.sort_by([("piece", "ascending"), ("click_no", "ascending")]), articles.sort_by(ARTICLE)
     rng = np.random.default_rng([settings.seed, step, clicks["tile"][0].as_py()])
     words = np.searchsorted(articles[ARTICLE].to_numpy(), clicks[ARTICLE].to_numpy())
@@ -106,10 +135,10 @@ def _train_shard(clicks: pa.Table, articles: pa.Table, *, settings: SkipGram, st
     pairs = rng.permutation(np.hstack(pairs).T)
 
     vectors, contexts = (half.copy() for half in np.hsplit(to_matrix(articles["weights"]), 2))
-    starts, chances = range(0, len(pairs), _BATCH_PAIRS), articles["count"].to_numpy() ** 0.75
+    starts, chances = range(0, len(pairs), _BATCH_PAIRS), articles["n_draws"].to_numpy()
     noise = rng.choice(len(articles), (len(starts), _SHARED_NEGATIVES), p=chances / chances.sum())
     for start, negatives in zip(starts, noise):
-        progress = (step + start / len(pairs)) / (settings.epochs * _STEPS_PER_EPOCH)
+        progress = (step + start / len(pairs)) / (settings.epochs * settings.merges)
         rate = settings.learning_rate * (1 - progress)
         _descend(vectors, contexts, pairs[start:start + _BATCH_PAIRS], negatives, settings.negatives, rate)
     return articles.select([ARTICLE, "count"]).append_column("weights", to_lists(np.hstack([vectors, contexts])))

@@ -13,14 +13,16 @@ from nextread.operators.recall import lists
 from nextread.operators.recall.cell_index import approximate_neighbors
 from nextread.operators.recall.coclicks import coclick_similarity, nearest_neighbors, rank_neighbors
 from nextread.operators.recall.cold_start import cold_start_candidates, reading_summary
-from nextread.operators.recall.content import exact_neighbors
 from nextread.operators.recall.fusion import fuse_paths
+from nextread.operators.recall.pruned_search import exact_neighbors
 from nextread.operators.recall.recommend import COCLICK_PATH, CONTENT_PATH, neighbor_weights, recommend
 from nextread.operators.recall.sequence_vectors import learn_article_vectors
 from nextread.operators.scaling import column_ranges
+from nextread.plans.recall import run_path_comparison
+from nextread.plans.workspace import Workspace
 from nextread.queries.dataset import Dataset
 from nextread.session import checkpoint, concurrently
-from nextread.sources.recall_lists import RecallLists
+from nextread.sources.recall_lists import PATH_NAMES, RecallLists
 from nextread.sources.store import TableStore
 
 SWEEP_PERCENTAGES = (0, 10, 50, 100)
@@ -63,7 +65,7 @@ def itemcf_recall(spark: SparkSession, folder: str) -> DataFrame:
 
     def coclicks() -> tuple[DataFrame, DataFrame]:
         history = data.saved_history()
-        similarity = coclick_similarity(history, attributes, data.time_span(), for_neighbors=COCLICK_PATH.neighbors)
+        similarity = coclick_similarity(history, attributes, data.time_span())
         return history, checkpoint(nearest_neighbors(similarity, COCLICK_PATH.neighbors))
 
     (history, coclicked), similar = concurrently(spark, [coclicks, lambda: checkpoint(exact_neighbors(data.vectors()))])
@@ -131,6 +133,11 @@ def recall_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore.scratch(spark).export_csv("recall_metrics", metrics)
 
 
+def recall_path_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the three paths from the raw log, and measure each and their even fusion."""
+    return run_path_comparison(Dataset(spark, folder), Workspace.scratch(spark), dict.fromkeys(PATH_NAMES, 1.0))
+
+
 def recall_details(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's ten best stored candidates beside the true next click."""
     data = Dataset(spark, folder)

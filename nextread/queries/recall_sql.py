@@ -66,13 +66,14 @@ def rescaled(window: str) -> str:
     END"""
 
 
-def fused(paths: str) -> str:
-    """The best 200 of the itemcf and cold-start lists in `paths`."""
+def fused(paths: str, cold_start: float = 0.1, embedding: float = 0.0) -> str:
+    """The best 200 of the lists in `paths`; itemcf weighs 1, and a path of weight 0 is left out."""
+    weight = f"map(['itemcf', 'cold_start', 'embedding'], [1, {cold_start}, {embedding}])[path_name]"
     sums = f"""(
-    SELECT user_id, click_article_id, sum(CASE path_name WHEN 'itemcf' THEN 1.0 ELSE 0.1 END * share) AS score
+    SELECT user_id, click_article_id, sum({weight} * share) AS score
     FROM (
         SELECT *, {rescaled("(PARTITION BY user_id, path_name)")} AS share
-        FROM {paths} WHERE path_name IN ('itemcf', 'cold_start')
+        FROM {paths} WHERE {weight} <> 0
     )
     GROUP BY ALL)"""
     return best(sums, 200)
@@ -185,12 +186,12 @@ GROUP BY path_name, topk
 """
 
 
-def _list_metrics(lists: str) -> str:
+def _list_metrics(lists: str, join: str = "JOIN") -> str:
     return f"""
     WITH {HISTORY}, {CANDIDATES},
     places AS (
-        SELECT user_id, count(*) AS size, min(recall_rank + 1) FILTER (click_article_id = target) AS place
-        FROM {lists} JOIN targets USING (user_id) GROUP BY user_id
+        SELECT user_id, count(score) AS size, min(recall_rank + 1) FILTER (click_article_id = target) AS place
+        FROM {lists} {join} targets USING (user_id) GROUP BY user_id
     )
     SELECT topk, count(user_id) AS user_num, count(*) FILTER (place <= topk) AS hit_num,
         round(hit_num * 1000000 / greatest(user_num, 1)) / 1000000 AS hit_rate,
@@ -205,6 +206,22 @@ RECALL_METRICS = _list_metrics("candidates")
 
 COCLICK_RECALL_METRICS = _list_metrics(f"({COCLICK_LISTS})")
 
+_PATHS = ("itemcf", "embedding", "cold_start")
+_PATH_METRICS = " UNION ALL ".join(
+    f"SELECT '{name}' AS path_name, * FROM ({_list_metrics(f'{name}_lists', 'RIGHT JOIN')})"
+    for name in (*_PATHS, "fused")
+)
+
+PATH_COMPARISON = f"""
+WITH itemcf_lists AS MATERIALIZED ({COCLICK_LISTS}),
+embedding_lists AS MATERIALIZED ({CONTENT_LISTS}),
+suitable AS (WITH {HISTORY}, {HABITS} {cold_start("embedding_lists")}),
+cold_start_lists AS MATERIALIZED ({best("(SELECT user_id, click_article_id, score FROM suitable)", 300)}),
+paths AS ({" UNION ALL BY NAME ".join(f"SELECT *, '{name}' AS path_name FROM {name}_lists" for name in _PATHS)}),
+fused_lists AS ({fused("paths", cold_start=1, embedding=1)})
+{_PATH_METRICS}
+"""
+
 RECALL_DETAILS = f"""
 WITH {HISTORY}, {CANDIDATES}
 SELECT user_id, click_article_id, recall_rank::INT AS recall_rank, score,

@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from nextread.operators.features.cosines import pair_cosines
 from nextread.operators.recall.cell_index import approximate_neighbors
-from nextread.operators.recall.coclicks import CoclickWeights, coclick_similarity, nearest_neighbors
+from nextread.operators.recall.coclicks import CoclickWeights, coclick_similarity
 from nextread.operators.recall.cold_start import ColdStartRules, cold_start_candidates
-from nextread.operators.recall.content import exact_neighbors
-from nextread.operators.recall.recommend import COCLICK_PATH, recommend_unpadded
-from nextread.operators.recall.sequence_vectors import SkipGram, history_pieces, learn_article_vectors, nearby_clicks
+from nextread.operators.recall.pruned_search import exact_neighbors, pruned_visits
+from nextread.operators.recall.recommend import COCLICK_PATH, recommend
+from nextread.operators.recall.sequence_vectors import (
+    SkipGram,
+    history_pieces,
+    learn_article_vectors,
+    nearby_clicks,
+    noise_draws,
+    noise_intervals,
+)
 from nextread.queries import recall, recall_sql
 from nextread.queries.dataset import Dataset
 from nextread.queries.shared_sql import HISTORY, VECTORS
@@ -58,25 +65,10 @@ def test_long_histories_lose_no_pair(spark, decay):
     assert {(i, j): sim for i, j, sim in rows} == pytest.approx(expected, rel=1e-10, abs=1e-300)
 
 
-@pytest.mark.parametrize("decay", [0.5, 0.3, 0.001])
-def test_leaving_out_a_crawlers_distant_pairs_changes_no_neighbor(strained_spark, decay):
-    """Most of the 80 neighbors round to 0 and rank by id. The two lowest ids are not in the catalog."""
-    rng = random.Random(4)
-    sequences = {1: rng.sample(range(1000), 1000) + [5, 5], 2: rng.sample(range(50, 1100), 400), 3: [1099, 7]}
-    history, weights = history_table(strained_spark, sequences), CoclickWeights(distance_decay=decay)
-    attributes = strained_spark.range(2, 1100).selectExpr("id AS click_article_id", "id / 1100 AS created_scaled")
-    whole, pruned = (coclick_similarity(history, attributes, 1002.0**2, weights, count) for count in (None, 80))
-    assert pruned.count() < whole.count() / 2
-
-    expected, found = ({(i, rank, j): sim for i, j, sim, rank in nearest_neighbors(table, 80).collect()}
-                       for table in (whole, pruned))
-    assert found == pytest.approx(expected, rel=1e-14, abs=1e-320)
-
-
 def test_a_read_article_without_neighbors_of_its_own_is_not_recommended(spark):
     votes = spark.createDataFrame([(1, 2, 1.0), (1, 3, 2.0)], "item_i long, item_j long, weight double")
-    [scored] = recommend_unpadded(history_table(spark, {7: [1, 2, 1]}), votes, COCLICK_PATH).collect()
-    assert tuple(scored) == (7, 3, pytest.approx(2 * (0.9**3 + 0.9)), 0)
+    [scored] = recommend(history_table(spark, {7: [1, 2, 1]}), votes, COCLICK_PATH).where("NOT is_filler").collect()
+    assert tuple(scored) == (7, 3, pytest.approx(2 * (0.9**3 + 0.9)), 0, False)
 
 
 @pytest.mark.parametrize(("days_gap", "kept"), [(90, [3, 4]), (None, [2, 3, 4, 5])])
@@ -96,7 +88,8 @@ def test_exact_neighbors_do_not_depend_on_the_tiling(awkward):
     assert_same_rows(found, run_sql(recall_sql.CONTENT_NEIGHBORS, awkward.folder))
 
 
-def test_a_crowd_of_nearly_equal_vectors_is_ranked_exactly(spark):
+@pytest.mark.parametrize("tile_vectors", [100, 1000])
+def test_a_crowd_of_nearly_equal_vectors_is_ranked_exactly(spark, tile_vectors):
     """Scaled copies tie, and single precision cannot tell the slightly moved ones apart."""
     rng = np.random.default_rng(5)
     story = rng.normal(size=12)
@@ -106,7 +99,22 @@ def test_a_crowd_of_nearly_equal_vectors_is_ranked_exactly(spark):
 
     unit = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
     cosines = (unit @ unit.T - 3 * np.eye(len(unit))).round(9)
-    found = exact_neighbors(vectors).orderBy("item_i", "neighbor_rank").collect()
+    found = exact_neighbors(vectors, tile_vectors=tile_vectors).orderBy("item_i", "neighbor_rank").collect()
+    assert [row.item_j for row in found] == np.argsort(-cosines, kind="stable")[:, :9].ravel().tolist()
+
+
+def test_clustered_vectors_need_far_fewer_products_than_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    matrix = rng.normal(size=(12, 32))[rng.integers(12, size=1500)] + rng.normal(0, 0.1, (1500, 32))
+    matrix[:30], matrix[-3:] = matrix[0], rng.normal(size=(3, 32))
+    matrix = matrix.astype(np.float32)
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), "article_id long, embedding array<float>")
+    queries, members = (dict(side.groupBy("cell").count().collect()) for side in pruned_visits(vectors, 9, 500))
+    assert sum(count * members[cell] for cell, count in queries.items()) < 1500**2 / 4
+
+    unit = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    cosines = (unit @ unit.T - 3 * np.eye(len(unit))).round(9)
+    found = exact_neighbors(vectors, tile_vectors=500).orderBy("item_i", "neighbor_rank").collect()
     assert [row.item_j for row in found] == np.argsort(-cosines, kind="stable")[:, :9].ravel().tolist()
 
 
@@ -179,6 +187,14 @@ def test_cutting_histories_into_pieces_loses_and_doubles_no_pair(spark, piece_cl
         assert sorted(zip(articles[later - distance], articles[later])) == sorted(expected)
 
 
+def test_every_shard_draws_its_negatives_by_the_counts_of_the_whole_log(strained_spark):
+    counts = strained_spark.range(100).selectExpr("id AS click_article_id", "if(id = 7, 1296, 16) AS n_clicks")
+    draws = noise_draws(noise_intervals(counts), 5, offset=0.3).toPandas()
+    shares = draws.n_draws / draws.groupby("tile").n_draws.transform("sum")
+    assert len(draws) == 500
+    np.testing.assert_allclose(shares, np.where(draws.click_article_id == 7, 216, 8) / 1008, atol=1e-4)
+
+
 def test_every_article_gets_a_vector_of_its_own_however_small_the_shards(awkward):
     history = awkward.saved_history()
     learned = learn_article_vectors(history, SkipGram(shard_clicks=20, piece_clicks=10)).toPandas()
