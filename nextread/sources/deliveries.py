@@ -7,7 +7,7 @@ from nextread.columns import CLICK, CONTEXT
 from nextread.operators.clicks import distinct_clicks
 from nextread.operators.groups import Groups
 from nextread.operators.joins import lookup_side
-from nextread.session import checkpoint
+from nextread.session import checkpoint, concurrently
 from nextread.sources.raw import CLICK_LOG_SCHEMA
 from nextread.sources.store import TableStore
 
@@ -56,13 +56,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, store: TableStore) -> DataFrame:
-    """Store good lines as `delivered_clicks` and broken ones as `quarantine`; return all lines, parsed."""
+    """Store good lines as `delivered_clicks`, add broken ones to `quarantine`, and return all lines, parsed.
+
+    The quarantine keeps the lines of earlier deliveries, and a delivery that is ingested again adds nothing to it.
+    """
     parsed = checkpoint(parse_lines(lines))
     status = F.col("status")
-    store.write_all({
-        "delivered_clicks": parsed.where(status == "ok").select(*CLICK, *CONTEXT, "line_id"),
-        "quarantine": parsed.where(~status.isin("ok", "header")).select(*lines.columns, "status"),
-    })
+    broken = parsed.where(~status.isin("ok", "header")).select(*lines.columns, "status")
+    if store.has("quarantine"):
+        broken = broken.join(store.read("quarantine"), broken.columns, "left_anti")
+    concurrently(store.spark, [
+        lambda: store.write("delivered_clicks", parsed.where(status == "ok").select(*CLICK, *CONTEXT, "line_id")),
+        lambda: store.append("quarantine", broken),
+    ])
     return parsed
 
 

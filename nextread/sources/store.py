@@ -66,18 +66,19 @@ class TableStore:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Make `frame` the table's content and return the stored rows."""
-        path, started = self._next_path(name, _WHOLE), time.monotonic()
-        frame.write.parquet(path)
-        _log.info("Wrote %s in %.1f s", path, time.monotonic() - started)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(self.replace(name, frame))
+
+    def replace(self, name: str, frame: DataFrame) -> str:
+        """Make `frame` the table's content and return the folder made for it."""
+        return self._write_version(name, frame, _WHOLE)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write several tables side by side and return their stored rows."""
         return concurrently(self.spark, [partial(self.write, name, frame) for name, frame in frames.items()])
 
-    def append(self, name: str, frame: DataFrame) -> None:
-        """Add rows to the table, all of them or none."""
-        frame.write.parquet(self._next_path(name, _ADDED))
+    def append(self, name: str, frame: DataFrame) -> str:
+        """Add rows to the table, all of them or none, and return the folder made for them."""
+        return self._write_version(name, frame, _ADDED)
 
     def build(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Read the table if an earlier run finished it; otherwise compute and write it."""
@@ -102,6 +103,12 @@ class TableStore:
             _log.info("Exported %s", path)
         return self.spark.read.csv(self.paths(name), schema=frame.schema, header=True)
 
+    def _write_version(self, name: str, frame: DataFrame, kind: str) -> str:
+        path, started = self._next_path(name, kind), time.monotonic()
+        frame.write.parquet(path)
+        _log.info("Wrote %s in %.1f s", path, time.monotonic() - started)
+        return path
+
     def _versions(self, name: str) -> str:
         return f"{self.folder}/{name}/[0-9]*-{{{_WHOLE},{_ADDED}}}"
 

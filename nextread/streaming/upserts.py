@@ -1,7 +1,7 @@
 """Keyed tables that micro-batches update."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +14,17 @@ class KeyedTable:
 
     `merge` combines the versions of each key into one row, and must ignore a repeated version: that makes a
     replayed batch harmless. After `max_parts` appends the table is rewritten, so no key has more versions than that.
+
+    The folders that a rewrite supersedes are removed at the next one, which gives readers time to finish. Only
+    folders that this object wrote itself are removed, so a stream keeps at most twice `max_parts` of its own.
     """
 
     store: TableStore
     name: str
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 32
+    _current: list[str] = field(default_factory=list, init=False)
+    _superseded: list[str] = field(default_factory=list, init=False)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -28,6 +33,11 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Merge in one row per changed key, all of them or none."""
         if len(self.store.paths(self.name)) < self.max_parts:
-            self.store.append(self.name, changes)
-        else:
-            self.store.write(self.name, self.merge(changes.unionByName(self.store.read(self.name))))
+            self._current.append(self.store.append(self.name, changes))
+            return
+        rewritten = self.store.replace(self.name, self.merge(changes.unionByName(self.store.read(self.name))))
+        spark = self.store.spark
+        for folder in self._superseded:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._superseded[:], self._current[:] = self._current, [rewritten]

@@ -115,6 +115,15 @@ def test_delivered_files_are_numbered_in_order_and_broken_lines_quarantined(spar
     assert [row.user_id for row in store.read("delivered_clicks").orderBy("line_id").collect()] == [1, *range(100)]
 
 
+def test_the_quarantine_keeps_the_broken_lines_of_every_delivery_once(spark, store):
+    # Both broken lines are made up for the test.
+    for name in ("monday.csv", "tuesday.csv", "monday.csv"):
+        lines = [(0, name, "cut,short"), (1, name, "cut,short"), (2, name, "1,2,3,,,,,,")]
+        deliveries.ingest_lines(spark.createDataFrame(lines, "line_id long, file_name string, line_text string"), store)
+    kept = sorted(store.read("quarantine").select("file_name", "line_id").collect())
+    assert kept == [("monday.csv", 0), ("monday.csv", 1), ("tuesday.csv", 0), ("tuesday.csv", 1)]
+
+
 def test_merging_a_delivery_again_changes_nothing(awkward, store):
     parsed = deliveries.parse_lines(awkward.tables.read("click_csv_lines"))
     results = []

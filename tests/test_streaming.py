@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result, whatever the order of arrival and however they are stopped."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.csv
 import pyarrow.parquet as pq
@@ -82,9 +83,10 @@ def test_a_batch_replayed_after_a_crash_counts_once(store, tmp_path, monkeypatch
     assert sorted(read(store).collect()) == sorted(brute_force(clicks_in_order(logs)))
 
 
-def test_compaction_bounds_the_parts_and_keeps_the_newest_rows(spark, store):
-    table = KeyedTable(store, "values", lambda rows: rows.groupBy("id").agg(F.max("value").alias("value")), max_parts=2)
-    for batch in range(5):
-        table.upsert(spark.range(batch, 6).withColumn("value", F.lit(batch)))
-        assert len(store.paths("values")) <= 2
-    assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+def test_compaction_bounds_parts_and_folders_and_keeps_the_newest_rows(spark, store):
+    earlier_run = Path(store.append("values", spark.range(1).withColumn("value", F.lit(-1))))
+    table = KeyedTable(store, "values", lambda rows: rows.groupBy("id").agg(F.max("value").alias("value")), max_parts=3)
+    for batch in range(20):
+        table.upsert(spark.range(batch, 21, numPartitions=1).withColumn("value", F.lit(batch)))
+        assert len(store.paths("values")) <= 3 and len(list(earlier_run.parent.iterdir())) <= 1 + 2 * 3
+    assert dict(table.read().collect()) == {key: min(key, 19) for key in range(21)} and earlier_run.exists()
