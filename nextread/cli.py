@@ -7,27 +7,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from nextread.operators.recall.sequence_vectors import learn_article_vectors
-from nextread.plans.ablation import run_ablation
 from nextread.plans.cross_validation import run_cross_validation
 from nextread.plans.end_to_end import run_end_to_end
-from nextread.plans.features import run_features
-from nextread.plans.model_input import run_light_input, run_model_input
+from nextread.plans.features import require_scaled_gaps, run_features
+from nextread.plans.model_input import VOCABULARY_SCOPES, run_light_input, run_model_input
 from nextread.plans.ranking import run_ranking
-from nextread.plans.recall import CONTENT_SEARCHES, RecallSettings, run_recall
+from nextread.plans.recall import CONTENT_SEARCHES, RecallSettings, run_path_comparison, run_recall
 from nextread.plans.submission import SUBMISSION_MODES, run_submission
 from nextread.plans.two_logit import (
     run_group_loss_comparison,
     run_test_scoring,
-    run_token_mixing,
     run_training_user_comparison,
     run_two_logit_ranking,
 )
-from nextread.plans.workspace import MODES, Workspace, hide_last_clicks, stored_vectors
+from nextread.plans.unsampled_features import run_path_features, run_sequence_vector_features, stored_sequence_vectors
+from nextread.plans.workspace import MODES, Workspace
 from nextread.session import build_session
 from nextread.sources import deliveries
 from nextread.sources.feature_tables import VARIANTS, read_features
 from nextread.sources.raw import RawInputs
+from nextread.sources.recall_lists import PATH_NAMES
 from nextread.sources.store import TableStore
 from nextread.streaming.arrivals import Arrivals
 from nextread.streaming.jobs import STREAMS
@@ -50,6 +49,11 @@ class _Jobs:
         settings = RecallSettings(content_search=self.options.content_search)
         run_recall(self.raw, self.workspace, self.options.mode, settings)
 
+    def compare_paths(self) -> None:
+        """Measure each offline recall path and their weighted fusion."""
+        settings = RecallSettings(content_search=self.options.content_search)
+        run_path_comparison(self.raw, self.workspace, dict(zip(PATH_NAMES, self.options.weights)), settings)
+
     def features(self) -> None:
         """Label and sample the recalled candidates and write their feature tables."""
         options = self.options
@@ -58,15 +62,25 @@ class _Jobs:
             scale_online_gaps=options.scale_gaps, keep_unknown_articles=options.keep_unknown,
         )
 
+    def path_features(self) -> None:
+        """Write the labeled features of one recall path's offline lists."""
+        run_path_features(self.raw, self.workspace, self.options.path, self.options.recent)
+
+    def sequence_features(self) -> None:
+        """Write labeled features whose similarities come from click sequences instead of content."""
+        run_sequence_vector_features(self.raw, self.workspace)
+
     def article_vectors(self) -> None:
         """Learn article vectors from click sequences."""
-        history = hide_last_clicks(self.raw, self.workspace).history
-        self.workspace.outputs.build("article_vectors", lambda: learn_article_vectors(history))
+        stored_sequence_vectors(self.raw, self.workspace)
 
     def model_input(self) -> None:
         """Encode the feature tables for an external trainer."""
-        source = self.workspace.stage(self.options.mode)
-        run_model_input(self.raw, source, self._results(f"model_input/{self.options.mode}"), self.options.variant)
+        options = self.options
+        run_model_input(
+            self.raw, self.workspace.stage(options.mode), self._results(f"model_input/{options.mode}"), options.variant,
+            options.rank_scores, options.content, options.vocabulary,
+        )
 
     def light_input(self) -> None:
         """Encode the offline candidates with raw attributes and content vectors only."""
@@ -83,6 +97,8 @@ class _Jobs:
 
     def submit(self) -> None:
         """Score the online test features with the two-logit ranker of the given mode and export submissions."""
+        if self.options.mode == "offline":
+            require_scaled_gaps(self.workspace)
         store = self._results(f"two_logit/{self.options.mode}")
         logits = run_test_scoring(read_features(self.workspace.stage("online")), self.raw, store)
         run_submission(logits, store, modes=self.options.score_modes, strict=self.options.strict)
@@ -97,19 +113,10 @@ class _Jobs:
         """Compare training on all users with training on those whose target was recalled."""
         run_training_user_comparison(self.raw, self.workspace)
 
-    def token_mixing(self) -> None:
-        """Train the token mixer on the light inputs."""
-        run_token_mixing(self.raw, self.workspace)
-
     def cross_validate(self) -> None:
         """Write out-of-fold and fold-averaged scores."""
         run_cross_validation(self._features(self.options.mode), self._results(f"cross_validation/{self.options.mode}"))
 
-    def ablation(self) -> None:
-        """Compare size-matched neural rankers across feature presets, heads and losses."""
-        vectors = stored_vectors(self.raw, self.workspace)
-        run_ablation(self._features("offline"), self.raw.train_log, vectors, self._results("ablation"))
-
     def ingest(self) -> None:
         """Parse delivered click files, quarantine broken lines and merge the new clicks into the stored log."""
         store = self.workspace.outputs.under("ingest")
@@ -136,6 +143,12 @@ _OPTIONS = {
     "--mode": {"choices": MODES, "default": "offline"},
     "--variant": {"choices": VARIANTS, "default": "baseline", "help": "how training negatives are sampled"},
     "--content-search": {"choices": CONTENT_SEARCHES, "default": "exact"},
+    "--weights": {"nargs": len(PATH_NAMES), "type": float, "metavar": PATH_NAMES, "default": [1.0] * len(PATH_NAMES)},
+    "--path": {"choices": PATH_NAMES, "default": "itemcf"},
+    "--recent": {"type": int, "default": 1, "help": "how many of the user's last clicks to compare with"},
+    "--rank-scores": {"action": "store_true", "help": "add rank and per-user score features"},
+    "--content": {"action": "store_true", "help": "add compressed content vectors"},
+    "--vocabulary": {"choices": VOCABULARY_SCOPES, "default": "train", "help": "the splits whose ids are indexed"},
     "--scale-gaps": {"action": "store_true", "help": "measure online click gaps as offline, for an offline model"},
     "--keep-unknown": {"action": "store_true", "help": "keep candidates that the catalog lacks"},
     "--score-modes": {"nargs": "+", "choices": SUBMISSION_MODES, "default": SUBMISSION_MODES},
@@ -149,18 +162,19 @@ _OPTIONS = {
 _JOB_OPTIONS: dict[Callable[[_Jobs], None], Sequence[str]] = {
     _Jobs.recommend: ["--content-search"],
     _Jobs.recall: ["--mode", "--content-search"],
+    _Jobs.compare_paths: ["--content-search", "--weights"],
     _Jobs.features: ["--mode", "--variant", "--scale-gaps", "--keep-unknown"],
+    _Jobs.path_features: ["--path", "--recent"],
+    _Jobs.sequence_features: [],
     _Jobs.article_vectors: [],
-    _Jobs.model_input: ["--mode", "--variant"],
+    _Jobs.model_input: ["--mode", "--variant", "--rank-scores", "--content", "--vocabulary"],
     _Jobs.light_input: [],
     _Jobs.rank: ["--variant"],
     _Jobs.two_logit: ["--mode", "--variant"],
     _Jobs.submit: ["--mode", "--variant", "--score-modes", "--strict"],
     _Jobs.group_losses: ["--variant"],
     _Jobs.training_users: [],
-    _Jobs.token_mixing: [],
     _Jobs.cross_validate: ["--mode", "--variant"],
-    _Jobs.ablation: ["--variant"],
     _Jobs.ingest: ["--delivery"],
     _Jobs.stream: ["--table", "--format", "--interval"],
 }

@@ -70,23 +70,30 @@ def _ranked(scored: DataFrame, keys: Sequence[str]) -> Groups:
     return Groups.of(rows, [*keys, USER], best_first(SCORE)).number("rank")
 
 
-def _per_user(ranked: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
+def _per_user(ranked: DataFrame, keys: Sequence[str], *depths: int) -> DataFrame:
     place, first = F.col("rank") + 1, F.min("first_place")
     ties = ranked.groupBy(*keys, USER, SCORE).agg(
         F.count("*").alias("rows"),
         F.count_if(_is_positive()).alias("positives"),
         F.min(F.when(_is_positive(), place)).alias("first_place"),
-        F.avg(F.when(place <= top, 1 / F.log2(place + 1)).otherwise(0.0)).alias("discount"),
+        *[F.avg(F.when(place <= top, 1 / F.log2(place + 1)).otherwise(0.0)).alias(f"discount{top}") for top in depths],
     )
-    best_gains = F.lit(list(accumulate((1 / math.log2(n + 1) for n in range(1, top + 1)), initial=0.0)))
-    best_gain = F.get(best_gains, F.least(F.sum("positives"), F.lit(top)).cast("int"))
+    best_gains = F.lit(list(accumulate((1 / math.log2(n + 1) for n in range(1, max(depths) + 1)), initial=0.0)))
+
+    def within(top: int) -> list[Column]:
+        gain = F.sum(F.col("positives") * F.col(f"discount{top}"))
+        best_gain = F.get(best_gains, F.least(F.sum("positives"), F.lit(top)).cast("int"))
+        return [
+            F.when(first <= top, 1).otherwise(0).alias(f"hit{top}"),
+            F.when(first <= top, 1 / first).otherwise(0.0).alias(f"rr{top}"),
+            F.zeroifnull(F.try_divide(gain, best_gain)).alias(f"ndcg{top}"),
+        ]
+
     return ties.groupBy(*keys, USER).agg(
         F.sum("rows").cast("int").alias("n_rows"),
         F.sum("positives").cast("int").alias("n_positive"),
         first.cast("int").alias("first_positive_rank"),
-        F.when(first <= top, 1).otherwise(0).alias(f"hit{top}"),
-        F.when(first <= top, 1 / first).otherwise(0.0).alias(f"rr{top}"),
-        F.zeroifnull(F.try_divide(F.sum(F.col("positives") * F.col("discount")), best_gain)).alias(f"ndcg{top}"),
+        *[metric for top in depths for metric in within(top)],
     )
 
 
@@ -98,6 +105,15 @@ def user_metrics(scored: DataFrame, keys: Sequence[str], top: int = TOP) -> Data
     return _per_user(_ranked(scored, keys).rows, keys, top)
 
 
+def metrics_by_depth(scored: DataFrame, keys: Sequence[str], depths: Sequence[int] = range(1, TOP + 1)) -> DataFrame:
+    """Per key and depth `topk`, the means of `user_metrics` over all users. Lists are ranked once for all depths."""
+    names = {"ndcg": "ndcg", "mrr": "rr", "hit_rate": "hit"}
+    return _per_user(_ranked(scored, keys).rows, keys, *depths).groupBy(*keys).agg(unfold(
+        {"topk": top, "user_count": F.count("*")} | {name: F.avg(f"{metric}{top}") for name, metric in names.items()}
+        for top in depths
+    ))
+
+
 def evaluate(scored: DataFrame, keys: Sequence[str], top: int = TOP) -> DataFrame:
     """Two rows per key of a stored scored table: metrics over all users (`full`) and those with a positive (`hit`).
 

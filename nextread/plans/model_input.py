@@ -6,13 +6,23 @@ from pyspark.sql import functions as F
 from nextread.columns import ARTICLE, CATALOG, CONTEXT, DENSE, PAIR, SPARSE, SPLIT, SPLITS, USER, require_columns
 from nextread.functions.arrays import unfold
 from nextread.functions.numeric import clean_probability, or_default
-from nextread.operators.catalog import catalog_of
+from nextread.operators.catalog import catalog_of, packed_vectors, usable_vectors
+from nextread.operators.features.audit import health_report
+from nextread.operators.features.pairs import RANK_SCORE_DENSE, with_rank_score_features
 from nextread.operators.features.profiles import device_modes
-from nextread.operators.features.reduction import PCA_COMPONENTS, principal_components
+from nextread.operators.features.reduction import (
+    PCA_COMPONENTS,
+    fit_svd,
+    missing_vector_report,
+    principal_components,
+    svd_columns,
+    with_svd_features,
+)
 from nextread.operators.features.vocabulary import PADDING, Vocabulary, split_histories, with_history_ids
 from nextread.operators.joins import lookup_side, stack
 from nextread.operators.labels import user_roles
 from nextread.operators.scaling import Range, column_ranges, fitted_scaling
+from nextread.options import require_option
 from nextread.plans.features import kept_candidates
 from nextread.plans.workspace import Workspace, hide_last_clicks, stored_vectors
 from nextread.session import checkpoint, concurrently
@@ -22,40 +32,65 @@ from nextread.sources.store import TableStore
 
 LIGHT_DENSE = ("score", "recall_rank", "created_at_ts", "words_count")
 LIGHT_SPARSE = (USER, *SPARSE)
+VOCABULARY_SCOPES = {"train": Vocabulary.of_train, "all": Vocabulary.of_all_splits}
 
 
-def run_model_input(raw: RawInputs, source: TableStore, target: TableStore, variant: str = "baseline") -> DataFrame:
-    """Encode a variant's feature tables, with vocabulary and ranges fitted on train only; return all rows.
+def run_model_input(raw: RawInputs, source: TableStore, target: TableStore, variant: str = "baseline",
+                    rank_scores: bool = False, content: bool = False, vocabulary_scope: str = "train") -> DataFrame:
+    """Encode a variant's feature tables, with ranges fitted on train only; return all rows.
 
-    Writes one table per split, `vocabulary`, `vocabulary_sizes`, `scaling_ranges` and `unknown_rates`.
+    `rank_scores` adds the rank and per-user score features. `content` adds the candidate's SVD components, raw and
+    scaled, and fails with too few usable vectors. Ids are indexed over `train` or `all` splits.
+
+    Writes one table per split, `vocabulary`, `vocabulary_sizes`, `scaling_ranges` and `unknown_rates`, and for
+    added features `added_feature_health` and `missing_vectors`.
     """
-    features = read_features(source, variant)
+    index = VOCABULARY_SCOPES[require_option(vocabulary_scope, VOCABULARY_SCOPES, "vocabulary scope")]
+    features, sparse, dense, components, reports = read_features(source, variant), SPARSE, DENSE, (), {}
     require_columns(features, [*PAIR, SPLIT, "label", *SPARSE, *DENSE], f"The {variant} feature table")
+    if rank_scores:
+        features = checkpoint(with_rank_score_features(features))
+        sparse, dense = (*SPARSE, "rank_bucket"), (*DENSE, *RANK_SCORE_DENSE)
+    if content:
+        vectors = usable_vectors(checkpoint(packed_vectors(raw.wide_vectors)))
+        projection, components = fit_svd(vectors), svd_columns()
+        features = checkpoint(with_svd_features(features, checkpoint(projection.apply(vectors))))
+        reports["missing_vectors"] = missing_vector_report(features, projection)
+    if added := (*dense[len(DENSE):], *components):
+        reports["added_feature_health"] = health_report(features, added)
+
     histories = checkpoint(split_histories(features, raw.train_log, raw.test_log))
-    vocabulary = Vocabulary.of_train(features, histories)
-    ranges = column_ranges(features.where(F.col(SPLIT) == "train"), DENSE)
-    hit_users = checkpoint(features.where(F.col("label") == 1).select(USER, F.lit(True).alias("is_hit")).distinct())
+    vocabulary = index(features, histories, sparse)
+    ranges = column_ranges(features.where(F.col(SPLIT) == "train"), (*dense, *components))
+    numbers = {"dense_values": _dense_values({name: ranges[name] for name in dense})}
+    if content:
+        scaled = _dense_values({name: ranges[name] for name in components})
+        numbers |= {"svd_components": F.array(*components), "svd_values": scaled}
+    rows = _input_rows(features, vocabulary.encode(features, sparse), vocabulary.encode_clicks(histories), numbers)
+    written = target.write_all({split: rows.where(F.col(SPLIT) == split) for split in SPLITS} | reports | {
+        "vocabulary": vocabulary.table,
+        "vocabulary_sizes": vocabulary.sizes(),
+        "scaling_ranges": _range_table(target, ranges),
+        "unknown_rates": vocabulary.unknown_rates(features, histories, sparse),
+    })
+    return stack(written[:len(SPLITS)])
 
-    rows = vocabulary.encode(features).join(lookup_side(hit_users), USER, "left")
-    rows = with_history_ids(rows, vocabulary.encode_clicks(histories), "article_index", latest=True).select(
+
+def _input_rows(features: DataFrame, encoded: DataFrame, clicks: DataFrame, numbers: dict[str, Column]) -> DataFrame:
+    hit_users = checkpoint(features.where(F.col("label") == 1).select(USER, F.lit(True).alias("is_hit")).distinct())
+    history_id = F.when(F.col(ARTICLE) == PADDING, PADDING).otherwise(F.col("article_index"))
+    return with_history_ids(encoded.join(lookup_side(hit_users), USER, "left"), clicks, history_id, latest=True).select(
         F.col(USER).alias("query_id"),
         ARTICLE,
         SPLIT,
         F.when(F.col(SPLIT) != "test", F.col("label")).alias("label"),
         or_default("is_hit", False).alias("is_hit"),
         "sparse_ids",
-        _dense_values(ranges).alias("dense_values"),
+        *[values.alias(name) for name, values in numbers.items()],
         "history_ids",
         clean_probability("sample_prob" if "sample_prob" in features.columns else F.lit(1.0))
         .cast("float").alias("sample_prob"),
     )
-    written = target.write_all({split: rows.where(F.col(SPLIT) == split) for split in SPLITS} | {
-        "vocabulary": vocabulary.table,
-        "vocabulary_sizes": vocabulary.sizes(),
-        "scaling_ranges": _range_table(target, ranges),
-        "unknown_rates": vocabulary.unknown_rates(features, histories),
-    })
-    return stack(written[:len(SPLITS)])
 
 
 def run_light_input(raw: RawInputs, workspace: Workspace, recalled: TableStore | None = None) -> DataFrame:

@@ -122,6 +122,12 @@ def model_input_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_model_input(data, data.tables, TableStore.scratch(spark))
 
 
+def model_input_extended_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The trainer-ready tables with rank, score and content features added, and ids indexed over all splits."""
+    data, target = Dataset(spark, folder), TableStore.scratch(spark)
+    return run_model_input(data, data.tables, target, rank_scores=True, content=True, vocabulary_scope="all")
+
+
 def light_model_input_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write model inputs straight from the stored candidates; return the val rows and the train positives."""
     data = Dataset(spark, folder)

@@ -74,6 +74,23 @@ FROM (
 
 USER_METRICS = f"WITH {_USER_METRICS} FROM user_metrics"
 
+METRICS_BY_DEPTH = f"""
+WITH {_USER_METRICS},
+cut AS (
+    SELECT *, discount * (place <= topk)::INT AS gain,
+        avg(discount * (place <= topk)::INT) OVER (PARTITION BY model_name, topk, user_id, pred_score) AS shared
+    FROM placed, (VALUES (1), (2), (3), (4), (5)) depths(topk)
+),
+users AS (
+    SELECT model_name, topk, min(place) FILTER (label = 1 AND place <= topk) AS found,
+        coalesce(sum(label * shared) / sum(gain) FILTER (place <= positives), 0) AS ndcg
+    FROM cut GROUP BY model_name, topk, user_id
+)
+SELECT model_name, topk, count(*) AS user_count, avg(ndcg) AS ndcg, avg(coalesce(1 / found, 0)) AS mrr,
+    count(found) / count(*) AS hit_rate
+FROM users GROUP BY ALL
+"""
+
 FULL_AND_HIT_METRICS = f"""
 WITH {_USER_METRICS},
 members AS (

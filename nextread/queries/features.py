@@ -1,18 +1,25 @@
 """Queries that describe users, articles and their pairs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.columns import ACTIVITY, CONTEXT, FEATURES, PAIR, SPLIT, USER
+from nextread.columns import ACTIVITY, ARTICLE, CONTEXT, FEATURES, PAIR, SPLIT, USER
 from nextread.operators.features import profiles
 from nextread.operators.features.pairs import with_recent_click_features, with_user_and_article_features
+from nextread.operators.joins import lookup_side, stack_named
 from nextread.operators.labels import label_candidates
+from nextread.operators.recall.sequence_vectors import SkipGram
 from nextread.operators.sampling import bucket_contents
+from nextread.operators.sequences import history_window
 from nextread.plans.features import KEPT_ROWS, run_features
-from nextread.plans.workspace import Workspace
+from nextread.plans.unsampled_features import run_path_features, run_sequence_vector_features, stored_sequence_vectors
+from nextread.plans.workspace import Workspace, hide_last_clicks
 from nextread.queries.dataset import Dataset
 from nextread.session import checkpoint, concurrently
 from nextread.sources.feature_tables import feature_table
+from nextread.sources.recall_lists import PATH_NAMES, RecallLists
 
 
 def user_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +59,12 @@ def recent_click_features(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The full feature row of every stored candidate whose user has a target, without sampling."""
     data = Dataset(spark, folder)
-    history, vectors, span = concurrently(spark, [lambda: checkpoint(data.history()), data.vectors, data.time_span])
-    labeled = label_candidates(data.candidates, data.targets())
+    history, vectors, span, labeled = concurrently(spark, [
+        lambda: checkpoint(data.history()),
+        data.vectors,
+        data.time_span,
+        lambda: checkpoint(label_candidates(data.candidates, data.targets())),
+    ])
     pairs, users, heat = concurrently(spark, [
         lambda: with_recent_click_features(labeled, history, data.articles, vectors),
         lambda: profiles.user_profiles(history, data.articles, span),
@@ -62,6 +73,34 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return with_user_and_article_features(pairs, users, data.articles, heat).select(*PAIR, "label", *FEATURES)
 
 
+def feature_recall_path_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One feature table per stored recall path, comparing each candidate with its user's last three clicks."""
+    data, workspace = Dataset(spark, folder), Workspace.scratch(spark)
+    RecallLists(workspace.stage("offline")).write(data.paths, PATH_NAMES)
+    first, *others = (partial(run_path_features, data, workspace, name, n_recent=3) for name in PATH_NAMES)
+    # The first path stores the histories, profiles and vectors that all of them share.
+    tables = [first(), *concurrently(spark, others)]
+    return stack_named(dict(zip(PATH_NAMES, tables)), "path_name").select("path_name", *tables[0].columns)
+
+
+def feature_sequence_vector_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write features from vectors learned on click sequences; return the main ones beside the two vectors compared."""
+    data, workspace = Dataset(spark, folder), Workspace.scratch(spark)
+    rows = run_sequence_vector_features(data, workspace, data.tables)
+    latest = history_window(hide_last_clicks(data, workspace).history, 1, latest=True)
+    vectors = lookup_side(stored_sequence_vectors(data, workspace).select(ARTICLE, "embedding"), SkipGram.size)
+    return (
+        rows.join(lookup_side(latest.select(USER, F.col(ARTICLE).alias("recent_article_id"))), USER)
+        .join(vectors.toDF(ARTICLE, "candidate_vector"), ARTICLE, "left")
+        .join(vectors.toDF("recent_article_id", "recent_vector"), "recent_article_id")
+        .select(
+            *PAIR, "label", "score", "recall_rank", "recent_article_id",
+            F.col("candidate_vector").isNotNull().alias("has_vector"), "sim0", "time_diff0", "word_diff0",
+            "active_level", "article_hot_level", "is_cat_hab", "candidate_vector", "recent_vector",
+        )
+    )
+
+
 def _written_features(workspace: Workspace, folder: str, mode: str, variant: str) -> DataFrame:
     data = Dataset(workspace.spark, folder)
     return run_features(data, workspace, mode, variant, recalled=data.tables)

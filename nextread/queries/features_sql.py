@@ -1,6 +1,6 @@
 """The results of the feature queries in DuckDB SQL."""
 
-from nextread.columns import ACTIVITY, CONTEXT, FEATURES, HEAT
+from nextread.columns import ACTIVITY, CONTEXT, FEATURES, HEAT, SIMILARITY
 from nextread.queries.ingest_sql import MERGED_LOGS
 from nextread.queries.shared_sql import CANDIDATES, CONTEXT_COLUMNS, HISTORY, VECTORS, minmax, ordered_clicks
 
@@ -129,6 +129,15 @@ WITH {HISTORY}, {_profiles()}, users AS (FROM targets), {_DESCRIBED}
 SELECT user_id, click_article_id, label, {_FEATURES} FROM described WHERE article_id IS NOT NULL
 """
 
+FEATURES_BY_PATH = " UNION ALL ".join(
+    f"""(
+    WITH recall_candidates AS (SELECT user_id, click_article_id, score FROM recall_paths WHERE path_name = '{name}')
+    SELECT '{name}' AS path_name, user_id, click_article_id, label, recent.* EXCLUDE (user_id, click_article_id),
+        {", ".join(FEATURES[len(SIMILARITY):])}
+    FROM ({ASSEMBLED_FEATURES}) JOIN ({RECENT_CLICK_FEATURES}) recent USING (user_id, click_article_id))"""
+    for name in ("itemcf", "embedding", "cold_start")
+)
+
 OFFLINE_FEATURES = f"WITH {HISTORY}, {_profiles()}, {_LISTED_USERS}, {_DESCRIBED} {_UNDRAWN_ROWS}"
 
 ONLINE_FEATURES = f"""

@@ -15,9 +15,9 @@ REQUIRED_OPTIONS = {"ingest": ["--delivery", "new.csv"], "stream": ["--table", "
 
 @pytest.mark.parametrize("command", COMMANDS)
 def test_a_command_starts_its_job(command, monkeypatch):
-    names = [name for name in vars(cli) if name.startswith("run_")] + ["deliveries", "hide_last_clicks"]
+    names = [name for name in vars(cli) if name.startswith("run_")] + ["deliveries", "stored_sequence_vectors"]
     jobs = {name: create_autospec(getattr(cli, name)) for name in names}
-    surroundings = ("build_session", "RawInputs", "Workspace", "read_features", "stored_vectors")
+    surroundings = ("build_session", "RawInputs", "Workspace", "read_features")
     for name, stand_in in (jobs | {name: Mock() for name in surroundings}).items():
         monkeypatch.setattr(cli, name, stand_in)
     monkeypatch.setitem(cli.STREAMS, "click_log", jobs.setdefault("stream", Mock()))
