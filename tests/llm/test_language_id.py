@@ -53,8 +53,10 @@ def test_held_out_labels_are_never_seen(spark, sample_folder, model):
 
 
 def test_the_whole_text_decides(model, sample_documents):
-    english, french = (" ".join(row["text"] for row in sample_documents if row["lang"] == lang) for lang in ("en", "fr"))
-    [found] = model.predict(pa.array([english[:40_000] + french[:80_000]])).tolist()
+    def prose(lang):
+        return " ".join(row["text"] for row in sample_documents if row["lang"] == lang)
+
+    [found] = model.predict(pa.array([prose("en")[:40_000] + prose("fr")[:80_000]])).tolist()
     assert found["lang_pred"] == "fr" and 0.55 < found["score"] < 0.8
 
 

@@ -40,7 +40,8 @@ def test_rates_are_exponential_tilts_that_meet_the_targets(corpus, settings):
     plan = plan_mix(corpus, queries.cycled_weights, settings).toArrow().to_pandas()
     assert len(plan) == 600 and plan.copies.between(np.floor(plan.rate), np.ceil(plan.rate)).all()
     for _, rows in plan[plan["size"] > 0].groupby("source", dropna=False):
-        size, target, free = rows["size"], rows.target.iloc[0], rows[rows.rate.between(1e-200, settings.max_copies, "neither")]
+        size, target = rows["size"], rows.target.iloc[0]
+        free = rows[rows.rate.between(1e-200, settings.max_copies, "neither")]
         assert (rows.rate * size).sum() == pytest.approx(target, rel=1e-6) and rows.rate.max() <= settings.max_copies
         assert abs((rows.copies * size).sum() - target) <= size.max() / 2
         multipliers = np.log(free.rate) / free["size"] ** settings.length_tilt

@@ -25,7 +25,8 @@ def recall_of(found, vectors):
         distances = np.sqrt(np.square(vectors - vectors[query]).sum(axis=1))
         distances[query] = np.inf
         assert [row.rank for row in rows] == list(range(1, 11))
-        assert [(row.score, row.vec_id) for row in rows] == sorted({(distances[row.vec_id], row.vec_id) for row in rows})
+        exact = {(distances[row.vec_id], row.vec_id) for row in rows}
+        assert [(row.score, row.vec_id) for row in rows] == sorted(exact)
         hits += [row.vec_id in np.argsort(distances, kind="stable")[:10] for row in rows]
     return np.mean(hits), sorted(lists)
 
