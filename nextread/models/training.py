@@ -22,7 +22,7 @@ from nextread.models.ranker import LOGIT_COLUMNS, IdWeights, Ranker
 from nextread.operators.groups import Groups
 from nextread.operators.joins import stack
 from nextread.options import require_option
-from nextread.session import checkpoint
+from nextread.session import checkpoint, concurrently, stored
 
 # Rows that the model is wrongly sure about have almost no curvature, and would otherwise call for huge steps.
 _MIN_CURVATURE_PER_SLOPE = 0.05
@@ -122,13 +122,11 @@ class _Training:
         # Ids and vectors learn only what the step of the term weights leaves unexplained.
         rows = rows.withColumns(left_over)
         by_affinity = rows.withColumnsRenamed({"z1_slope": "slope", "z1_curvature": "curvature"})
-        return replace(
-            ranker,
-            epoch=ranker.epoch + 1,
-            term_weights=term_weights,
-            id_weights=self._stepped_ids(rows, ranker.id_weights),
-            vectors=ranker.vectors and ranker.vectors.stepped(by_affinity, self.histories, self.recipe.id_ridge),
-        )
+        id_weights, vectors = concurrently(rows.sparkSession, [
+            lambda: self._stepped_ids(rows, ranker.id_weights),
+            lambda: ranker.vectors and ranker.vectors.stepped(by_affinity, self.histories, self.recipe.id_ridge),
+        ])
+        return Ranker(self.encoder, term_weights, id_weights, ranker.window, vectors, ranker.epoch + 1)
 
     def _stepped_ids(self, rows: DataFrame, old: IdWeights | None) -> IdWeights:
         """A Newton step for each id on its own. All ids of a row move at once, so each takes only its share."""
@@ -140,7 +138,7 @@ class _Training:
             weights.append(F.round(weight - change, _DECIMALS).alias(head))
         uses = rows.withColumn("id", F.explode("ids"))
         summed = stack([uses, old.table] if old else [uses]).groupBy("id").agg(F.struct(*weights).alias("weights"))
-        return replace(old, table=checkpoint(summed)) if old else IdWeights.of(checkpoint(summed))
+        return replace(old, table=stored(summed)) if old else IdWeights.of(stored(summed))
 
 
 def _moments(rows: DataFrame, heads: Sequence[str], n_terms: int) -> np.ndarray:

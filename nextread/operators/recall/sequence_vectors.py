@@ -19,7 +19,7 @@ from nextread.functions.matrices import add_to_rows, logistic, to_lists, to_matr
 from nextread.functions.numeric import draw
 from nextread.operators.groups import Groups
 from nextread.operators.tiles import by_tile
-from nextread.session import checkpoint
+from nextread.session import checkpoint, stored
 
 _BATCH_PAIRS = 256
 _SHARED_NEGATIVES = 32
@@ -61,7 +61,7 @@ def learn_article_vectors(history: DataFrame, settings: SkipGram = SkipGram()) -
     for step in range(settings.epochs * settings.merges):
         shards = clicks.where(F.floor(dealt / n_shards) == step % settings.merges)
         negatives = noise_draws(noise, n_shards, np.random.default_rng([settings.seed, step]).random())
-        model = checkpoint(_averaged_step(model, shards, negatives, n_shards, settings, step))
+        model = stored(_averaged_step(model, shards, negatives, n_shards, settings, step))
     return model.select(ARTICLE, "n_clicks", F.slice("weights", 1, settings.size).alias("embedding"))
 
 

@@ -66,6 +66,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that Spark knows its true size and reads only the columns it needs.
+
+    Loops must hand their state on this way: a checkpoint inherits its plan's size estimate, which every join
+    multiplies, until the number alone takes minutes to compute.
+    """
+    path = scratch_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     """The number of tasks for a stage whose work is far larger than its input bytes suggest."""
     return min(max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task)), MAX_TASKS)
