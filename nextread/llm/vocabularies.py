@@ -3,18 +3,24 @@
 import os
 import string
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from nextread.llm.texts import utf8_bytes
 
+ID_LISTS = pa.list_(pa.int32())
+
 _CACHE_BYTES = 32 * 2**20
 _PARTS_PER_CALL = 4096
+_WORDS_PER_TEXT = 128
 
 # Spacing, punctuation, case and scripts on which an encoder must agree with its library before it is used.
 PROBE_TEXT = "  It's 12,345.6 km, isn't it?\n\nÇa va.\n\tDon't  stop... ﬁne 東京 x=y; \U0001F9EC "
@@ -37,7 +43,7 @@ class PartEncoder:
     call until they fill the cache, which then starts anew.
     """
 
-    def __init__(self, may_cut: np.ndarray, encode_parts: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, may_cut: np.ndarray, encode_parts: Callable[[pa.Array], pa.ListArray]):
         self._may_cut = may_cut.ravel()
         self._encode_parts = encode_parts
         self._forget()
@@ -59,7 +65,7 @@ class PartEncoder:
         numbered = pa.concat_arrays([self._parts, parts]).dictionary_encode()
         self._parts = numbered.dictionary
         new_ids = [
-            pa.array(self._encode_parts(self._parts[start:start + _PARTS_PER_CALL].tolist()), self._ids.type)
+            self._encode_parts(self._parts[start:start + _PARTS_PER_CALL])
             for start in range(n_known, len(self._parts), _PARTS_PER_CALL)
         ]
         self._ids = pa.concat_arrays([self._ids, *new_ids])
@@ -67,7 +73,7 @@ class PartEncoder:
 
     def _forget(self) -> None:
         self._parts = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
 
 
 def word_encoder(tokenizer_json: bytes) -> PartEncoder:
@@ -80,16 +86,41 @@ def word_encoder(tokenizer_json: bytes) -> PartEncoder:
     tokenizer = Tokenizer.from_buffer(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_parts(parts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    encode_parts = partial(_encode_each, tokenizer)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        encode_parts = partial(_encode_together, tokenizer, np.array([token.endswith(suffix) for token in tokens]))
 
     may_cut = np.zeros((256, 256), bool)
     may_cut[ord("!"):ord("~") + 1, list(b" \n")] = True
     may_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-    if encode_parts([" \n"]) == [[]]:
+    if not tokenizer.encode(" \n", add_special_tokens=False).ids:
         may_cut[:, list(b" \n")] = True
     encoder = PartEncoder(may_cut, encode_parts)
-    if encoder(pa.array([PROBE_TEXT])).tolist() != encode_parts([PROBE_TEXT]):
+    if encoder(pa.array([PROBE_TEXT])).tolist() != [tokenizer.encode(PROBE_TEXT, add_special_tokens=False).ids]:
         raise ValueError("This tokenizer doesn't encode words independently of each other")
     return encoder
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.ListArray:
+    return pa.array(_ids(tokenizer, parts.tolist()), ID_LISTS)
+
+
+def _encode_together(tokenizer: Tokenizer, ends_word: np.ndarray, parts: pa.Array) -> pa.ListArray:
+    """The library spends more on each text than on a word, so plain words share texts and are split at word ends.
+
+    Every word has at least one end. If there are no more ends than words, each word has exactly one.
+    """
+    is_word = pc.match_substring_regex(parts, r"^[ \n]?\p{Latin}+$").to_numpy(zero_copy_only=False)
+    words = parts.filter(is_word).tolist()
+    texts = [" ".join(words[start:start + _WORDS_PER_TEXT]) for start in range(0, len(words), _WORDS_PER_TEXT)]
+    ids = np.fromiter(chain.from_iterable(_ids(tokenizer, texts)), np.int32)
+    edges = np.flatnonzero(np.append(True, ends_word[ids])).astype(np.int32)
+    if len(edges) != len(words) + 1:
+        return _encode_each(tokenizer, parts)
+    encoded = pa.concat_arrays([pa.ListArray.from_arrays(edges, ids), _encode_each(tokenizer, parts.filter(~is_word))])
+    return encoded.take(np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1)
