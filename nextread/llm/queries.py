@@ -79,11 +79,11 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     files = TokenFiles(spark, scratch_folder(spark))
     files.write(read_table(spark, folder), tokenizer_file(WORD_TOKENIZER), END_ID)
 
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids], pa.int64())
+    def with_checksums(batch: pa.RecordBatch) -> pa.RecordBatch:
+        checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
+        return batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
 
-    return files.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return files.map_documents(with_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:

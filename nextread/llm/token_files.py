@@ -4,7 +4,7 @@ A folder holds `shards/*.repair`, each a row of shards (see `shard_format`), and
 every shard's `file`, `offset`, `n_bytes`, `n_documents`, `n_tokens` and `start` in the stream.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,14 +63,18 @@ class TokenFiles:
 
     def documents(self) -> DataFrame:
         """Every stored document: `doc_id`, its `start` in the stream, `n_tokens` and `ids`, with the end id."""
+        return self.map_documents(lambda batch: batch, "doc_id long, start long, n_tokens long, ids array<int>")
+
+    def map_documents(self, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+        """Apply `work` to each shard's `documents` where they are decoded, so that the ids need not leave Python."""
         uri, manifest = folder_uri(self.spark, self.folder), self.manifest
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry, shard in _read_shards(batches, uri):
-                yield shard.documents(entry["start"])
+                yield work(shard.documents(entry["start"]))
 
         dealt = manifest.repartitionByRange(task_count(self.spark, manifest.count(), _SHARDS_PER_READER), "start")
-        return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids array<int>")
+        return dealt.mapInArrow(read, schema)
 
     def spans(self, wanted: DataFrame) -> DataFrame:
         """Random access: `first`, `stop` and `ids` for each distinct pair of stream positions in `wanted`.
