@@ -10,6 +10,7 @@ import xxhash
 
 _SHINGLES_IN_CACHE = 1024
 _TOLERATED_DEVIATIONS = 5
+_COMMON_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -90,17 +91,14 @@ class MinHash:
             np.fromiter({numbers.setdefault(shingle, len(numbers)) for shingle in self._shingles(text)}, np.intp)
             for text in texts
         ]
-        sizes, is_held = np.array([len(shingles) for shingles in sets]), np.zeros(len(numbers), np.int32)
+        sizes, overlaps = np.array([len(shingles) for shingles in sets]), _Overlaps(sets)
+
+        def reaching(one: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+            return others[(shared > 0) & (100 * shared >= self.min_percent * (sizes[one] + sizes[others] - shared))]
 
         def matches(one: int, others: np.ndarray) -> np.ndarray:
-            others = screened(one, others[sizes[others] > 0])
-            if not len(others):
-                return others
-            is_held[sets[one]] = 1
-            hits = is_held[np.concatenate([sets[other] for other in others])]
-            is_held[sets[one]] = 0
-            shared = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others])
-            return others[100 * shared >= self.min_percent * (sizes[one] + sizes[others] - shared)]
+            others = screened(one, reaching(one, others, np.minimum(overlaps.most[one], overlaps.most[others])))
+            return reaching(one, others, overlaps(one, others)) if len(others) else others
 
         return matches
 
@@ -112,3 +110,29 @@ class MinHash:
     def _multipliers(self) -> np.ndarray:
         """Odd numbers, so that multiplying by one permutes the integers of any width."""
         return np.random.default_rng(self.seed).integers(0, 2**64, self.n_hashes, np.uint64) | np.uint64(1)
+
+
+class _Overlaps:
+    """The sizes of intersections among sets of small numbers; `most` bounds each set's by what any other holds.
+
+    Numbers that many of the sets hold are compared as bits, and the rest through the list of their holders.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        numbers, holders = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(held) for held in sets])
+        self._sets, self._counts = sets, np.bincount(numbers)
+        self.most = np.bincount(holders[self._counts[numbers] > 1], minlength=len(sets))
+        self._is_common = self._counts > max(len(sets) * _COMMON_SHARE, 1)
+        common = self._is_common[numbers]
+        word, bit = np.divmod((np.cumsum(self._is_common) - 1)[numbers[common]].astype(np.uint64), 64)
+        self._bits = np.zeros((np.count_nonzero(self._is_common) // 64 + 1, len(sets)), np.uint64)
+        np.add.at(self._bits, (word, holders[common]), 1 << bit)
+        self._holders = holders[~common][np.argsort(numbers[~common])]
+        self._ends = np.cumsum(self._counts * ~self._is_common)
+
+    def __call__(self, one: int, others: np.ndarray) -> np.ndarray:
+        rare = self._sets[one][~self._is_common[self._sets[one]]]
+        counts = self._counts[rare]
+        places = np.repeat(self._ends[rare] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        by_bits = np.bitwise_count(self._bits.take(others, axis=1) & self._bits[:, [one]]).sum(axis=0, dtype=np.int64)
+        return by_bits + np.bincount(self._holders[places], minlength=len(self._sets))[others]

@@ -2,7 +2,8 @@
 
 1. One pass over the texts leaves a packed signature and band keys per document, and copies shrink to one.
 2. Documents that share a band are screened by their signatures, which gathers candidates into clusters.
-3. Only the texts of those candidates are shuffled, to confirm links on the full shingle sets.
+3. In a crowded cluster, such as the pages of one template, whoever has too many shingles of their own drops out.
+4. Only the texts of the remaining candidates are shuffled, to confirm links on the full shingle sets.
 
 Neither step lists pairs (see `linking`), so a great many near copies of one text cost about as much as they weigh.
 """
@@ -46,14 +47,15 @@ def near_duplicates(
     distinct = store.write("distinct", sketches.where(takes_part).groupBy("digest").agg(
         F.min("doc_id").cast("long").alias("id"),
         F.count("*").alias("group_size"),
-        *[F.first(name).alias(name) for name in ("n_bytes", "signature", "buckets")],
+        *[F.first(name).alias(name) for name in ("n_shingles", "n_bytes", "signature", "buckets")],
     ))
     n_rows = sketches.count()
 
     signatures = distinct.select("id", F.col("signature").alias("payload"))
     clusters = Linker(signatures, minhash.screen, tile_documents).components(_by_band(distinct), n_rows * minhash.bands)
     texts = documents.select(F.col("doc_id").alias("id"), readable_text().cast("binary").alias("payload"))
-    components = Linker(texts, minhash.confirm, tile_documents).components(_by_cluster(distinct, clusters), n_rows)
+    candidates = _without_loners(_by_cluster(distinct, clusters), documents, minhash, tile_documents)
+    components = Linker(texts, minhash.confirm, tile_documents).components(candidates, n_rows)
 
     labelled = distinct.join(lookup_side(components), "id", "left")
     labelled = labelled.where(F.col("label").isNotNull() | (F.col("group_size") > 1))
@@ -93,4 +95,35 @@ def _by_cluster(distinct: DataFrame, clusters: DataFrame) -> DataFrame:
     members = clusters.union(clusters.select("label", "label").distinct()).toDF("id", "group")
     weight = 1 + F.floor(F.col("n_bytes") / _BYTES_PER_WEIGHT)
     members = lookup_side(members, n_rows=2 * clusters.count())
-    return checkpoint(distinct.join(members, "id").select("group", "id", weight.alias("weight"), "buckets"))
+    members = distinct.join(members, "id").withColumn("weight", weight)
+    return checkpoint(members.select("group", "id", "weight", "buckets", "n_shingles"))
+
+
+def _without_loners(members: DataFrame, documents: DataFrame, minhash: MinHash, tile_documents: int) -> DataFrame:
+    """Leave out the members of clusters larger than a tile that are proven to have no link, in linear time.
+
+    A text can share at most the shingles that occur elsewhere in its cluster. If even all of those, shared with the
+    cluster's smallest set, stay below the threshold, it need not be compared with anything.
+    """
+    clusters = members.groupBy("group").agg(F.sum("weight").alias("total"), F.min("n_shingles").alias("smallest"))
+    crowds = checkpoint(clusters.where(F.col("total") > tile_documents))
+    if not (n_crowds := crowds.count()):
+        return members
+
+    def shingle_hashes(texts: pa.Array) -> pa.ListArray:
+        sets = [minhash.shingle_hashes(text).view(np.int64) for text in texts.cast(pa.binary()).tolist()]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    crowded = checkpoint(members.drop("buckets").join(lookup_side(crowds, n_rows=n_crowds), "group"))
+    own_shingles = (
+        documents.select(F.col("doc_id").alias("id"), "text")
+        .join(lookup_side(crowded.select("id", "group")), "id")
+        .select("group", "id", F.explode_outer(over_texts(lambda: shingle_hashes, "array<long>")).alias("shingle"))
+        .groupBy("group", "shingle").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+        .where(F.col("id") == F.col("last_id"))
+        .groupBy("id").count()
+    )
+    shared = F.col("n_shingles") - F.col("count")
+    union = F.col("count") + F.greatest("smallest", shared)
+    loners = crowded.join(own_shingles, "id").where(100 * shared < minhash.min_percent * union)
+    return checkpoint(members.join(loners.select("id"), "id", "left_anti"))

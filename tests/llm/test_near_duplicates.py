@@ -44,6 +44,17 @@ def test_corrected_estimates_are_unbiased(bits, shift):
     assert np.mean(estimates) == pytest.approx((400 - shift) / (400 + shift), abs=0.04)
 
 
+def test_confirming_equals_the_jaccard_similarity_of_every_pair():
+    generator = random.Random(3)
+    base = random_words(generator, 100)
+    variants = [edited(generator, base, 2).split() for _ in range(40)]
+    texts = [edited(generator, generator.choice(variants), generator.randrange(3)) for _ in range(150)] + ["", ""]
+    matches, sets = MinHash().confirm([text.encode() for text in texts]), list(map(shingles, texts))
+    for one, a in enumerate(sets):
+        expected = [other for other, b in enumerate(sets) if other != one and a and 100 * len(a & b) >= 75 * len(a | b)]
+        assert matches(one, np.delete(np.arange(len(texts)), one)).tolist() == expected
+
+
 def test_components_of_a_path_a_star_and_random_links(strained_spark):
     generator = random.Random(0)
     path = generator.sample(range(100), 100)
