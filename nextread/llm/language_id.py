@@ -21,6 +21,7 @@ MAX_LANGUAGES = 1024
 
 _WINDOWS_PER_DOCUMENT = 4
 _DRAWS = 2**40
+_LETTER = r"\p{L}"
 _PAD = bytes([PADDING])
 _IS_LETTER_BYTE = np.array([bytes([value]).isalpha() or 0x80 <= value < PADDING for value in range(256)])
 
@@ -52,7 +53,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text, by the mean of its windows' probabilities weighted by letters."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         if self.network and has_letter.any():
             windows, firsts = self._windows(texts.filter(has_letter).cast(pa.binary()).tolist())
             letters = _IS_LETTER_BYTE[windows].sum(axis=1, keepdims=True)
@@ -98,7 +99,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows in which a learned language reaches `min_score`; a text in two learned languages still does."""
+    """The rows in which a learned language reaches `min_score`; a text in two learned languages still does.
+
+    Texts that are null or have no letter always go. A model that knows no language rejects no others.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(_LETTER))
     judged = documents.select(whole_row(), model.prediction().alias("found"))
     is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
     return judged.where(is_identified).select("row.*")
@@ -113,7 +119,7 @@ def _sample_windows(labelled: DataFrame, settings: LanguageSettings) -> pa.Table
     draw = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(_DRAWS)) / _DRAWS
     drawn = (
         labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
-        .where((draw * F.col("count") < quota) & F.col("text").rlike(r"\p{L}"))
+        .where((draw * F.col("count") < quota) & F.col("text").rlike(_LETTER))
         .select("lang", F.concat(F.lit(" "), "text").cast("binary").alias("bytes"))
     )
     step = F.greatest(F.ceil(F.length("bytes") / _WINDOWS_PER_DOCUMENT), F.lit(settings.window_bytes)).cast("int")

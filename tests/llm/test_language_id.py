@@ -75,6 +75,7 @@ def test_one_language_is_enough(spark):
 
 
 @pytest.mark.parametrize("texts", [[], ["no labels here"]])
-def test_without_labels_everything_is_undetermined(spark, texts):
+def test_without_labels_everything_is_undetermined_and_nothing_is_rejected(spark, texts):
     frame = documents(spark, texts)
     assert in_order(identify_languages(frame, fit_languages(frame))) == [(0, "und", 0.0)] * len(texts)
+    assert keep_identified(frame, fit_languages(frame)).count() == len(texts)
