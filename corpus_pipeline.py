@@ -19,7 +19,7 @@ from nextread.sources.store import TableStore
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in a learned language; null texts and those without a letter go.
 
-    If no document outside the held-out quarter has both a language and a letter, nothing is learned or kept.
+    If no document outside the held-out quarter has both a language and a letter, only those go.
     """
     return keep_identified(docs, language_model(docs))
 
