@@ -67,9 +67,10 @@ class LanguageModel:
         length = self.settings.window_bytes
         overlap = max(self.settings.widths) - 1
         stride = length - overlap
-        counts = np.array([(len(text) + overlap) // stride + 1 for text in texts])
+        counts = np.array([len(text) // stride + 1 for text in texts])
         padded = b"".join((b" " + text).ljust(count * stride, _PAD) for text, count in zip(texts, counts))
-        windows = sliding_window_view(np.frombuffer(padded + _PAD * overlap, np.uint8), length)[::stride]
+        windows = sliding_window_view(np.frombuffer(padded + _PAD * overlap, np.uint8), length)[::stride].copy()
+        windows[np.cumsum(counts) - 1, stride:] = PADDING
         return windows, np.cumsum(counts) - counts
 
 

@@ -60,6 +60,11 @@ def test_the_whole_text_decides(model, sample_documents):
     assert found["lang_pred"] == "fr" and 0.55 < found["score"] < 0.8
 
 
+def test_no_window_reaches_into_the_next_text(model):
+    first = [model.predict(pa.array(["re", following]))[0]["score"].as_py() for following in ("ß", "ñ", "th")]
+    assert first == pytest.approx([model.predict(pa.array(["re"]))[0]["score"].as_py()] * 3)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     frame, rows = odd_documents(spark)
     found = identify_languages(frame, model).select("doc_id", F.col("lang_pred") == "und", F.col("score") == 0)
