@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from nextread.llm.backtracking import SPACE_MARK, BacktrackingEncoder
 from nextread.llm.texts import TextWork, over_texts
-from nextread.llm.vocabularies import PROBE_TEXT, PartEncoder, share_file
+from nextread.llm.vocabularies import ID_LISTS, PROBE_TEXT, PartEncoder, share_file
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
@@ -57,7 +57,7 @@ def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
 def piece_encoder(model: SentencePieceProcessor) -> TextWork:
     """The function that tasks use to turn an array of texts into an array of id lists."""
     search = BacktrackingEncoder(model)
-    by_parts = PartEncoder(search.cut_table(), lambda parts: [search.encode(part) for part in parts])
+    by_parts = PartEncoder(search.cut_table(), lambda parts: pa.array(map(search.encode, parts.tolist()), ID_LISTS))
 
     def encode(texts: pa.Array) -> pa.ListArray:
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
