@@ -47,20 +47,25 @@ class LanguageModel:
     settings: LanguageSettings
 
     def prediction(self) -> Column:
-        """A struct of `lang_pred` and `score` for the column `text`."""
-        return over_texts(lambda: self.predict, "struct<lang_pred: string, score: double>")
+        """The struct of `predict` for the column `text`."""
+        return over_texts(lambda: self.predict, "struct<lang_pred: string, score: double, certainty: double>")
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text, by the mean of its windows' probabilities weighted by letters."""
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        """Each text's likeliest language `lang_pred`, its mean probability `score`, and the windows' `certainty`.
+
+        That is the mean probability of each window's own likeliest language. Windows weigh by their letters.
+        """
+        best, (scores, certainties) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         if self.network and has_letter.any():
             windows, firsts = self._windows(texts.filter(has_letter).cast(pa.binary()).tolist())
             letters = _IS_LETTER_BYTE[windows].sum(axis=1, keepdims=True)
-            votes = np.add.reduceat(self.network.probabilities(windows) * letters, firsts)
-            best[has_letter], scores[has_letter] = votes.argmax(axis=1), votes.max(axis=1) / votes.sum(axis=1)
+            weighted = self.network.probabilities(windows) * letters
+            votes, sure_votes = np.add.reduceat(weighted, firsts), np.add.reduceat(weighted.max(axis=1), firsts)
+            best[has_letter], total = votes.argmax(axis=1), votes.sum(axis=1)
+            scores[has_letter], certainties[has_letter] = votes.max(axis=1) / total, sure_votes / total
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+        return pa.record_batch({"lang_pred": names, "score": scores, "certainty": certainties}).to_struct_array()
 
     def _windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Windows that overlap just enough for every span of bytes to be seen, and each text's first window."""
@@ -96,18 +101,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, and so is any text if the model knows no language.
     """
-    return documents.select("doc_id", model.prediction().alias("found")).select("doc_id", "found.*")
+    judged = documents.select("doc_id", model.prediction().alias("found"))
+    return judged.select("doc_id", "found.lang_pred", "found.score")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows in which a learned language reaches `min_score`; a text in two learned languages still does.
+def keep_identified(documents: DataFrame, model: LanguageModel, min_certainty: float = 0.4) -> DataFrame:
+    """The rows whose windows are in learned languages with `min_certainty`, be it one language or several.
 
     Texts that are null or have no letter always go. A model that knows no language rejects no others.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(_LETTER))
     judged = documents.select(whole_row(), model.prediction().alias("found"))
-    is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
+    is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.certainty") >= min_certainty)
     return judged.where(is_identified).select("row.*")
 
 

@@ -57,7 +57,7 @@ def test_the_whole_text_decides(model, sample_documents):
         return " ".join(row["text"] for row in sample_documents if row["lang"] == lang)
 
     [found] = model.predict(pa.array([prose("en")[:40_000] + prose("fr")[:80_000]])).tolist()
-    assert found["lang_pred"] == "fr" and 0.55 < found["score"] < 0.8
+    assert found["lang_pred"] == "fr" and 0.55 < found["score"] < 0.8 and found["certainty"] > 0.95
 
 
 def test_no_window_reaches_into_the_next_text(model):
