@@ -1,8 +1,12 @@
 """Joining rows to facts about their group when one group may hold a large share of the rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextread.operators.joins import fits_broadcast
+
 SALT = "salt"
 
 # A group is split once it holds more than one part in this many of all rows, so fewer groups than this are split.
@@ -15,13 +19,20 @@ def join_groups(
 ) -> DataFrame:
     """Inner or left join of `rows` with the stored table `groups`, which has one row per `key`.
 
-    `groups.group_size` counts each key's rows, and `n_rows` is at least its sum. The rows of a large group are
-    dealt out by their hash of `spread_by`. The result is partitioned by `key` and the added column `salt`.
+    `groups.group_size` counts each key's rows, and `n_rows` is at least its sum. The added column `salt` cuts a
+    large group into small parts by the hash of `spread_by`. Unless `groups` is small enough to broadcast, the
+    rows are shuffled by key and salt.
     """
-    rows_per_salt = max(_MIN_ROWS_PER_SALT, -(-n_rows // MAX_SPLIT_GROUPS))
+    rows_per_salt = max(_MIN_ROWS_PER_SALT, math.ceil(n_rows / MAX_SPLIT_GROUPS))
     n_salts = F.ceil(F.col("group_size") / rows_per_salt)
+
+    def salt(count: Column) -> Column:
+        return F.pmod(F.xxhash64(spread_by), F.coalesce(count, F.lit(1)))
+
+    n_groups, row_bytes = groups.agg(F.count("*"), F.avg(F.octet_length(F.struct("*").cast("string")))).first()
+    if fits_broadcast(groups, math.ceil((row_bytes or 0) / 8), n_groups):
+        return rows.join(F.broadcast(groups), key, how).withColumn(SALT, salt(n_salts))
     split = groups.where(F.col("group_size") > rows_per_salt).select(key, n_salts.alias("n_salts"))
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("n_salts", F.lit(1)))
-    salted = rows.join(F.broadcast(split), key, "left").withColumn(SALT, salt).drop("n_salts")
+    salted = rows.join(F.broadcast(split), key, "left").withColumn(SALT, salt(F.col("n_salts"))).drop("n_salts")
     copies = groups.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [key, SALT], how)

@@ -40,8 +40,9 @@ def test_equal_digests_stay_apart_unless_the_witness_agrees(spark):
     assert [entry[2:] for entry in run] == [(0, 50), (1, 50)]
 
 
-@pytest.mark.parametrize(("keep", "choose"), [("largest", max), ("smallest", min)])
-def test_odd_rows_and_a_hot_group(spark, keep, choose):
+@pytest.mark.parametrize("session, keep, choose", [("spark", "largest", max), ("strained_spark", "smallest", min)])
+def test_odd_rows_and_a_hot_group(request, session, keep, choose):
+    spark = request.getfixturevalue(session)
     frame, rows = odd_documents(spark)
     more = [(None, "a"), (50, "A"), (51, "a "), (52, "lowest id"), (53, "highest id")]
     more += [(1000 + n, "hot" if n % 2 else f"text {n % 4000}") for n in range(9000)]
@@ -57,7 +58,9 @@ def test_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty() and drop_exact_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_a_hot_group_is_joined_in_many_parts(spark):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_hot_group_is_joined_in_many_parts(request, session):
+    spark = request.getfixturevalue(session)
     rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500))
     joined = join_groups(rows, rows.groupBy("key").agg(F.count("*").alias("group_size")), "key", 9000, "id")
     sizes = [row["count"] for row in joined.groupBy("key", SALT).count().collect()]
