@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nextread.columns import ARTICLE, SPLIT, USER
 from nextread.functions.matrices import to_matrix
 from nextread.models.attention import ArticleVectors, Histories
-from nextread.models.examples import Encoder, weighted_terms
+from nextread.models.examples import Encoder, spread_out, weighted_terms
 from nextread.models.objectives import OBJECTIVES
 from nextread.models.ranker import LOGIT_COLUMNS, IdWeights, Ranker
 from nextread.operators.groups import Groups
@@ -73,7 +73,8 @@ def fit_and_watch(features: DataFrame, recipe: Recipe, history: DataFrame | None
     """Like `fit`, but keep every epoch and score the val rows with each. Their labels affect no weight."""
     training = _Training(features, recipe, history)
     ranker, rankers, logits = training.start(), {}, []
-    val, scored = checkpoint(training.encoder(features.where(F.col(SPLIT) == "val"))), training.scored(ranker)
+    val = checkpoint(training.encoder(spread_out(features.where(F.col(SPLIT) == "val"))))
+    scored = training.scored(ranker)
     for epoch in range(1, recipe.epochs + 1):
         ranker = rankers[epoch] = training.step(ranker, scored.where(F.col(SPLIT) == "train"))
         scored = training.scored(ranker, val)
@@ -90,7 +91,7 @@ class _Training:
         train = features.where(F.col(SPLIT) == "train")
         self.recipe, self.objective = recipe, OBJECTIVES[recipe.objective]
         self.encoder, self.lists = Encoder.fit(train), Groups.of(train, [USER], [ARTICLE])
-        self.examples = checkpoint(self.encoder(self.lists.gather(train, rows_per_task=200_000)))
+        self.examples = checkpoint(self.encoder(spread_out(train)))
         self.histories = Histories.of(history, recipe.window) if recipe.window else None
 
     def start(self) -> Ranker:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nextread.functions.numeric import as_column, or_default
-from nextread.session import checkpoint, task_count
+from nextread.session import checkpoint, row_count, task_count
 
 SLICE_ROWS_SETTING = "spark.nextread.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -55,7 +55,7 @@ class Groups:
 
         `frame` is counted and sampled at once, so it should be a stored or checkpointed table.
         """
-        n_rows, slice_rows = frame.count(), _slice_rows(frame)
+        n_rows, slice_rows = row_count(frame), _slice_rows(frame)
         if not keys:
             slice_rows = math.ceil(n_rows / task_count(frame.sparkSession, n_rows, slice_rows))
         slice_rows = max(slice_rows, math.ceil(n_rows / MAX_SLICES))

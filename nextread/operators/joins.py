@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextread.session import row_count
+
 BROADCAST_BYTES_SETTING = "spark.nextread.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
@@ -20,7 +22,7 @@ def fits_broadcast(table: DataFrame, array_values: int = 0, n_rows: int | None =
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = _ROW_OVERHEAD_BYTES + _VALUE_BYTES * (len(table.columns) + array_values)
-    return (table.count() if n_rows is None else n_rows) * row_bytes <= limit
+    return (row_count(table) if n_rows is None else n_rows) * row_bytes <= limit
 
 
 def lookup_side(table: DataFrame, array_values: int = 0, n_rows: int | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from nextread.operators.groups import first_rows
 from nextread.operators.joins import stack_named
 from nextread.operators.recall.coclicks import nearest_neighbors
 from nextread.operators.tiles import by_tile
-from nextread.session import checkpoint
+from nextread.session import checkpoint, row_count
 
 CONTENT_NEIGHBORS = 9
 TILE_VECTORS = 32_768
@@ -34,7 +34,7 @@ _CROWDED_SHARE = 0.05
 def all_pairs_neighbors(vectors: DataFrame, count: int, tile_vectors: int) -> DataFrame:
     """Each article's `count` nearest other articles by cosine, searched in a single cell; for small catalogs."""
     fewest_tiles = 2 * vectors.sparkSession.sparkContext.defaultParallelism
-    tile_vectors = min(tile_vectors, vectors.count() // math.ceil(math.sqrt(fewest_tiles)) + 1)
+    tile_vectors = min(tile_vectors, row_count(vectors) // math.ceil(math.sqrt(fewest_tiles)) + 1)
     sides = (vectors, possible_neighbors(vectors, count))
     return search_cells(*[side.withColumn("cell", F.lit(0)) for side in sides], count, tile_vectors)
 

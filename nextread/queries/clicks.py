@@ -12,22 +12,20 @@ from nextread.session import checkpoint
 from nextread.sources.store import TableStore
 
 
-def _by_role(history: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
-    both = stack_named({"history": history, "target": targets}, "click_role")
-    return both.select(*CLICK, F.col("click_no").cast("int"), "click_role", *columns)
-
-
 def leave_last_out(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history and target clicks of the users with at least two clicks."""
-    clicks = checkpoint(order_clicks(Dataset(spark, folder).train_log))
-    stored = TableStore.scratch(spark).write_all({"history": history_of(clicks), "targets": last_clicks(clicks)})
-    return _by_role(*stored, *CONTEXT)
+    """The history and target clicks of the users with at least two clicks, stored in a folder each."""
+    clicks = order_clicks(Dataset(spark, folder).train_log).where(F.col("user_clicks") > 1)
+    role = F.when(is_last_click(), "target").otherwise("history").alias("click_role")
+    rows = clicks.select(*CLICK, F.col("click_no").cast("int"), role, *CONTEXT)
+    return TableStore.scratch(spark).write("clicks", rows, partition_by="click_role").select(*rows.columns)
 
 
 def leave_last_out_all_users(spark: SparkSession, folder: str) -> DataFrame:
     """History and targets in which a lone click plays both roles, so that no user is lost."""
     clicks = checkpoint(order_clicks(Dataset(spark, folder).train_log).drop(*CONTEXT))
-    return _by_role(history_of(clicks, keep_last=F.col("user_clicks") == 1), last_clicks(clicks, keep_lone=True))
+    history, targets = history_of(clicks, keep_last=F.col("user_clicks") == 1), last_clicks(clicks, keep_lone=True)
+    both = stack_named({"history": history, "target": targets}, "click_role")
+    return both.select(*CLICK, F.col("click_no").cast("int"), "click_role")
 
 
 def split_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ SESSION_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -77,6 +79,13 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def row_count(table: DataFrame) -> int:
+    """The rows of a stored or checkpointed table, counted only once however many operators ask."""
+    if table not in _row_counts:
+        _row_counts[table] = table.count()
+    return _row_counts[table]
+
+
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     """The number of tasks for a stage whose work is far larger than its input bytes suggest."""
     return min(max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task)), MAX_TASKS)

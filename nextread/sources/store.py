@@ -64,9 +64,9 @@ class TableStore:
             raise FileNotFoundError(f"No finished table {name!r} in {self.folder}")
         return self.spark.read.parquet(*paths)
 
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Make `frame` the table's content and return the stored rows."""
-        return self.spark.read.schema(frame.schema).parquet(self.replace(name, frame))
+    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make `frame` the table's content and return the stored rows; each `partition_by` value gets a folder."""
+        return self.spark.read.schema(frame.schema).parquet(self._write_version(name, frame, _WHOLE, partition_by))
 
     def replace(self, name: str, frame: DataFrame) -> str:
         """Make `frame` the table's content and return the folder made for it."""
@@ -103,9 +103,9 @@ class TableStore:
             _log.info("Exported %s", path)
         return self.spark.read.csv(self.paths(name), schema=frame.schema, header=True)
 
-    def _write_version(self, name: str, frame: DataFrame, kind: str) -> str:
+    def _write_version(self, name: str, frame: DataFrame, kind: str, partition_by: str | None = None) -> str:
         path, started = self._next_path(name, kind), time.monotonic()
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
         _log.info("Wrote %s in %.1f s", path, time.monotonic() - started)
         return path
 
