@@ -4,11 +4,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 
 # A rule takes about three symbols to store and saves one per use.
 MIN_USES = 4
 
+# Two symbols and a position then fit one 64-bit number, so that pairs are counted by a plain sort.
+MAX_LENGTH = 2**20
+
+_FIELD_BITS = 21
+_FIELD = 2**_FIELD_BITS - 1
 _SCRAMBLE = np.uint32(2654435761)
 
 
@@ -24,37 +28,38 @@ class Grammar:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "Grammar":
-        """Replace pairs by new symbols until none occurs `MIN_USES` times.
+        """Replace pairs in at most `MAX_LENGTH` ids by new symbols until none occurs `MIN_USES` times.
 
         One pass replaces all frequent pairs, the more frequent one first where two overlap. The symbols form a
         linked list, so that the next pass counts only where a pair was frequent or is new.
         """
+        if (n := len(ids)) > MAX_LENGTH:
+            raise ValueError(f"One grammar holds at most {MAX_LENGTH} ids")
         is_used = np.bincount(ids) > 0
-        alphabet, n = np.flatnonzero(is_used), len(ids)
-        symbols = (np.cumsum(is_used) - 1)[ids]
-        following, preceding = np.arange(1, n + 2), np.arange(-1, n)
-        is_alive = np.ones(n, bool)
+        alphabet, symbols = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[ids]
+        following, preceding, is_alive = np.arange(1, n + 2), np.arange(-1, n), np.ones(n, bool)
         lengths, rules = np.ones(len(alphabet), np.int64), [np.empty(0, np.int64)]
         places = np.arange(n - 1)
         while len(places):
-            nexts = following[places]
-            numbered = pa.array(symbols[places] << 32 | symbols[nexts]).dictionary_encode()
-            pairs = numbered.indices.to_numpy().astype(np.intp)
-            frequent, chosen = _choose(places, nexts, pairs)
-            is_rule = np.bincount(pairs[chosen], minlength=len(numbered.dictionary)) >= MIN_USES
-            chosen = chosen[is_rule[pairs[chosen]]]
-            heads, tails = places[chosen], nexts[chosen]
-            symbols[heads] = len(lengths) + (np.cumsum(is_rule) - 1)[pairs[chosen]]
-            rules.append(numbered.dictionary.to_numpy()[is_rule])
-            lengths = np.concatenate([lengths, sum(lengths[half] for half in divmod(rules[-1], 2**32))])
+            places, pairs, found = _frequent(places, symbols[places] << _FIELD_BITS | symbols[following[places]])
+            chosen = _choose(places, following[places], pairs)
+            is_rule = np.bincount(pairs[chosen], minlength=len(found)) >= MIN_USES
+            if not is_rule.any():
+                break
+            chosen = chosen.compress(is_rule[pairs[chosen]])
+            heads, tails = places[chosen], following[places[chosen]]
+            symbols[heads] = (len(lengths) + np.cumsum(is_rule) - 1)[pairs[chosen]]
+            rules.append(found[is_rule])
+            lengths = np.concatenate([lengths, lengths[rules[-1] >> _FIELD_BITS] + lengths[rules[-1] & _FIELD]])
             is_alive[tails] = False
             following[heads] = following[tails]
             preceding[following[heads]] = heads
             is_open = np.zeros(n + 1, bool)
-            is_open[places[frequent]] = is_open[preceding[heads]] = True
+            is_open[places] = is_open[preceding[heads]] = True
             is_open[preceding[n]] = False
             places = np.flatnonzero(is_open[:n] & is_alive)
-        return cls(alphabet, *divmod(np.concatenate(rules), 2**32), lengths[len(alphabet):], symbols[is_alive])
+        left, right = divmod(np.concatenate(rules), 2**_FIELD_BITS)
+        return cls(alphabet, left, right, lengths[len(alphabet):], symbols.compress(is_alive))
 
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids at the positions from `start` up to `stop`. Only symbols that reach into them are opened."""
@@ -81,25 +86,36 @@ class Grammar:
         return np.cumsum(self._lengths[self.sequence])
 
 
-def _choose(places: np.ndarray, nexts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of the occurrences of frequent pairs, and of those among them to replace, which don't overlap."""
+def _frequent(places: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the pairs that occur `MIN_USES` times, the number of the pair at each, and those pairs."""
+    tagged = pairs << _FIELD_BITS | np.arange(len(pairs))
+    tagged.sort()
+    pairs = tagged >> _FIELD_BITS
+    edges = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
+    counts = np.diff(edges)
+    is_frequent = counts >= MIN_USES
+    numbers = np.empty(len(pairs), np.int32)
+    numbers[tagged & _FIELD] = np.repeat(np.cumsum(is_frequent, dtype=np.int32) * is_frequent, counts)
+    kept = np.flatnonzero(numbers > 0)
+    return places[kept], numbers[kept] - np.intp(1), pairs[edges[:-1].compress(is_frequent)]
+
+
+def _choose(places: np.ndarray, nexts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The indexes of the occurrences to replace, which don't overlap."""
     # In a run of one symbol, only every other occurrence can be replaced, so only those count.
     repeats = np.flatnonzero((pairs[1:] == pairs[:-1]) & (places[1:] == nexts[:-1])) + 1
     first_repeats = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
     skipped = repeats[(repeats - first_repeats) % 2 == 0]
     counts = np.bincount(pairs)
     counts -= np.bincount(pairs[skipped], minlength=len(counts))
-    is_frequent = (counts >= MIN_USES)[pairs]
-    frequent = np.flatnonzero(is_frequent)
-    is_frequent[skipped] = False
 
     # Scrambled ties keep chains of rising priority short, so few turns settle all overlaps.
     priorities = counts << 32 | np.arange(len(counts), dtype=np.uint32) * _SCRAMBLE
-    is_chosen, waiting = np.zeros(len(pairs), bool), np.flatnonzero(is_frequent)
+    is_chosen, waiting = np.zeros(len(pairs), bool), np.delete(np.arange(len(pairs)), skipped)
     while len(waiting):
         overlaps, rises = places[waiting[1:]] == nexts[waiting[:-1]], np.diff(priorities[pairs[waiting]]) > 0
         wins = ~(np.append(overlaps & rises, False) | np.append(False, overlaps & ~rises))
         loses = np.append(overlaps & wins[1:], False) | np.append(False, overlaps & wins[:-1])
         is_chosen[waiting.compress(wins)] = True
         waiting = waiting.compress(~(wins | loses))
-    return frequent, np.flatnonzero(is_chosen)
+    return np.flatnonzero(is_chosen)

@@ -1,8 +1,11 @@
-"""The bytes of one token shard: whole documents, compressed as one Re-Pair grammar.
+"""The bytes of one token shard: whole documents, compressed by Re-Pair.
 
-All numbers are little-endian. A shard is the magic `REPAIR01`, the CRC-32 of the rest, and seven arrays:
+All numbers are little-endian. A shard is the magic `REPAIR01`, the CRC-32 of the rest, and these arrays:
 
-    doc_ids, document_lengths, alphabet, left, right, rule_lengths, sequence
+    doc_ids, document_lengths
+    alphabet, left, right, rule_lengths, sequence       once per grammar
+
+A shard has one grammar, unless a single document is too long for that: then each but the last has 2^20 tokens.
 
 An array is its number of values (uint64), their width in bits (uint8), and the values packed at that width, least
 significant bit first. Documents without an id come first in a shard and have a length only.
@@ -11,27 +14,39 @@ significant bit first. Documents without an id come first in a shard and have a
 import io
 import struct
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from nextread.llm.grammar import Grammar
+from nextread.llm.grammar import MAX_LENGTH, Grammar
 
 MAGIC = b"REPAIR01"
 
 _HEADER = "<8sI"
 _ARRAY_HEADER = "<QB"
-_N_ARRAYS = 7
+_GRAMMAR_ARRAYS = ("alphabet", "left", "right", "rule_lengths", "sequence")
 
 
 @dataclass(frozen=True)
 class Shard:
-    """The ids of the documents that have one, every document's number of tokens, and the grammar of all tokens."""
+    """The ids of the documents that have one, every document's number of tokens, and the grammars of all tokens."""
 
     doc_ids: np.ndarray
     document_lengths: np.ndarray
-    grammar: Grammar
+    grammars: Sequence[Grammar]
+
+    @classmethod
+    def of(cls, documents: Sequence[tuple[int | None, np.ndarray]]) -> "Shard":
+        """Compress one or more pairs of a document's id and its tokens."""
+        doc_ids, tokens = zip(*documents)
+        stream = np.concatenate(tokens)
+        return cls(
+            np.array([doc_id for doc_id in doc_ids if doc_id is not None], np.int64),
+            np.array([len(ids) for ids in tokens]),
+            [Grammar.of(stream[start:start + MAX_LENGTH]) for start in range(0, len(stream), MAX_LENGTH)],
+        )
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Shard":
@@ -40,15 +55,25 @@ class Shard:
         if not data.startswith(struct.pack(_HEADER, MAGIC, zlib.crc32(body))):
             raise ValueError("Not a token shard, or a damaged one")
         stream = io.BytesIO(body)
-        doc_ids, document_lengths, *grammar = (_read_array(stream) for _ in range(_N_ARRAYS))
-        return cls(doc_ids, document_lengths, Grammar(*grammar))
+        doc_ids, document_lengths, grammars = _read_array(stream), _read_array(stream), []
+        while stream.tell() < len(body):
+            grammars.append(Grammar(*[_read_array(stream) for _ in _GRAMMAR_ARRAYS]))
+        return cls(doc_ids, document_lengths, grammars)
 
     def to_bytes(self) -> bytes:
-        rules = self.grammar.left, self.grammar.right, self.grammar.rule_lengths
-        arrays = self.doc_ids, self.document_lengths, self.grammar.alphabet, *rules, self.grammar.sequence
+        arrays = [self.doc_ids, self.document_lengths]
+        arrays += [getattr(grammar, name) for grammar in self.grammars for name in _GRAMMAR_ARRAYS]
         body = b"".join(map(_array_bytes, arrays))
         return struct.pack(_HEADER, MAGIC, zlib.crc32(body)) + body
 
+    def tokens(self, start: int, stop: int) -> np.ndarray:
+        """The ids at the shard's positions from `start` up to `stop`."""
+        ids = np.empty(stop - start, np.int32)
+        for first in range(start - start % MAX_LENGTH, stop, MAX_LENGTH):
+            low, high = max(start, first), min(stop, first + MAX_LENGTH)
+            ids[low - start:high - start] = self.grammars[first // MAX_LENGTH].expand(low - first, high - first)
+        return ids
+
     def documents(self, start: int) -> pa.RecordBatch:
         """`doc_id`, `start`, `n_tokens` and `ids` of each document, given the shard's own start."""
         offsets = np.append(0, np.cumsum(self.document_lengths))
@@ -57,7 +82,7 @@ class Shard:
             "doc_id": pa.concat_arrays([unnamed, pa.array(self.doc_ids)]),
             "start": start + offsets[:-1],
             "n_tokens": self.document_lengths,
-            "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), self.grammar.expand(0, offsets[-1])),
+            "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), self.tokens(0, offsets[-1])),
         })
 
 

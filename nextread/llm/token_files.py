@@ -6,6 +6,7 @@ every shard's `file`, `offset`, `n_bytes`, `n_documents`, `n_tokens` and `start`
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.llm.files import create_file, folder_uri, new_file_name, open_file
-from nextread.llm.grammar import Grammar
+from nextread.llm.grammar import MAX_LENGTH
 from nextread.llm.shard_format import Shard
 from nextread.llm.texts import readable_text, slices
 from nextread.llm.vocabularies import PartEncoder, share_file, word_encoder
@@ -37,11 +38,12 @@ class TokenFiles:
     spark: SparkSession
     folder: str
 
-    def write(self, documents: DataFrame, tokenizer_path: str, end_id: int, shard_tokens: int = 2**20) -> DataFrame:
+    def write(self, documents: DataFrame, tokenizer_path: str, end_id: int,
+              shard_tokens: int = MAX_LENGTH) -> DataFrame:
         """Encode every row with a `tokenizers` JSON file, append `end_id`, store the ids and return the manifest.
 
         A null or empty text is just the end id. Null ids come first, and rows with the same id are all stored, in
-        the order of their texts. A shard ends with the document that brings it to `shard_tokens`.
+        the order of their texts. A shard has at most `shard_tokens`, or a single longer document.
         """
         texts = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
         n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -88,7 +90,7 @@ class TokenFiles:
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry, shard in _read_shards(batches, uri):
-                ids = shard.grammar.expand(entry["low"] - entry["start"], entry["high"] - entry["start"])
+                ids = shard.tokens(entry["low"] - entry["start"], entry["high"] - entry["start"])
                 yield pa.record_batch({name: [entry[name]] for name in ("first", "stop", "low")} | {"ids": [ids]})
 
         # Spans meet shards in the fixed stretches of the stream that both touch, and count in the first of them.
@@ -120,26 +122,22 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: PartEncoder, end_id: int
 def _compress(documents: Iterator[_Document], shard_tokens: int) -> Iterator[Shard]:
     held, n_tokens = [], 0
     for doc_id, ids in documents:
+        if held and n_tokens + len(ids) > shard_tokens:
+            yield Shard.of(held)
+            held, n_tokens = [], 0
         held.append((doc_id, ids))
         n_tokens += len(ids)
-        if n_tokens >= shard_tokens:
-            yield _shard(held)
-            held, n_tokens = [], 0
     if held:
-        yield _shard(held)
-
-
-def _shard(documents: list[_Document]) -> Shard:
-    doc_ids = np.array([doc_id for doc_id, _ in documents if doc_id is not None], np.int64)
-    tokens = [ids for _, ids in documents]
-    return Shard(doc_ids, np.array([len(ids) for ids in tokens]), Grammar.of(np.concatenate(tokens)))
+        yield Shard.of(held)
 
 
 def _write_shards(shards: Iterator[Shard], uri: str) -> Iterator[pa.RecordBatch]:
     """Write one file and list its shards once it is closed."""
+    if (first := next(shards, None)) is None:
+        return
     name, entries = f"shards/{new_file_name('.repair')}", []
     with create_file(f"{uri}/{name}") as file:
-        for shard in shards:
+        for shard in chain([first], shards):
             offset = file.tell()
             entries.append({
                 "part": TaskContext.get().partitionId(),
@@ -149,8 +147,7 @@ def _write_shards(shards: Iterator[Shard], uri: str) -> Iterator[pa.RecordBatch]
                 "n_documents": len(shard.document_lengths),
                 "n_tokens": int(shard.document_lengths.sum()),
             })
-    if entries:
-        yield pa.RecordBatch.from_pylist(entries)
+    yield pa.RecordBatch.from_pylist(entries)
 
 
 def _read_shards(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[tuple[dict, Shard]]:

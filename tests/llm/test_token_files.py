@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextread.llm import queries, token_files
-from nextread.llm.grammar import MIN_USES, Grammar
+from nextread.llm.grammar import MAX_LENGTH, MIN_USES, Grammar
 from nextread.llm.shard_format import Shard
 from nextread.llm.token_files import TokenFiles
 from nextread.llm.vocabularies import tokenizer_file
@@ -22,11 +22,10 @@ PHRASES = st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_si
 @given(PHRASES, st.data())
 def test_any_slice_of_a_stored_grammar_expands_to_its_ids(phrases, data):
     ids = [value for phrase, times in phrases for value in phrase * times]
-    stored = Shard(np.array([-5]), np.array([len(ids)]), Grammar.of(np.array(ids, np.int64))).to_bytes()
-    grammar = Shard.from_bytes(stored).grammar
+    shard = Shard.from_bytes(Shard.of([(-5, np.array(ids, np.int64))]).to_bytes())
     start, stop = sorted(data.draw(st.tuples(*[st.integers(0, len(ids))] * 2)))
-    assert grammar.expand(0, len(ids)).tolist() == ids and grammar.expand(start, stop).tolist() == ids[start:stop]
-    left_over = Counter(pair for pair in pairwise(grammar.sequence) if pair[0] != pair[1])
+    assert shard.tokens(0, len(ids)).tolist() == ids and shard.tokens(start, stop).tolist() == ids[start:stop]
+    left_over = Counter((a, b) for grammar in shard.grammars for a, b in pairwise(grammar.sequence) if a != b)
     assert max(left_over.values(), default=0) < MIN_USES
 
 
@@ -42,8 +41,15 @@ def test_repetition_collapses(ids):
     assert len(grammar.sequence) < 40 and np.array_equal(grammar.expand(0, len(ids)), ids)
 
 
+def test_a_document_longer_than_a_grammar_takes_several():
+    ids = np.random.default_rng(0).zipf(1.3, 2 * MAX_LENGTH + 5) % 2**18
+    shard = Shard.from_bytes(Shard.of([(1, ids)]).to_bytes())
+    assert len(shard.grammars) == 3 and np.array_equal(shard.documents(0)["ids"].values, ids)
+    assert np.array_equal(shard.tokens(MAX_LENGTH - 9, MAX_LENGTH + 9), ids[MAX_LENGTH - 9:MAX_LENGTH + 9])
+
+
 def test_a_damaged_shard_is_refused():
-    stored = Shard(np.array([1]), np.array([3]), Grammar.of(np.array([4, 5, 6]))).to_bytes()
+    stored = Shard.of([(1, np.array([4, 5, 6]))]).to_bytes()
     for damaged in (stored[:-1], stored[:-1] + b"\xff", b""):
         with pytest.raises(ValueError, match="damaged"):
             Shard.from_bytes(damaged)
