@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextread.llm.texts import TextWork, over_texts
 from nextread.llm.vocabularies import share_file, word_encoder
-from nextread.operators.groups import Groups
 from nextread.session import checkpoint
 
+# Suffix sums run within bands of this many lengths. Only the bands' totals are summed in one place.
+_BAND_LENGTHS = 64
+
 
 def token_lengths(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id` and `n_tokens` of every row under a `tokenizers` JSON file; a null or empty text has 0."""
@@ -39,13 +41,19 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     """
     length, count = F.col("n_tokens"), F.col("n_documents")
     counts = checkpoint(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_documents")))
-    summed = (
-        Groups.of(counts, [], [-length])
-        .sum_before("longer_documents", count, total="total_documents")
-        .sum_before("longer_tokens", count * length, total="total_tokens")
-        .rows
+    rows = counts.withColumns({"band": F.floor(length / _BAND_LENGTHS), "documents": count, "tokens": count * length})
+    units = ("documents", "tokens")
+
+    def above(value: str, order: str, *within: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*within).orderBy(F.desc(order))) - F.col(value)
+
+    bands = rows.groupBy("band").agg(*[F.sum(unit).alias(unit) for unit in units]).select(
+        "band",
+        *[above(unit, "band").alias(f"{unit}_above_band") for unit in units],
+        *[F.sum(unit).over(Window.partitionBy()).alias(f"total_{unit}") for unit in units],
     )
-    longer_documents, longer_tokens = F.col("longer_documents"), F.col("longer_tokens")
+    summed = rows.join(bands, "band")
+    longer_documents, longer_tokens = (F.col(f"{unit}_above_band") + above(unit, "n_tokens", "band") for unit in units)
     return summed.select(
         "n_tokens",
         "n_documents",
