@@ -83,8 +83,8 @@ class BacktrackingEncoder:
         if len(self._compatible) >= _MAX_REMEMBERED_PAIRS:
             self._compatible.clear()
         texts = [self._texts[each] for each in (previous, piece) if each != _NO_PIECE]
-        verdict = self._compatible[previous << 32 | piece] = self._merge("".join(texts)) == texts
-        return verdict
+        fits = self._compatible[previous << 32 | piece] = self._merge("".join(texts)) == texts
+        return fits
 
     def _merge(self, text: str) -> list[str]:
         """Plain BPE: join the neighbours that make the best-scored piece, the leftmost on a tie, while any do."""

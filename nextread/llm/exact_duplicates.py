@@ -28,7 +28,7 @@ def exact_duplicates(documents: DataFrame, keep: str = "largest") -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Texts are equal if their bytes are, with null as empty. Of equal texts, the `keep` id stays: "smallest" or
-    "largest". Repeated rows all count and share one verdict. A null id stays only if no copy has a real one.
+    "largest". Repeated rows all count and get the same result. A null id stays only if no copy has a real one.
     """
     prints = checkpoint(_fingerprints(documents))
     return _with_groups(prints, prints, keep).select(
