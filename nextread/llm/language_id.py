@@ -46,9 +46,9 @@ class LanguageModel:
     network: ByteNetwork | None
     settings: LanguageSettings
 
-    def prediction(self) -> Column:
+    def prediction(self, documents: DataFrame) -> Column:
         """The struct of `predict` for the column `text`."""
-        return over_texts(lambda: self.predict, "struct<lang_pred: string, score: double, certainty: double>")
+        return over_texts(documents, lambda: self.predict, "lang_pred string, score double, certainty double")
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Each text's likeliest language `lang_pred`, its mean probability `score`, and the windows' `certainty`.
@@ -101,7 +101,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, and so is any text if the model knows no language.
     """
-    judged = documents.select("doc_id", model.prediction().alias("found"))
+    judged = documents.select("doc_id", model.prediction(documents).alias("found"))
     return judged.select("doc_id", "found.lang_pred", "found.score")
 
 
@@ -112,7 +112,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_certainty: f
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(_LETTER))
-    judged = documents.select(whole_row(), model.prediction().alias("found"))
+    judged = documents.select(whole_row(), model.prediction(documents).alias("found"))
     is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.certainty") >= min_certainty)
     return judged.where(is_identified).select("row.*")
 

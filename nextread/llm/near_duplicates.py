@@ -5,7 +5,8 @@
 3. In a crowded cluster, such as the pages of one template, whoever has too many shingles of their own drops out.
 4. Only the texts of the remaining candidates are shuffled, to confirm links on the full shingle sets.
 
-Neither step lists pairs (see `linking`), so a great many near copies of one text cost about as much as they weigh.
+No step lists pairs (see `linking`). Near copies that do link cost linear time, however many they are; only those
+that stay just short of the threshold without being proven so are compared with everyone in their buckets.
 """
 
 import hashlib
@@ -38,10 +39,10 @@ def near_duplicates(
     """For every row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable over links) and `kept`.
 
     A text that is null or has no words is linked with nothing, and neither is a row without an id; both are
-    kept. Repeated rows share one verdict. `tile_documents` only sizes the work of a task.
+    kept. Repeated rows get the same result. `tile_documents` only sizes the work of a task.
     """
     store = TableStore.scratch(documents.sparkSession)
-    sketch = over_texts(lambda: partial(_sketch, minhash), _SKETCH).alias("sketch")
+    sketch = over_texts(documents, lambda: partial(_sketch, minhash), _SKETCH).alias("sketch")
     sketches = store.write("sketches", documents.select("doc_id", sketch).select("doc_id", "sketch.*"))
     takes_part = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     distinct = store.write("distinct", sketches.where(takes_part).groupBy("digest").agg(
@@ -115,10 +116,11 @@ def _without_loners(members: DataFrame, documents: DataFrame, minhash: MinHash,
         return pa.array(sets, pa.list_(pa.int64()))
 
     crowded = checkpoint(members.drop("buckets").join(lookup_side(crowds, n_rows=n_crowds), "group"))
+    hashes = over_texts(documents, lambda: shingle_hashes, "array<long>")
     own_shingles = (
         documents.select(F.col("doc_id").alias("id"), "text")
         .join(lookup_side(crowded.select("id", "group")), "id")
-        .select("group", "id", F.explode_outer(over_texts(lambda: shingle_hashes, "array<long>")).alias("shingle"))
+        .select("group", "id", F.explode_outer(hashes).alias("shingle"))
         .groupBy("group", "shingle").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
         .where(F.col("id") == F.col("last_id"))
         .groupBy("id").count()

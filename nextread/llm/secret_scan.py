@@ -70,7 +70,7 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
         hinted = pc.if_else(pc.match_substring_regex(texts, _HINT), texts, None).tolist()
         return pa.array([find_secrets(text, min_score) if text else [] for text in hinted], pa.list_(_SPAN))
 
-    return documents.select("doc_id", over_texts(lambda: scan, _SPANS).alias("spans"))
+    return documents.select("doc_id", over_texts(documents, lambda: scan, _SPANS).alias("spans"))
 
 
 def find_secrets(text: str, min_score: float = 0.5) -> list[Span]:

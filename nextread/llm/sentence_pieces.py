@@ -18,8 +18,11 @@ from nextread.llm.vocabularies import ID_LISTS, PROBE_TEXT, PartEncoder, share_f
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """`doc_id` and `ids` of every row, without begin or end ids; a null or empty text has no ids."""
     model_file = share_file(documents.sparkSession, model_path)
-    ids = over_texts(lambda: piece_encoder(SentencePieceProcessor(model_proto=model_file.value)), "array<int>")
-    return documents.select("doc_id", ids.alias("ids"))
+
+    def prepare() -> TextWork:
+        return piece_encoder(SentencePieceProcessor(model_proto=model_file.value))
+
+    return documents.select("doc_id", over_texts(documents, prepare, "array<int>").alias("ids"))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -50,7 +53,7 @@ def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
 
         return round_trip
 
-    pieces = over_texts(prepare, "struct<ids: array<int>, text: string>")
+    pieces = over_texts(documents, prepare, "struct<ids: array<int>, text: string>")
     return documents.select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
 
 

@@ -1,13 +1,15 @@
 """The text column, and running Arrow code over it in slices of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextWork = Callable[[pa.Array], pa.Array]
 
@@ -27,17 +29,35 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def over_texts(prepare: Callable[[], TextWork], returns: str) -> Column:
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python about a slice at a time, unless the session names a batch size of its own.
+
+    Each batch is buffered several times outside the heap, and the default of 64 MB would make that the peak.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+
+
+def over_texts(documents: DataFrame, prepare: Callable[[], TextWork], returns: str) -> Column:
     """A value of type `returns` for each text. `prepare` runs once per task and gives the function for slices."""
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         work = prepare()
         for texts in batches:
             for part in slices(texts):
                 yield work(texts[part])
 
+    use_small_batches(documents.sparkSession)
     return F.arrow_udf(apply, returns)(readable_text())
 
 
+def _release_memory() -> None:
+    """Workers are reused, and without this the leftovers of different operators would add up in them."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive stretches of at most `SLICE_BYTES`; a longer text is a stretch of its own."""
     _, offsets = utf8_bytes(texts)

@@ -27,7 +27,7 @@ def token_lengths(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         encode = word_encoder(tokenizer.value)
         return lambda texts: pc.list_value_length(encode(texts))
 
-    return documents.select("doc_id", over_texts(prepare, "int").cast("long").alias("n_tokens"))
+    return documents.select("doc_id", over_texts(documents, prepare, "int").cast("long").alias("n_tokens"))
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nextread.llm.files import create_file, folder_uri, new_file_name, open_file
 from nextread.llm.grammar import MAX_LENGTH
 from nextread.llm.shard_format import Shard
-from nextread.llm.texts import readable_text, slices
+from nextread.llm.texts import readable_text, slices, use_small_batches
 from nextread.llm.vocabularies import PartEncoder, share_file, word_encoder
 from nextread.operators.groups import Groups
 from nextread.session import checkpoint, task_count
@@ -45,6 +45,7 @@ class TokenFiles:
         A null or empty text is just the end id. Null ids come first, and rows with the same id are all stored, in
         the order of their texts. A shard has at most `shard_tokens`, or a single longer document.
         """
+        use_small_batches(self.spark)
         texts = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
         n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_files = task_count(self.spark, n_bytes, _TEXT_BYTES_PER_FILE)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nextread.llm.capture_index import merge_capture_runs, sorted_runs
 from nextread.llm.files import create_file, folder_uri, new_file_name, open_file
 from nextread.llm.skew import join_groups
+from nextread.llm.texts import use_small_batches
 from nextread.llm.warc_format import Record, message, parse_message, read_records, record_bytes, sha1_label
 from nextread.session import checkpoint, task_count
 from nextread.sources.store import TableStore
@@ -24,7 +25,6 @@ from nextread.sources.store import TableStore
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URL = "about:blank"
 
-_ROWS_PER_STEP = 256
 _BATCH_BYTES = 8 * 2**20
 _CAPTURE = pa.schema({
     "page_id": pa.int64(),
@@ -54,6 +54,7 @@ class WebArchive:
         empty payload, a null or empty URL is `about:blank`, and a null time is the epoch. Repeated rows each get
         a record of the same type. A page without an id is a response only if no copy has one.
         """
+        use_small_batches(self.spark)
         uri = folder_uri(self.spark, self.folder)
         files = _with_originals(pages, captured_at).mapInArrow(
             lambda batches: _write_files(batches, uri), "file string, n_records long, n_bytes long"
@@ -103,11 +104,7 @@ def _with_originals(pages: DataFrame, captured_at: Column) -> DataFrame:
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """Stream a task's pages into one file and list it once it is closed."""
-    rows = chain.from_iterable(
-        batch.slice(start, _ROWS_PER_STEP).to_pylist()
-        for batch in batches
-        for start in range(0, len(batch), _ROWS_PER_STEP)
-    )
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     if (first := next(rows, None)) is None:
         return
     name, n_records = new_file_name(".warc.gz"), 0
