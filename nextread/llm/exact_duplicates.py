@@ -12,8 +12,9 @@ confirm the SHA-256. Of those, the smallest rank is retained and the counts add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextread.llm.skew import SALT, join_groups
+from nextread.llm.skew import join_groups
 from nextread.llm.texts import text_or_empty, whole_row
+from nextread.operators.joins import lookup_side
 from nextread.options import require_option
 from nextread.session import checkpoint
 
@@ -23,6 +24,9 @@ BITS_PER_EXCHANGE = 4
 
 _PREFIX_BITS = 56
 
+# An id with its print takes as much room as this many numbers.
+_KEY_VALUES = 11
+
 
 def exact_duplicates(documents: DataFrame, keep: str = "largest") -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
@@ -30,18 +34,24 @@ def exact_duplicates(documents: DataFrame, keep: str = "largest") -> DataFrame:
     Texts are equal if their bytes are, with null as empty. Of equal texts, the `keep` id stays: "smallest" or
     "largest". Repeated rows all count and get the same result. A null id stays only if no copy has a real one.
     """
-    prints = checkpoint(_fingerprints(documents))
-    return _with_groups(prints, prints, keep).select(
+    return _grouped_prints(documents, keep).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("print.digest")).alias("text_sha256")
     )
 
 
 def drop_exact_duplicates(documents: DataFrame, keep: str = "largest") -> DataFrame:
-    """One row for each distinct text: the one that `exact_duplicates` keeps, once even if it is repeated."""
-    rows = _fingerprints(documents, whole_row())
-    kept = _with_groups(rows, checkpoint(rows.drop("row")), keep).where("kept")
-    repeat = F.row_number().over(Window.partitionBy("print", SALT).orderBy(SALT))
-    return kept.select("row", repeat.alias("repeat")).where(F.col("repeat") == 1).select("row.*")
+    """One row for each distinct text: the one that `exact_duplicates` keeps, once even if it is repeated.
+
+    Texts are shuffled only if the list of copies is too large to broadcast.
+    """
+    key = F.struct("doc_id", "print").alias("key")
+    copies = _grouped_prints(documents, keep).where(F.col("group_size") > 1).groupBy(key, "kept").count()
+    surplus = checkpoint(copies.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    rows = _fingerprints(documents, whole_row()).select(key, "row")
+    kept = rows.join(lookup_side(surplus, _KEY_VALUES), "key", "left_anti")
+    if not (repeated := surplus.where("kept")).isEmpty():
+        kept = kept.union(rows.join(lookup_side(repeated, _KEY_VALUES), "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def merge_runs(entries: DataFrame, n_entries: int, run_length: int = RUN_LENGTH) -> DataFrame:
@@ -68,16 +78,17 @@ def _fingerprints(documents: DataFrame, *others: Column) -> DataFrame:
     return documents.select("doc_id", fingerprint.alias("print"), *others)
 
 
-def _with_groups(rows: DataFrame, prints: DataFrame, keep: str) -> DataFrame:
-    """Add `keep_id`, `group_size` and `kept` to `rows`, whose ids and prints are checkpointed in `prints`."""
+def _grouped_prints(documents: DataFrame, keep: str) -> DataFrame:
+    """`doc_id`, `print`, `keep_id`, `group_size` and `kept` of every row."""
     # Flipping all bits reverses the order of ids without overflow, and is its own inverse.
     ranked = F.bitwise_not if require_option(keep, KEEP, "keep") == "largest" else F.col
+    prints = checkpoint(_fingerprints(documents))
     n_rows = prints.count()
     runs = merge_runs(prints.select("print", ranked("doc_id").alias("rank")), n_rows)
     repeated = runs.select(F.inline("run")).where(F.col("count") > 1)
     groups = checkpoint(repeated.select("print", ranked("rank").alias("keep_id"), F.col("count").alias("group_size")))
     keep_id = F.coalesce("keep_id", "doc_id")
-    return join_groups(rows, groups, "print", n_rows, "doc_id", "left").withColumns({
+    return join_groups(prints, groups, "print", n_rows, "doc_id", "left").withColumns({
         "keep_id": keep_id,
         "group_size": F.coalesce("group_size", F.lit(1)),
         "kept": keep_id.eqNullSafe(F.col("doc_id")),

@@ -54,6 +54,12 @@ def test_odd_rows_and_a_hot_group(request, session, keep, choose):
     assert kept.columns == frame.columns and kept.subtract(frame).isEmpty()
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_exact_duplicates(documents(spark, ["a", "b", "a", "c", "b"], doc_id=[1, 1, 2, 3, 0]))
+    assert in_order(kept.select("doc_id", "text")) == [(1, "b"), (2, "a"), (3, "c")]
+    assert "Exchange hashpartitioning" not in executed_plan(kept)
+
+
 def test_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty() and drop_exact_duplicates(documents(spark, [])).isEmpty()
 
