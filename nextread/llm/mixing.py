@@ -6,7 +6,9 @@ those closest, in relative entropy, to one copy of everything. They have the for
     rate = min(max_copies, exp(multiplier of the source * size ** length_tilt))
 
 and the multipliers minimize a convex dual. Newton's method finds them; each step is one aggregation over the
-counts of documents by source and size. Rates are then rounded to whole copies.
+counts of documents by source and size. Rates are then rounded to whole copies. That takes only one cutoff per source
+and size, which every document compares with its own hash, so texts are shuffled only if those are too many to
+broadcast.
 """
 
 import math
@@ -19,15 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextread.llm.skew import join_groups
 from nextread.llm.texts import text_or_empty, whole_row
-from nextread.session import checkpoint, task_count
+from nextread.operators.groups import Groups
+from nextread.session import checkpoint, row_count, task_count
 
 MAX_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 _MAX_NEWTON_STEPS = 200
 _TOLERANCE = 1e-7
-_LOT_BITS = 8
+_MIN_LOT_BITS = 8
+_MAX_ROWS_PER_LOT = 1_000_000
 _CLASSES_PER_TASK = 1_000_000
 
 Source = str | None
@@ -60,12 +65,16 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings = Mix
     keeps one copy. Repeated rows are separate documents. Among documents of one source and size, a hash of the
     seed, id and text picks those that are rounded up, so reruns agree.
     """
-    return _allot(documents, weights, settings).drop("row")
+    draws = checkpoint(_draws(documents, settings, "doc_id"))
+    plan = _with_copies(draws, _allot(draws, weights, settings), row_count(draws))
+    return plan.select("doc_id", "class.origin.source", "class.size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(documents: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> DataFrame:
     """Every row as often as `plan_mix` says, which may be not at all."""
-    rows = _allot(documents, weights, settings)
+    draws = checkpoint(_draws(documents, settings))
+    classes = _allot(draws, weights, settings).drop("source_size", "target", "rate")
+    rows = _with_copies(_draws(documents, settings, whole_row()), classes, row_count(draws))
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
@@ -82,33 +91,64 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], settings: Mix
     return targets
 
 
-def _allot(documents: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
-    """The plan with each whole `row`. A class holds a source's documents of one size, and is split into lots."""
+def _draws(documents: DataFrame, settings: MixSettings, *others: Column | str) -> DataFrame:
+    """Each row's random `draw` and its `class`, which holds a source's documents of one size.
+
+    As structs the keys are never null, so a null source joins, and no join counts words again in a null filter.
+    """
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    key = F.struct(F.struct("source").alias("origin"), size.alias("size"))
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
-    rows = documents.select(
-        whole_row(),
-        "doc_id",
-        F.struct("source").alias("origin"),
-        F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
-        draw.alias("draw"),
-        F.shiftright(draw, 64 - _LOT_BITS).alias("lot"),
-    )
-    lots = checkpoint(rows.groupBy("origin", "size", "lot").count())
-    classes = lots.groupBy("origin", "size").agg(F.sum("count").alias("n_documents"))
-    classes = checkpoint(classes.coalesce(task_count(documents.sparkSession, lots.count(), _CLASSES_PER_TASK)))
+    return documents.select(key.alias("class"), draw.alias("draw"), *others)
+
+
+def _allot(draws: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
+    """The checkpointed classes with their rate, the `least` copies of their rows, and their `_cutoffs`."""
+    classes = checkpoint(draws.groupBy("class.origin", "class.size").agg(F.count("*").alias("n_documents")))
+    classes = classes.coalesce(task_count(draws.sparkSession, classes.count(), _CLASSES_PER_TASK))
     rated = _rated(classes, _balance(classes, _sources(classes, weights, settings), settings), settings)
     rounded = rated.groupBy("index").applyInArrow(_round_source, rated.withColumn("n_copies", F.col("size")).schema)
+    rounded = checkpoint(rounded.select(
+        F.struct("origin", "size").alias("class"),
+        F.col("n_documents").alias("group_size"),
+        F.expr("n_copies div n_documents").alias("least"),
+        (F.col("n_copies") % F.col("n_documents")).alias("n_extra"),
+        "source_size", "target", "rate",
+    ))
+    return checkpoint(rounded.drop("n_extra").join(_cutoffs(draws, rounded).hint("merge"), "class", "left"))
 
-    earlier = Window.partitionBy("origin", "size").orderBy("lot")
-    lots = lots.join(rounded, ["origin", "size"]).withColumn("first", F.sum("count").over(earlier) - F.col("count"))
-    # As one struct the keys are never null, so the join doesn't count every text's words again in a null filter.
-    key = F.struct("origin", "size", "lot").alias("key")
-    joined = rows.select(key, "row", "doc_id", "draw").join(lots.select(key, "*").hint("merge"), "key")
-    place = F.col("first") + F.row_number().over(Window.partitionBy("key").orderBy("draw"))
-    copies = F.floor((F.col("n_copies") + F.col("n_documents") - place) / F.col("n_documents"))
-    return joined.select(
-        "row", "doc_id", "origin.source", "size", "source_size", "target", "rate", copies.alias("copies")
-    )
+
+def _cutoffs(draws: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per class, the `last_draw` among the `n_extra` lowest, which get one more copy.
+
+    It is selected in two steps: first the lot that holds it, by the top bits of the draws, then within that lot. If
+    repeated rows share it and not all of them are among the lowest, `n_tied` says how many are.
+    """
+    def holding_cutoff(counts: DataFrame, order: str) -> DataFrame:
+        earlier = F.sum("count").over(Window.partitionBy("class").orderBy(order)) - F.col("count")
+        return counts.withColumn("n_extra", F.col("n_extra") - earlier).where("n_extra BETWEEN 1 AND count")
+
+    lot_bits = max(_MIN_LOT_BITS, (row_count(draws) // _MAX_ROWS_PER_LOT).bit_length())
+    draws = draws.select("class", "draw", F.shiftright("draw", 64 - lot_bits).alias("lot"))
+    lots = draws.groupBy("class", "lot").count().join(classes.select("class", "n_extra").hint("merge"), "class")
+    close = draws.join(holding_cutoff(lots, "lot").drop("count").hint("merge"), ["class", "lot"])
+    last = holding_cutoff(close.groupBy("class", "n_extra", "draw").count(), "draw")
+    n_tied = F.when(F.col("n_extra") < F.col("count"), F.col("n_extra"))
+    return last.select("class", F.col("draw").alias("last_draw"), n_tied.alias("n_tied"))
+
+
+def _with_copies(draws: DataFrame, classes: DataFrame, n_rows: int) -> DataFrame:
+    """Add the columns of each row's class and its `copies`."""
+    def rounded_up(rows: DataFrame, condition: str) -> DataFrame:
+        return rows.withColumn("copies", F.col("least") + F.when(F.expr(condition), 1).otherwise(0))
+
+    rows = rounded_up(join_groups(draws, classes, "class", n_rows, "draw"), "draw <= last_draw")
+    if classes.where(F.col("n_tied").isNotNull()).isEmpty():
+        return rows
+    is_tied = F.col("n_tied").isNotNull() & (F.col("draw") == F.col("last_draw"))
+    tied = checkpoint(rows.where(is_tied)).withColumn("serial", F.monotonically_increasing_id())
+    tied = Groups.of(checkpoint(tied), ["class"], ["serial"]).number("place").rows
+    return rows.where(~is_tied).union(rounded_up(tied, "place < n_tied").select(rows.columns))
 
 
 def _sources(classes: DataFrame, weights: Weights, settings: MixSettings) -> pa.Table:

@@ -7,6 +7,7 @@ import pytest
 from nextread.llm import queries
 from nextread.llm.mixing import MixSettings, mix_sources, plan_mix, source_targets
 from tests.llm.corpus import documents, in_order, odd_documents, words_of
+from tests.support import executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +58,18 @@ def test_the_mix_repeats_rows_as_planned_under_any_partitioning(corpus):
     assert mixed.columns == corpus.columns and mixed.subtract(corpus).isEmpty()
 
 
+def test_the_mix_shuffles_no_text(corpus):
+    assert "Exchange hashpartitioning" not in executed_plan(mix_sources(corpus, queries.cycled_weights, queries.MIX))
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_row_repeated_many_times_is_rounded_row_by_row(request, session):
+    ids = [7] * 300 + list(range(100, 400))
+    frame = documents(request.getfixturevalue(session), ["two words"] * 600, doc_id=ids, source=["a"] * 600)
+    copies = Counter(row.doc_id for row in mix_sources(frame, {"a": 1}, MixSettings(1.5)).collect())
+    assert copies.total() == 900 and 300 < copies.pop(7) < 600 and set(copies.values()) == {1, 2}
+
+
 def test_odd_rows_and_an_empty_table(spark):
     frame, rows = odd_documents(spark)
     plan = plan_mix(frame, {None: 1}, MixSettings(2))
