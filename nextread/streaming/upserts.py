@@ -5,39 +5,63 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from nextread.operators.joins import stack
 from nextread.sources.store import TableStore
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A batch appends only its changed rows, so its cost doesn't grow with the table.
 
     `merge` combines the versions of each key into one row, and must ignore a repeated version: that makes a
-    replayed batch harmless. After `max_parts` appends the table is rewritten, so no key has more versions than that.
+    replayed batch harmless. After `max_parts` batches, just the keys that they changed are merged and move on to
+    the table `<name>_settled` as one part. All keys are rewritten only when that has `max_parts` parts too.
 
     The folders that a rewrite supersedes are removed at the next one, which gives readers time to finish. Only
-    folders that this object wrote itself are removed, so a stream keeps at most twice `max_parts` of its own.
+    folders that this object wrote itself are removed, so a stream keeps at most four times `max_parts` of its own.
     """
 
+    def __init__(self, store: TableStore, name: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 32):
+        self.name, self._merge, self._max_parts = name, merge, max_parts
+        self._recent, self._settled = _Parts(store, name), _Parts(store, f"{name}_settled")
+
+    def read(self) -> DataFrame:
+        """The current row of every key. Recent parts are listed first, so rows that move meanwhile aren't missed."""
+        recent = self._recent.read()
+        return self._merge(stack([recent, self._settled.read()]) if len(self._settled) else recent)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge in one row per changed key, all of them or none."""
+        if len(self._recent) < self._max_parts:
+            self._recent.append(changes)
+            return
+        if len(self._settled) < self._max_parts:
+            self._settled.append(self._merge(self._recent.read()))
+        else:
+            self._settled.replace(self.read())
+        self._recent.replace(changes)
+
+
+@dataclass
+class _Parts:
+    """One stored table, and the folders that were written for it through this object."""
+
     store: TableStore
     name: str
-    merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
     _current: list[str] = field(default_factory=list, init=False)
     _superseded: list[str] = field(default_factory=list, init=False)
 
+    def __len__(self) -> int:
+        return len(self.store.paths(self.name))
+
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.merge(self.store.read(self.name))
+        return self.store.read(self.name)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Merge in one row per changed key, all of them or none."""
-        if len(self.store.paths(self.name)) < self.max_parts:
-            self._current.append(self.store.append(self.name, changes))
-            return
-        rewritten = self.store.replace(self.name, self.merge(changes.unionByName(self.store.read(self.name))))
-        spark = self.store.spark
+    def append(self, rows: DataFrame) -> None:
+        self._current.append(self.store.append(self.name, rows))
+
+    def replace(self, rows: DataFrame) -> None:
+        rewritten, spark = self.store.replace(self.name, rows), self.store.spark
         for folder in self._superseded:
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-        self._superseded[:], self._current[:] = self._current, [rewritten]
+        self._superseded, self._current = self._current, [rewritten]

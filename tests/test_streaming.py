@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from nextread.sources.store import TableStore
 from nextread.streaming import jobs
 from nextread.streaming.arrivals import Arrivals
 from nextread.streaming.upserts import KeyedTable
@@ -83,10 +84,40 @@ def test_a_batch_replayed_after_a_crash_counts_once(store, tmp_path, monkeypatch
     assert sorted(read(store).collect()) == sorted(brute_force(clicks_in_order(logs)))
 
 
+def highest_values(store, max_parts):
+    return KeyedTable(store, "values", lambda rows: rows.groupBy("id").agg(F.max("value").alias("value")), max_parts)
+
+
+def changed(spark, first_id, stop_id, value):
+    return spark.range(first_id, stop_id, numPartitions=1).withColumn("value", F.lit(value))
+
+
 def test_compaction_bounds_parts_and_folders_and_keeps_the_newest_rows(spark, store):
-    earlier_run = Path(store.append("values", spark.range(1).withColumn("value", F.lit(-1))))
-    table = KeyedTable(store, "values", lambda rows: rows.groupBy("id").agg(F.max("value").alias("value")), max_parts=3)
+    earlier_run, table = Path(store.append("values", changed(spark, 0, 1, -1))), highest_values(store, max_parts=2)
     for batch in range(20):
-        table.upsert(spark.range(batch, 21, numPartitions=1).withColumn("value", F.lit(batch)))
-        assert len(store.paths("values")) <= 3 and len(list(earlier_run.parent.iterdir())) <= 1 + 2 * 3
+        table.upsert(changed(spark, batch, 21, batch))
+        assert max(len(store.paths(name)) for name in ("values", "values_settled")) <= 2
+        assert len(list(Path(store.folder).glob("*/*"))) <= 1 + 4 * 2
     assert dict(table.read().collect()) == {key: min(key, 19) for key in range(21)} and earlier_run.exists()
+
+
+def test_most_compactions_rewrite_only_the_changed_keys(spark, store):
+    table = highest_values(store, max_parts=3)
+    for batch in range(10):
+        table.upsert(changed(spark, 0, 1 if batch else 1000, batch))
+    assert [spark.read.parquet(part).count() for part in store.paths("values_settled")] == [1000, 1, 1]
+    assert dict(table.read().collect()) == dict.fromkeys(range(1000), 0) | {0: 9}
+
+
+def test_a_compaction_that_stopped_halfway_loses_and_doubles_nothing(spark, store, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped after the recent parts were settled")
+
+    table = highest_values(store, max_parts=2)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(TableStore, "replace", stop)
+        for batch in range(3):
+            table.upsert(changed(spark, batch, 3, batch))
+    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 1)]
+    highest_values(store, max_parts=2).upsert(changed(spark, 2, 3, 2))
+    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2)]
