@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nextread.functions.numeric import as_column, or_default
-from nextread.session import checkpoint, row_count, task_count
+from nextread.session import row_count, stored, task_count
 
 SLICE_ROWS_SETTING = "spark.nextread.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -63,11 +63,15 @@ class Groups:
         return cls(frame, keys, order, n_rows, cuts).over(frame)
 
     @classmethod
-    def at_most(cls, largest: int, frame: DataFrame, keys: Sequence[str], order: Order) -> "Groups":
-        """Like `of` for any `frame` whose groups have a known bound; a small bound spares all extra passes."""
-        if largest <= _slice_rows(frame):
-            return cls(frame, keys, order, 0, None)
-        return cls.of(checkpoint(frame), keys, order)
+    def at_most(cls, largest: int, packed: DataFrame, keys: Sequence[str], order: Order,
+                unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> "Groups":
+        """Like `of` for any table whose groups have a known bound; a small bound spares all extra passes.
+
+        The table is what `unpack` makes of `packed`, and only that smaller form is stored for the extra passes.
+        """
+        if largest <= _slice_rows(packed):
+            return cls(unpack(packed), keys, order, 0, None)
+        return cls.of(unpack(stored(packed)), keys, order)
 
     def over(self, frame: DataFrame) -> "Groups":
         """The same grouping for a table derived from this one, without sampling again."""
@@ -80,6 +84,11 @@ class Groups:
         """The table with all columns added so far."""
         return self._frame.drop(_SLICE)
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether some group is oversized, in which case operations read their table more than once."""
+        return self._cuts is not None
+
     def by_size(self, frame: DataFrame, work: Callable[["Groups", DataFrame], DataFrame]) -> DataFrame:
         """Call `work` with the ordinary and with the oversized groups of this table, and stack the results.
 

@@ -11,7 +11,7 @@ from nextread.operators.catalog import article_attributes
 from nextread.operators.evaluation import recall_quality
 from nextread.operators.recall import lists
 from nextread.operators.recall.cell_index import approximate_neighbors
-from nextread.operators.recall.coclicks import coclick_similarity, nearest_neighbors, rank_neighbors
+from nextread.operators.recall.coclicks import coclick_similarity, nearest_neighbors, pair_similarity, rank_neighbors
 from nextread.operators.recall.cold_start import cold_start_candidates, reading_summary
 from nextread.operators.recall.fusion import fuse_paths
 from nextread.operators.recall.pruned_search import exact_neighbors
@@ -44,8 +44,8 @@ def popular_articles(spark: SparkSession, folder: str) -> DataFrame:
 def itemcf_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """The stored, ranked co-click similarity of all article pairs."""
     data = Dataset(spark, folder)
-    similarity = coclick_similarity(data.saved_history(), article_attributes(data.articles), data.time_span())
-    return TableStore.scratch(spark).write("coclick_similarity", rank_neighbors(similarity, data.articles.count()))
+    pairs = pair_similarity(data.saved_history(), article_attributes(data.articles), data.time_span())
+    return TableStore.scratch(spark).write("coclick_similarity", rank_neighbors(pairs, data.articles.count()))
 
 
 def embedding_neighbors_exact(spark: SparkSession, folder: str) -> DataFrame:
