@@ -100,8 +100,13 @@ class _Training:
         return Ranker(self.encoder, zeros, window=self.recipe.window, vectors=vectors)
 
     def scored(self, ranker: Ranker, *others: DataFrame) -> DataFrame:
-        """The checkpointed logits of the train rows and of any other examples, which don't keep their inputs."""
+        """The logits of the train rows and of any other examples, which don't keep their inputs.
+
+        They are checkpointed unless the next step is their only reader and needs a single pass.
+        """
         scored = ranker.score(stack([self.examples, *others]), self.histories)
+        if not (others or self.objective.rereads or self.lists.is_sliced):
+            return scored
         inputs = {name: F.when(F.col(SPLIT) == "train", F.col(name)) for name in ("terms", "ids")}
         return checkpoint(scored.withColumns(inputs))
 
