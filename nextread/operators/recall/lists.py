@@ -9,7 +9,7 @@ from nextread.columns import ARTICLE, PAIR, USER
 from nextread.functions.arrays import ordered_list
 from nextread.functions.numeric import as_column
 from nextread.operators.groups import Groups, first_rows
-from nextread.session import task_count
+from nextread.session import row_count, task_count
 
 # The score of the most popular filler; each further one scores 1 less.
 FILLER_SCORE = -100.0
@@ -69,7 +69,7 @@ def pad_with_popular(candidates: DataFrame, history: DataFrame, popular: DataFra
     list is one bounded array, so the fillers are made in place and never shuffled. No list reaches past the
     first `size` of the checkpointed `popular` articles, so only those are broadcast.
     """
-    tasks = task_count(history.sparkSession, history.count(), RECOMMENDED_CLICKS_PER_TASK)
+    tasks = task_count(history.sparkSession, row_count(history), RECOMMENDED_CLICKS_PER_TASK)
     users = history.where(F.col("click_no") == 0).select(USER).repartition(tasks, USER)
     popular = popular.select(ARTICLE, "popularity_rank").where(F.col("popularity_rank") < size)
     chart = popular.agg(ordered_list(ARTICLE, "popularity_rank")).scalar()
