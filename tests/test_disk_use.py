@@ -71,3 +71,11 @@ def test_approximate_search_copies_no_vector_per_cell(hoarding_spark):
     found = approximate_neighbors(vectors).toPandas()
     assert files.n_bytes() < 8 * n_bytes
     assert len(found) == 900 * 9 and (found.sim >= np.sort(cosines)[found.item_i, -10] - 1e-8).mean() >= 0.9
+
+
+def test_exact_search_copies_no_vector_per_tile(hoarding_spark):
+    vectors, n_bytes, cosines = random_vectors(hoarding_spark, 600)
+    files = new_shuffle_files(hoarding_spark)
+    found = exact_neighbors(vectors, tile_vectors=50).toPandas().sort_values(["item_i", "neighbor_rank"])
+    assert files.n_bytes() < 12 * n_bytes
+    assert found.item_j.tolist() == np.argsort(-cosines)[:, 1:10].ravel().tolist()
