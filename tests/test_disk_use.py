@@ -79,3 +79,12 @@ def test_exact_search_copies_no_vector_per_tile(hoarding_spark):
     found = exact_neighbors(vectors, tile_vectors=50).toPandas().sort_values(["item_i", "neighbor_rank"])
     assert files.n_bytes() < 12 * n_bytes
     assert found.item_j.tolist() == np.argsort(-cosines)[:, 1:10].ravel().tolist()
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, store):
+    for write in (checkpoint, stored, lambda rows: store.write("numbers", rows)):
+        files = new_shuffle_files(spark)
+        table = write(spark.range(200_000).selectExpr("xxhash64(id) AS value").repartition(4, "value"))
+        # Spark drops the files in the background, so the table is read until they are gone.
+        assert any(table.count() == 200_000 and files.n_bytes() < 100_000 for _ in range(20))
+    assert spark.conf.get(CLEANUP, None) is None
