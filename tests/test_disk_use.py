@@ -88,3 +88,21 @@ def test_a_written_table_leaves_no_shuffle_files(spark, store):
         # Spark drops the files in the background, so the table is read until they are gone.
         assert any(table.count() == 200_000 and files.n_bytes() < 100_000 for _ in range(20))
     assert spark.conf.get(CLEANUP, None) is None
+
+
+def long_histories(spark):
+    """Forty users with 100 clicks each, a tenth of them on one article, and the articles' attributes."""
+    history = spark.range(4000).selectExpr(
+        "id div 100 AS user_id", "if(id % 10 = 0, 0, pmod(xxhash64(id), 3000)) AS click_article_id",
+        "id AS click_timestamp", "id % 100 AS click_no", "100L AS history_length",
+    )
+    return history, spark.range(3000).selectExpr("id AS click_article_id", "id / 3000 AS created_scaled")
+
+
+def test_coclicks_are_summed_and_ranked_without_shuffling_their_pairs(spark):
+    files = new_shuffle_files(spark)
+    ranked = rank_neighbors(pair_similarity(*long_histories(spark), 4000.0), 3000).toArrow()
+    assert files.n_bytes() < 10 * len(ranked)
+    parts = pair_similarity(*long_histories(spark), 4000.0, pairs_per_task=30_000)
+    assert [row.item_i for row in parts[1].select("item_i").distinct().collect()] == [0]
+    assert_same_rows(rank_neighbors(parts, 3000).toArrow(), ranked)
