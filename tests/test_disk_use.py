@@ -106,3 +106,14 @@ def test_coclicks_are_summed_and_ranked_without_shuffling_their_pairs(spark):
     parts = pair_similarity(*long_histories(spark), 4000.0, pairs_per_task=30_000)
     assert [row.item_i for row in parts[1].select("item_i").distinct().collect()] == [0]
     assert_same_rows(rank_neighbors(parts, 3000).toArrow(), ranked)
+
+
+def test_an_epoch_stores_no_copy_of_the_encoded_rows(spark):
+    features = stored(spark.range(10_000).selectExpr(
+        "id div 10 AS user_id", "id % 97 AS click_article_id", "int(id % 10 = 0) AS label", "'train' AS split_name",
+        *[f"randn({seed}) AS {name}" for seed, name in enumerate(DENSE)],
+    ))
+    files = NewFiles([shared_folder(spark)], "part-*")
+    trial = fit_and_watch(features, Recipe("balanced", epochs=3))
+    assert files.n_bytes() < 800 * 10_000
+    assert trial.losses.count() == 3
