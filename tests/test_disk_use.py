@@ -117,3 +117,11 @@ def test_an_epoch_stores_no_copy_of_the_encoded_rows(spark):
     trial = fit_and_watch(features, Recipe("balanced", epochs=3))
     assert files.n_bytes() < 800 * 10_000
     assert trial.losses.count() == 3
+
+
+def test_the_nearest_coclicks_are_chosen_where_they_are_summed(spark):
+    tables, files = long_histories(spark), new_shuffle_files(spark)
+    nearest = coclick_similarity(*tables, 4000.0, per_article=lambda rows: nearest_neighbors(rows, 20)).toArrow()
+    n_bytes, whole = files.n_bytes(), stored(coclick_similarity(*tables, 4000.0))
+    assert n_bytes < 10 * whole.count()
+    assert_same_rows(nearest, nearest_neighbors(whole, 20).toArrow())
