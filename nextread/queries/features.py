@@ -89,10 +89,10 @@ def feature_sequence_vector_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = run_sequence_vector_features(data, workspace, data.tables)
     latest = history_window(hide_last_clicks(data, workspace).history, 1, latest=True)
     vectors = lookup_side(stored_sequence_vectors(data, workspace).select(ARTICLE, "embedding"), SkipGram.size)
+    recent = checkpoint(latest.join(vectors, ARTICLE).select(USER, ARTICLE, "embedding"))
     return (
-        rows.join(lookup_side(latest.select(USER, F.col(ARTICLE).alias("recent_article_id"))), USER)
-        .join(vectors.toDF(ARTICLE, "candidate_vector"), ARTICLE, "left")
-        .join(vectors.toDF("recent_article_id", "recent_vector"), "recent_article_id")
+        rows.join(vectors.toDF(ARTICLE, "candidate_vector"), ARTICLE, "left")
+        .join(lookup_side(recent, SkipGram.size).toDF(USER, "recent_article_id", "recent_vector"), USER)
         .select(
             *PAIR, "label", "score", "recall_rank", "recent_article_id",
             F.col("candidate_vector").isNotNull().alias("has_vector"), "sim0", "time_diff0", "word_diff0",

@@ -125,3 +125,16 @@ def test_the_nearest_coclicks_are_chosen_where_they_are_summed(spark):
     n_bytes, whole = files.n_bytes(), stored(coclick_similarity(*tables, 4000.0))
     assert n_bytes < 10 * whole.count()
     assert_same_rows(nearest, nearest_neighbors(whole, 20).toArrow())
+
+
+def test_no_shuffle_of_the_candidates_carries_a_profile(hoarding_spark):
+    pairs = hoarding_spark.range(20_000).selectExpr("id % 2000 AS user_id", "id div 2000 AS click_article_id")
+    habits = [f"rand({seed}) AS habit{seed}" for seed in range(30)]
+    profiles = stored(hoarding_spark.range(2000).selectExpr("id AS user_id", "array(3L) AS category_ids", *habits))
+    articles = hoarding_spark.range(10).selectExpr(
+        "id AS article_id", "id AS category_id", "id AS created_at_ts", "int(id) AS words_count"
+    )
+    files = new_shuffle_files(hoarding_spark)
+    rows = with_user_and_article_features(pairs, profiles, articles, None)
+    assert rows.toPandas().is_cat_hab.value_counts().to_dict() == {0.0: 18_000, 1.0: 2000}
+    assert files.n_bytes() < 60 * 20_000
