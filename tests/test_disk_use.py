@@ -138,3 +138,12 @@ def test_no_shuffle_of_the_candidates_carries_a_profile(hoarding_spark):
     rows = with_user_and_article_features(pairs, profiles, articles, None)
     assert rows.toPandas().is_cat_hab.value_counts().to_dict() == {0.0: 18_000, 1.0: 2000}
     assert files.n_bytes() < 60 * 20_000
+
+
+def test_pair_cosines_copy_no_vector_per_tile(hoarding_spark):
+    vectors, n_bytes, cosines = random_vectors(hoarding_spark, 200)
+    pairs = hoarding_spark.range(201 * 201).selectExpr("id div 201 AS item_i", "id % 201 AS item_j")
+    files = new_shuffle_files(hoarding_spark)
+    found = pair_cosines(pairs, vectors, tile_vectors=20).toPandas().sort_values(["item_i", "item_j"])
+    assert files.n_bytes() < 10 * n_bytes
+    np.testing.assert_allclose(found.sim, cosines.ravel(), atol=1e-12)
