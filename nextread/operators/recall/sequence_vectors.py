@@ -1,8 +1,8 @@
 """Article vectors learned from the order in which users read: skip-gram with negative sampling.
 
 The model is a table with one row per article, so no machine ever holds the whole vocabulary. An epoch has a few
-steps. In each, a join gives every shard of clicks the vectors of its own articles and of its negatives, which are
-drawn by the click counts of the whole log. One task trains on each shard, and an aggregation averages the results.
+steps. In each, a join gives every task the vectors of the articles in its shards of clicks and of their negatives,
+which are drawn by the click counts of the whole log. Each shard is trained on apart, and the results are averaged.
 """
 
 import math
@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,14 @@ from nextread.columns import ARTICLE, USER
 from nextread.functions.matrices import add_to_rows, logistic, to_lists, to_matrix
 from nextread.functions.numeric import draw
 from nextread.operators.groups import Groups
+from nextread.operators.joins import stack
 from nextread.operators.tiles import by_tile
-from nextread.session import checkpoint, stored
+from nextread.session import checkpoint, stored, task_count
 
 _BATCH_PAIRS = 256
 _SHARED_NEGATIVES = 32
 _NOISE_DRAWS_PER_SHARD = 16_384
+_MAX_SHARDS_PER_TASK = 24
 
 # An article that fills a mini-batch moves no further than this many of its pairs would move it.
 _MAX_REPEATS = 4
@@ -33,7 +36,7 @@ _MAX_REPEATS = 4
 class SkipGram:
     """Settings of the model and of how its training is spread.
 
-    An epoch has `merges` steps, after each of which the shards' results are averaged. A shard is one task's work in
+    An epoch has `merges` steps, after each of which the shards' results are averaged. A shard is trained on alone in
     a step, about `shard_clicks` at most. More of either learns more per epoch, with fewer tasks side by side.
     """
 
@@ -107,26 +110,46 @@ def _averaged_step(model: DataFrame, shards: DataFrame, negatives: DataFrame, n_
     """Train on the shards apart; an article's new weights are their mean, weighted by its clicks in each.
 
     Shards in which it is only a negative count next to nothing, so they decide only if no shard has a click on it.
+    Several shards share a task, which receives and returns each of their articles only once.
     """
-    uses = shards.select("tile", ARTICLE, F.lit(0).alias("n_draws")).unionByName(negatives).groupBy("tile", ARTICLE)
-    uses = uses.agg((F.count_if(F.col("n_draws") == 0) + 1e-9).alias("count"), F.sum("n_draws").alias("n_draws"))
-    needed = uses.join(model.hint("merge"), ARTICLE)
-    trained = by_tile(shards, n_shards).cogroup(by_tile(needed, n_shards)).applyInArrow(
-        partial(_train_shard, settings=settings, step=step), f"{ARTICLE} long, count double, weights array<float>"
+    n_tasks = math.ceil(n_shards / min(math.isqrt(n_shards), _MAX_SHARDS_PER_TASK))
+    uses = stack([shards, negatives]).withColumnRenamed("tile", "shard").withColumn("tile", F.col("shard") % n_tasks)
+    needed = uses.select("tile", ARTICLE).distinct().join(model.drop("n_clicks").hint("merge"), ARTICLE)
+    trained = by_tile(uses, n_tasks).cogroup(by_tile(needed, n_tasks)).applyInArrow(
+        partial(_train_shards, settings=settings, step=step), f"{ARTICLE} long, count double, weights array<float>"
     )
     means = [F.expr(f"sum(weights[{place}] * count) / sum(count)") for place in range(2 * settings.size)]
+    # Partial sums would merge nothing and be twice as wide, so the rows are shuffled as they are.
+    trained = trained.repartition(task_count(model.sparkSession, n_tasks, 1), ARTICLE)
     averaged = trained.groupBy(ARTICLE).agg(F.array(*means).cast("array<float>").alias("trained"))
     updated = model.join(averaged.hint("merge"), ARTICLE, "left")
     return updated.select(ARTICLE, "n_clicks", F.coalesce("trained", "weights").alias("weights"))
 
 
-def _train_shard(clicks: pa.Table, articles: pa.Table, *, settings: SkipGram, step: int) -> pa.Table:
+def _train_shards(uses: pa.Table, articles: pa.Table, *, settings: SkipGram, step: int) -> pa.Table:
+    """The mean `weights` after each of a task's shards. `uses` holds their clicks, and their negatives' `n_draws`."""
+    articles, is_click = articles.sort_by(ARTICLE), pc.field("n_draws").is_null()
+    ids, weights = articles[ARTICLE].to_numpy(), to_matrix(articles["weights"])
+    sums, counts = np.zeros(weights.shape), np.zeros(len(ids))
+    for shard in np.unique(uses.filter(is_click)["shard"].to_numpy()):
+        own = uses.filter(pc.field("shard") == shard)
+        used, places = np.unique(own[ARTICLE].to_numpy(), return_inverse=True)
+        rows, n_draws = np.searchsorted(ids, used), own["n_draws"].fill_null(0).to_numpy()
+        trained = _train_shard(own.filter(is_click), used, weights[rows], np.bincount(places, n_draws), settings, step)
+        count = np.bincount(places, n_draws == 0) + 1e-9
+        sums[rows] += trained * count[:, None]
+        counts[rows] += count
+    seen = counts > 0
+    means = np.divide(sums, counts[:, None], out=sums, where=seen[:, None]).astype(np.float32)
+    return pa.table({ARTICLE: ids[seen], "count": counts[seen], "weights": to_lists(means[seen])})
+
+
+def _train_shard(clicks: pa.Table, articles: np.ndarray, weights: np.ndarray, chances: np.ndarray,
+                 settings: SkipGram, step: int) -> np.ndarray:
     """One pass of gradient descent. It depends only on the shard's rows, so a lost task can be repeated."""
-    if not len(clicks):
-        return articles.select([ARTICLE, "count"])[:0].append_column("weights", pa.array([], pa.list_(pa.float32())))
-    clicks, articles = clicks.sort_by([("piece", "ascending"), ("click_no", "ascending")]), articles.sort_by(ARTICLE)
-    rng = np.random.default_rng([settings.seed, step, clicks["tile"][0].as_py()])
-    words = np.searchsorted(articles[ARTICLE].to_numpy(), clicks[ARTICLE].to_numpy())
+    clicks = clicks.sort_by([("piece", "ascending"), ("click_no", "ascending")])
+    rng = np.random.default_rng([settings.seed, step, clicks["shard"][0].as_py()])
+    words = np.searchsorted(articles, clicks[ARTICLE].to_numpy())
     pairs = []
     for distance in range(1, settings.window + 1):
         later = nearby_clicks(clicks, distance)
@@ -134,14 +157,14 @@ def _train_shard(clicks: pa.Table, articles: pa.Table, *, settings: SkipGram, st
         pairs += [(words[later], words[later - distance]), (words[later - distance], words[later])]
     pairs = rng.permutation(np.hstack(pairs).T)
 
-    vectors, contexts = (half.copy() for half in np.hsplit(to_matrix(articles["weights"]), 2))
-    starts, chances = range(0, len(pairs), _BATCH_PAIRS), articles["n_draws"].to_numpy()
+    vectors, contexts = (half.copy() for half in np.hsplit(weights, 2))
+    starts = range(0, len(pairs), _BATCH_PAIRS)
     noise = rng.choice(len(articles), (len(starts), _SHARED_NEGATIVES), p=chances / chances.sum())
     for start, negatives in zip(starts, noise):
         progress = (step + start / len(pairs)) / (settings.epochs * settings.merges)
         rate = settings.learning_rate * (1 - progress)
         _descend(vectors, contexts, pairs[start:start + _BATCH_PAIRS], negatives, settings.negatives, rate)
-    return articles.select([ARTICLE, "count"]).append_column("weights", to_lists(np.hstack([vectors, contexts])))
+    return np.hstack([vectors, contexts])
 
 
 def _descend(vectors: np.ndarray, contexts: np.ndarray, pairs: np.ndarray, negatives: np.ndarray,

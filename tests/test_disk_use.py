@@ -147,3 +147,11 @@ def test_pair_cosines_copy_no_vector_per_tile(hoarding_spark):
     found = pair_cosines(pairs, vectors, tile_vectors=20).toPandas().sort_values(["item_i", "item_j"])
     assert files.n_bytes() < 10 * n_bytes
     np.testing.assert_allclose(found.sim, cosines.ravel(), atol=1e-12)
+
+
+def test_shards_of_one_task_share_their_article_vectors(hoarding_spark):
+    history, _ = long_histories(hoarding_spark)
+    files = new_shuffle_files(hoarding_spark)
+    n_articles = learn_article_vectors(history, SkipGram(merges=1, shard_clicks=63, piece_clicks=20)).count()
+    assert files.n_bytes() < 64 * n_articles * 128
+    assert n_articles == history.select("click_article_id").distinct().count()
