@@ -155,3 +155,14 @@ def test_shards_of_one_task_share_their_article_vectors(hoarding_spark):
     n_articles = learn_article_vectors(history, SkipGram(merges=1, shard_clicks=63, piece_clicks=20)).count()
     assert files.n_bytes() < 64 * n_articles * 128
     assert n_articles == history.select("click_article_id").distinct().count()
+
+
+def test_candidates_are_never_partitioned_by_the_article_read_last(hoarding_spark):
+    history = hoarding_spark.range(50).selectExpr(
+        "id AS user_id", "7L AS click_article_id", "0L AS click_no", "1L AS history_length"
+    )
+    articles = hoarding_spark.range(50).selectExpr("id AS article_id", "id AS created_at_ts", "int(id) AS words_count")
+    pairs = hoarding_spark.range(50).selectExpr("id AS user_id", "id AS click_article_id")
+    rows = with_recent_click_features(pairs, history, articles, random_vectors(hoarding_spark, 50)[0])
+    assert {row.user_id: row.time_diff0 for row in rows.collect()} == {user: abs(user - 7) for user in range(50)}
+    assert "hashpartitioning(_read" not in executed_plan(rows)
