@@ -11,6 +11,7 @@ from nextread.functions.matrices import to_lists
 from nextread.models.training import Recipe, fit_and_watch
 from nextread.operators.features.cosines import pair_cosines
 from nextread.operators.features.pairs import with_recent_click_features, with_user_and_article_features
+from nextread.operators.recall import content
 from nextread.operators.recall.cell_index import approximate_neighbors
 from nextread.operators.recall.coclicks import coclick_similarity, nearest_neighbors, pair_similarity, rank_neighbors
 from nextread.operators.recall.pruned_search import exact_neighbors
@@ -166,3 +167,23 @@ def test_candidates_are_never_partitioned_by_the_article_read_last(hoarding_spar
     rows = with_recent_click_features(pairs, history, articles, random_vectors(hoarding_spark, 50)[0])
     assert {row.user_id: row.time_diff0 for row in rows.collect()} == {user: abs(user - 7) for user in range(50)}
     assert "hashpartitioning(_read" not in executed_plan(rows)
+
+
+def test_the_pairs_that_tiles_report_do_not_grow_with_their_number(spark, monkeypatch):
+    rng, reported = np.random.default_rng(2), []
+    table = pa.table({"article_id": np.arange(1200), "embedding": to_lists(rng.normal(size=(1200, 4)))})
+
+    def counted(pairs, count):
+        reported.append(checkpoint(pairs))
+        return nearest_neighbors(reported[-1], count)
+
+    monkeypatch.setattr(content, "nearest_neighbors", counted)
+    assert exact_neighbors(spark.createDataFrame(table), tile_vectors=50).count() == 1200 * 9
+    assert reported[-1].count() < 3 * 1200 * 9
+
+
+def test_only_crowds_of_equal_vectors_are_copied_to_thin_them_out(spark):
+    vectors, n_bytes, _ = random_vectors(spark, 300)
+    files = NewFiles([shared_folder(spark)], "part-*")
+    assert content.possible_neighbors(vectors, 9).count() == 300
+    assert files.n_bytes() < n_bytes / 10
