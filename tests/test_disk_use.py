@@ -8,6 +8,7 @@ import pytest
 
 from nextread.columns import DENSE
 from nextread.functions.matrices import to_lists
+from nextread.models.examples import spread_out
 from nextread.models.training import Recipe, fit_and_watch
 from nextread.operators.features.cosines import pair_cosines
 from nextread.operators.features.pairs import with_recent_click_features, with_user_and_article_features
@@ -187,3 +188,8 @@ def test_only_crowds_of_equal_vectors_are_copied_to_thin_them_out(spark):
     files = NewFiles([shared_folder(spark)], "part-*")
     assert content.possible_neighbors(vectors, 9).count() == 300
     assert files.n_bytes() < n_bytes / 10
+
+
+def test_evenly_stored_features_are_scored_where_they_lie(spark):
+    features = spark.range(80_000, numPartitions=16).selectExpr("id div 10 AS user_id", "id AS click_article_id")
+    assert "Exchange" not in executed_plan(spread_out(features))
