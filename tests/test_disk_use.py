@@ -193,3 +193,23 @@ def test_only_crowds_of_equal_vectors_are_copied_to_thin_them_out(spark):
 def test_evenly_stored_features_are_scored_where_they_lie(spark):
     features = spark.range(80_000, numPartitions=16).selectExpr("id div 10 AS user_id", "id AS click_article_id")
     assert "Exchange" not in executed_plan(spread_out(features))
+
+
+def made_up_lists(spark):
+    """Ten candidates with random features and a history of twenty clicks for each of 2,000 users."""
+    features = stored(spark.range(20_000).selectExpr(
+        "id div 10 AS user_id", "id % 97 AS click_article_id", "int(id % 10 = 0) AS label", "'train' AS split_name",
+        *[f"randn({seed}) AS {name}" for seed, name in enumerate(DENSE[:2])],
+    ))
+    history = spark.range(40_000).selectExpr(
+        "id div 20 AS user_id", "id % 89 AS click_article_id", "id % 20 AS click_no", "20L AS history_length"
+    )
+    return features, history
+
+
+def test_training_stores_each_logit_once_and_no_derivative(spark):
+    features, _ = made_up_lists(spark)
+    files = NewFiles([shared_folder(spark)], "part-*")
+    trial = fit_and_watch(features, Recipe("balanced", epochs=3))
+    assert files.n_bytes() < 3 * 25 * 20_000
+    assert trial.losses.count() == 3
