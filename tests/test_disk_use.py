@@ -8,6 +8,7 @@ import pytest
 
 from nextread.columns import DENSE
 from nextread.functions.matrices import to_lists
+from nextread.models.attention import ArticleVectors, Histories
 from nextread.models.examples import spread_out
 from nextread.models.training import Recipe, fit_and_watch
 from nextread.operators.features.cosines import pair_cosines
@@ -213,3 +214,16 @@ def test_training_stores_each_logit_once_and_no_derivative(spark):
     trial = fit_and_watch(features, Recipe("balanced", epochs=3))
     assert files.n_bytes() < 3 * 25 * 20_000
     assert trial.losses.count() == 3
+
+
+def test_a_step_of_the_vectors_leaves_the_candidates_in_place(hoarding_spark):
+    features, history = made_up_lists(hoarding_spark)
+    histories = Histories(history.where("click_no = 0").drop("history_length"), 2000, n_tasks=4)
+    vectors = ArticleVectors.start(features, histories, seed=1)
+    examples = features.selectExpr("user_id", "click_article_id", "sim0 AS slope", "abs(sim0) AS curvature")
+    attended = vectors.attend(examples, histories).persist()
+    assert attended.count() == 20_000
+    files = new_shuffle_files(hoarding_spark)
+    assert vectors.stepped(attended, histories, 10.0).table.count() == 97
+    assert files.n_bytes() < 15 * 20_000
+    attended.unpersist()
