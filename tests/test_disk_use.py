@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nextread.columns import DENSE
+from nextread.columns import CONTEXT, DENSE
 from nextread.functions.matrices import to_lists
 from nextread.models.attention import ArticleVectors, Histories
 from nextread.models.examples import spread_out
 from nextread.models.training import Recipe, fit_and_watch
 from nextread.operators.features.cosines import pair_cosines
 from nextread.operators.features.pairs import with_recent_click_features, with_user_and_article_features
+from nextread.operators.features.profiles import user_profiles
 from nextread.operators.recall import content
 from nextread.operators.recall.cell_index import approximate_neighbors
 from nextread.operators.recall.coclicks import coclick_similarity, nearest_neighbors, pair_similarity, rank_neighbors
@@ -227,3 +228,28 @@ def test_a_step_of_the_vectors_leaves_the_candidates_in_place(hoarding_spark):
     assert vectors.stepped(attended, histories, 10.0).table.count() == 97
     assert files.n_bytes() < 15 * 20_000
     attended.unpersist()
+
+
+@pytest.fixture
+def scattering_spark(hoarding_spark):
+    """A hoarding session in which a shuffle has more partitions than a user has clicks, as on a large cluster."""
+    hoarding_spark.conf.set("spark.sql.shuffle.partitions", "40")
+    hoarding_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return hoarding_spark
+
+
+def made_up_log(spark):
+    """Twenty clicks for each of 3,000 users, and the catalog."""
+    log = spark.range(60_000).selectExpr(
+        "id div 20 AS user_id", "pmod(xxhash64(id), 500) AS click_article_id", "id AS click_timestamp",
+        *[f"int(id div 20 % 5) AS {name}" for name in CONTEXT],
+    )
+    return log, spark.range(500).selectExpr(
+        "id AS article_id", "id % 9 AS category_id", "id AS created_at_ts", "int(id) AS words_count"
+    )
+
+
+def test_no_partial_profile_is_shuffled_per_click(scattering_spark):
+    files = new_shuffle_files(scattering_spark)
+    assert user_profiles(*made_up_log(scattering_spark), 1.0).count() == 3000
+    assert files.n_bytes() < 65 * 60_000
