@@ -14,7 +14,7 @@ from nextread.operators.joins import lookup_side, stack, stack_named
 from nextread.operators.scaling import scale_within
 from nextread.operators.splits import assign_folds
 from nextread.plans.submission import export_submission, list_rejected_users
-from nextread.session import checkpoint, concurrently
+from nextread.session import checkpoint, concurrently, stored
 from nextread.sources.store import TableStore
 
 FOLD_RECIPE = Recipe("binary", epochs=4)
@@ -31,7 +31,7 @@ def run_cross_validation(features: DataFrame, store: TableStore, n_folds: int =
     """
     fold_no = F.col("fold_no")
     folds = checkpoint(assign_folds(features.where(F.col(SPLIT) == "train"), n_folds))
-    rows = checkpoint(features.join(lookup_side(folds), USER, "left"))
+    rows = stored(features.join(lookup_side(folds), USER, "left"))
 
     def fold_logits(fold: int) -> DataFrame:
         ranker = fit(rows.where(fold_no != fold), recipe)
