@@ -19,7 +19,10 @@ from nextread.operators.recall.cell_index import approximate_neighbors
 from nextread.operators.recall.coclicks import coclick_similarity, nearest_neighbors, pair_similarity, rank_neighbors
 from nextread.operators.recall.pruned_search import exact_neighbors
 from nextread.operators.recall.sequence_vectors import SkipGram, learn_article_vectors
+from nextread.plans import features as feature_stage
+from nextread.plans.workspace import Workspace
 from nextread.session import checkpoint, shared_folder, stored
+from nextread.sources.raw import RawInputs
 from tests.support import assert_same_rows, executed_plan
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -253,3 +256,17 @@ def test_no_partial_profile_is_shuffled_per_click(scattering_spark):
     files = new_shuffle_files(scattering_spark)
     assert user_profiles(*made_up_log(scattering_spark), 1.0).count() == 3000
     assert files.n_bytes() < 65 * 60_000
+
+
+def test_holdout_profiles_shuffle_the_clicks_once(scattering_spark, tmp_path):
+    scattering_spark.conf.unset("spark.nextread.broadcastBytes")
+    (log, articles), raw = made_up_log(scattering_spark), RawInputs(scattering_spark, str(tmp_path))
+    split = scattering_spark.range(100).selectExpr("id AS user_id", "'val' AS split_name")
+    raw.tables.write_all({
+        "train_click_log": log, "test_click_log": log.limit(50), "rank_user_split": split, "recall_candidates": log
+    })
+    workspace = Workspace.scratch(scattering_spark)
+    protocol = feature_stage._holdout_protocol(raw, workspace, "offline", raw.tables, workspace.work)
+    files = new_shuffle_files(scattering_spark)
+    assert user_profiles(protocol.profile_clicks, articles, 1.0).count() == 3000
+    assert files.n_bytes() < 50 * 60_000
