@@ -14,7 +14,7 @@ from nextread.models.ranker import HEADS, Ranker
 from nextread.models.training import Recipe, fit, fit_and_watch
 from nextread.operators.evaluation.losses import group_softmax_loss
 from nextread.operators.groups import Groups
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 pytestmark = pytest.mark.slow
 
@@ -117,3 +117,16 @@ def test_training_needs_rows_and_a_known_objective(awkward):
         fit(awkward.features.where("split_name = 'val'"), LISTWISE)
     with pytest.raises(ValueError, match="Unknown objective"):
         Recipe("hinge", epochs=1)
+
+
+def test_attention_is_compiled_and_keeps_repeated_and_unknown_examples(spark):
+    pair = ["user_id", "click_article_id"]
+    vectors = ArticleVectors(spark.createDataFrame([(0, [0.5] * 8), (1, [0.25] * 8)], [pair[1], "vector"]), 2)
+    read = Histories(spark.createDataFrame([(7, 1, 0), (7, 1, 1)], [*pair, "click_no"]), 1)
+    examples = [(7, 0), (7, 0), (7, 0), (7, 5), (8, 0), (8, 0), (None, None)]
+    attended = vectors.attend(spark.createDataFrame(examples, pair), read)
+    found = attended.orderBy(F.asc_nulls_last(pair[0]), pair[1]).collect()
+    assert [row[:2] for row in found] == examples
+    assert [row.affinity for row in found] == pytest.approx([1, 1, 1, 0, 0, 0, 0])
+    assert [row.attention_sum for row in found] == pytest.approx([*[2 * np.e] * 3, 2, None, None, None])
+    assert "lambda" not in executed_plan(attended)
