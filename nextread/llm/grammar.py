@@ -39,25 +39,28 @@ class Grammar:
         alphabet, symbols = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[ids]
         following, preceding, is_alive = np.arange(1, n + 2), np.arange(-1, n), np.ones(n, bool)
         lengths, rules = np.ones(len(alphabet), np.int64), [np.empty(0, np.int64)]
-        places = np.arange(n - 1)
+        places, pairs = np.arange(n - 1), symbols[:-1] << _FIELD_BITS | symbols[1:]
         while len(places):
-            places, pairs, found = _frequent(places, symbols[places] << _FIELD_BITS | symbols[following[places]])
+            places, pairs, found = _frequent(places, pairs)
             chosen = _choose(places, following[places], pairs)
-            is_rule = np.bincount(pairs[chosen], minlength=len(found)) >= MIN_USES
+            heads, pairs = places[chosen], pairs[chosen]
+            is_rule = np.bincount(pairs, minlength=len(found)) >= MIN_USES
             if not is_rule.any():
                 break
-            chosen = chosen.compress(is_rule[pairs[chosen]])
-            heads, tails = places[chosen], following[places[chosen]]
-            symbols[heads] = (len(lengths) + np.cumsum(is_rule) - 1)[pairs[chosen]]
+            replaced = np.flatnonzero(is_rule.take(pairs))
+            heads = heads[replaced]
+            tails = following[heads]
+            symbols[heads] = (len(lengths) + np.cumsum(is_rule) - 1)[pairs[replaced]]
             rules.append(found[is_rule])
             lengths = np.concatenate([lengths, lengths[rules[-1] >> _FIELD_BITS] + lengths[rules[-1] & _FIELD]])
             is_alive[tails] = False
-            following[heads] = following[tails]
-            preceding[following[heads]] = heads
+            following[heads] = nexts = following[tails]
+            preceding[nexts] = heads
             is_open = np.zeros(n + 1, bool)
             is_open[places] = is_open[preceding[heads]] = True
             is_open[preceding[n]] = False
             places = np.flatnonzero(is_open[:n] & is_alive)
+            pairs = symbols[places] << _FIELD_BITS | symbols[following[places]]
         left, right = divmod(np.concatenate(rules), 2**_FIELD_BITS)
         return cls(alphabet, left, right, lengths[len(alphabet):], symbols.compress(is_alive))
 
@@ -68,13 +71,15 @@ class Grammar:
         places = self._ends[covering] - self._lengths[symbols] - start
         ids = np.empty(stop - start, np.int32)
         while len(symbols):
-            is_inside = (places < len(ids)) & (places + self._lengths[symbols] > 0)
+            if places.min() < 0 or places.max() >= len(ids):
+                is_inside = (places < len(ids)) & (places + self._lengths[symbols] > 0)
+                symbols, places = symbols[is_inside], places[is_inside]
             is_rule = symbols >= len(self.alphabet)
-            done, opened = np.flatnonzero(is_inside & ~is_rule), np.flatnonzero(is_inside & is_rule)
+            done, opened = np.flatnonzero(~is_rule), np.flatnonzero(is_rule)
             ids[places[done]] = self.alphabet[symbols[done]]
             rules, places = symbols[opened] - len(self.alphabet), places[opened]
             symbols = np.concatenate([self.left[rules], self.right[rules]])
-            places = np.concatenate([places, places + self._lengths[self.left[rules]]])
+            places = np.concatenate([places, places + self._lengths[symbols[:len(rules)]]])
         return ids
 
     @cached_property
@@ -91,31 +96,40 @@ def _frequent(places: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nda
     tagged = pairs << _FIELD_BITS | np.arange(len(pairs))
     tagged.sort()
     pairs = tagged >> _FIELD_BITS
-    edges = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
-    counts = np.diff(edges)
-    is_frequent = counts >= MIN_USES
-    numbers = np.empty(len(pairs), np.int32)
-    numbers[tagged & _FIELD] = np.repeat(np.cumsum(is_frequent, dtype=np.int32) * is_frequent, counts)
+    # A sorted pair is frequent if it lies in a window of equal ones, so rare pairs are dropped without being counted.
+    opens_window = pairs[MIN_USES - 1:] == pairs[:1 - MIN_USES]
+    is_frequent = np.zeros(len(pairs), bool)
+    for shift in range(MIN_USES):
+        is_frequent[shift:shift + len(opens_window)] |= opens_window
+    tagged = tagged.compress(is_frequent)
+    pairs = tagged >> _FIELD_BITS
+    is_first = np.ones(len(pairs), bool)
+    is_first[1:] = pairs[1:] != pairs[:-1]
+    numbers = np.zeros(len(places), np.int32)
+    numbers[tagged & _FIELD] = np.cumsum(is_first, dtype=np.int32)
     kept = np.flatnonzero(numbers > 0)
-    return places[kept], numbers[kept] - np.intp(1), pairs[edges[:-1].compress(is_frequent)]
+    return places[kept], numbers[kept] - np.intp(1), pairs.compress(is_first)
 
 
 def _choose(places: np.ndarray, nexts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The indexes of the occurrences to replace, which don't overlap."""
     # In a run of one symbol, only every other occurrence can be replaced, so only those count.
-    repeats = np.flatnonzero((pairs[1:] == pairs[:-1]) & (places[1:] == nexts[:-1])) + 1
+    overlaps = places[1:] == nexts[:-1]
+    repeats = np.flatnonzero((pairs[1:] == pairs[:-1]) & overlaps) + 1
     first_repeats = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
     skipped = repeats[(repeats - first_repeats) % 2 == 0]
     counts = np.bincount(pairs)
     counts -= np.bincount(pairs[skipped], minlength=len(counts))
 
     # Scrambled ties keep chains of rising priority short, so few turns settle all overlaps.
-    priorities = counts << 32 | np.arange(len(counts), dtype=np.uint32) * _SCRAMBLE
-    is_chosen, waiting = np.zeros(len(pairs), bool), np.delete(np.arange(len(pairs)), skipped)
-    while len(waiting):
-        overlaps, rises = places[waiting[1:]] == nexts[waiting[:-1]], np.diff(priorities[pairs[waiting]]) > 0
-        wins = ~(np.append(overlaps & rises, False) | np.append(False, overlaps & ~rises))
+    priorities = (counts << 32 | np.arange(len(counts), dtype=np.uint32) * _SCRAMBLE)[pairs]
+    rises = priorities[1:] > priorities[:-1]
+    is_chosen, is_waiting = np.zeros(len(pairs), bool), np.ones(len(pairs), bool)
+    is_waiting[skipped] = False
+    while is_waiting.any():
+        overlaps &= is_waiting[1:] & is_waiting[:-1]
+        wins = is_waiting & ~(np.append(overlaps & rises, False) | np.append(False, overlaps & ~rises))
         loses = np.append(overlaps & wins[1:], False) | np.append(False, overlaps & wins[:-1])
-        is_chosen[waiting.compress(wins)] = True
-        waiting = waiting.compress(~(wins | loses))
+        is_chosen |= wins
+        is_waiting &= ~(wins | loses)
     return np.flatnonzero(is_chosen)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nextread.llm.files import create_file, folder_uri, new_file_name, open_file
 from nextread.llm.grammar import MAX_LENGTH
 from nextread.llm.shard_format import Shard
-from nextread.llm.texts import readable_text, slices, use_small_batches
+from nextread.llm.texts import readable_text, reusing_memory, slices, use_small_batches
 from nextread.llm.vocabularies import PartEncoder, share_file, word_encoder
 from nextread.operators.groups import Groups
 from nextread.session import checkpoint, task_count
@@ -52,8 +52,9 @@ class TokenFiles:
         uri, tokenizer = folder_uri(self.spark, self.folder), share_file(self.spark, tokenizer_path)
 
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoded = _encode(batches, word_encoder(tokenizer.value), end_id)
-            return _write_shards(_compress(encoded, shard_tokens), uri)
+            with reusing_memory():
+                encoded = _encode(batches, word_encoder(tokenizer.value), end_id)
+                yield from _write_shards(_compress(encoded, shard_tokens), uri)
 
         ordered = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
         written = checkpoint(ordered.mapInArrow(write_file, _WRITTEN))
@@ -73,8 +74,9 @@ class TokenFiles:
         uri, manifest = folder_uri(self.spark, self.folder), self.manifest
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for entry, shard in _read_shards(batches, uri):
-                yield work(shard.documents(entry["start"]))
+            with reusing_memory():
+                for entry, shard in _read_shards(batches, uri):
+                    yield work(shard.documents(entry["start"]))
 
         dealt = manifest.repartitionByRange(task_count(self.spark, manifest.count(), _SHARDS_PER_READER), "start")
         return dealt.mapInArrow(read, schema)

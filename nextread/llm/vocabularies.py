@@ -1,6 +1,7 @@
 """Tokenizer files, and encoding texts so that each distinct word is worked out only once per task."""
 
 import os
+import re
 import string
 from collections.abc import Callable
 from functools import partial
@@ -12,19 +13,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from nextread.llm.texts import utf8_bytes
 
 ID_LISTS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 32 * 2**20
+_MAX_CHUNKS = 64
 _PARTS_PER_CALL = 4096
 _WORDS_PER_TEXT = 128
 
+# Latin letters that stay one letter in lower case, and that no Unicode normal form joins with each other.
+_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+
 # Spacing, punctuation, case and scripts on which an encoder must agree with its library before it is used.
 PROBE_TEXT = "  It's 12,345.6 km, isn't it?\n\nÇa va.\n\tDon't  stop... ﬁne 東京 x=y; \U0001F9EC "
 
+_EncodeTexts = Callable[[list[str]], list[list[int]]]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -59,21 +66,25 @@ class PartEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, text_offsets)), ids.values)
 
     def _look_up(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of each part. Only these parts go into a hash table, so that it stays small as the cache grows."""
         if self._parts.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        n_known = len(self._parts)
-        numbered = pa.concat_arrays([self._parts, parts]).dictionary_encode()
-        self._parts = numbered.dictionary
-        new_ids = [
-            self._encode_parts(self._parts[start:start + _PARTS_PER_CALL])
-            for start in range(n_known, len(self._parts), _PARTS_PER_CALL)
-        ]
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(numbered.indices[n_known:])
+        numbered = parts.dictionary_encode()
+        numbers = pc.index_in(self._parts, numbered.dictionary)
+        known, known_ids = numbers.drop_null().to_numpy(), self._ids.filter(numbers.is_valid()).chunks
+        new = np.delete(np.arange(len(numbered.dictionary)), known)
+        starts = range(0, len(new), _PARTS_PER_CALL)
+        new_parts = [numbered.dictionary.take(new[start:start + _PARTS_PER_CALL]) for start in starts]
+        new_ids = [*map(self._encode_parts, new_parts)]
+        self._parts, self._ids = _extended(self._parts, new_parts), _extended(self._ids, new_ids)
+        places = np.empty(len(numbered.dictionary), np.int32)
+        places[np.concatenate([known, new])] = np.arange(len(places))
+        ids = pa.chunked_array([*known_ids, *new_ids], ID_LISTS).combine_chunks()
+        return ids.take(places.take(numbered.indices.to_numpy()))
 
     def _forget(self) -> None:
-        self._parts = pa.array([], pa.large_string())
-        self._ids = pa.array([], ID_LISTS)
+        self._parts = pa.chunked_array([], pa.large_string())
+        self._ids = pa.chunked_array([], ID_LISTS)
 
 
 def word_encoder(tokenizer_json: bytes) -> PartEncoder:
@@ -89,7 +100,8 @@ def word_encoder(tokenizer_json: bytes) -> PartEncoder:
     encode_parts = partial(_encode_each, tokenizer)
     if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        encode_parts = partial(_encode_together, tokenizer, np.array([token.endswith(suffix) for token in tokens]))
+        ends_word = np.array([token.endswith(suffix) for token in tokens])
+        encode_parts = partial(_encode_together, tokenizer, _plain_encoder(tokenizer), ends_word)
 
     may_cut = np.zeros((256, 256), bool)
     may_cut[ord("!"):ord("~") + 1, list(b" \n")] = True
@@ -102,6 +114,12 @@ def word_encoder(tokenizer_json: bytes) -> PartEncoder:
     return encoder
 
 
+def _extended(values: pa.ChunkedArray, chunks: list[pa.Array]) -> pa.ChunkedArray:
+    """Append chunks without a copy, until there are so many that merging them pays."""
+    values = pa.chunked_array([*values.chunks, *chunks], values.type)
+    return values if values.num_chunks <= _MAX_CHUNKS else pa.chunked_array([values.combine_chunks()])
+
+
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -110,15 +128,40 @@ def _encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.ListArray:
     return pa.array(_ids(tokenizer, parts.tolist()), ID_LISTS)
 
 
-def _encode_together(tokenizer: Tokenizer, ends_word: np.ndarray, parts: pa.Array) -> pa.ListArray:
+def _plain_encoder(tokenizer: Tokenizer) -> _EncodeTexts:
+    """An encoder for texts of `_LETTERS` and spaces.
+
+    If the tokenizer's steps before its model only respell each letter, a table does that in far less time.
+    """
+    whole, normalizer, splitter = partial(_ids, tokenizer), tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    replaced = re.findall(rb'"pattern":(.*?),"content"', normalizer.__getstate__()) if normalizer is not None else []
+    if splitter is None or set(replaced) - {rb'{"Regex":"\\s+"}'} or any(re.fullmatch(r"[\w ]+", t) for t in added):
+        return whole
+
+    def spelling(letter: str) -> str:
+        pieces = splitter.pre_tokenize_str(letter if normalizer is None else normalizer.normalize_str(letter))
+        return " ".join(piece for piece, _ in pieces)
+
+    def respelled(texts: list[str]) -> list[list[int]]:
+        return _ids(bare, [text.translate(table) for text in texts])
+
+    bare, table = Tokenizer(tokenizer.model), {ord(" "): " "} | {ord(letter): spelling(letter) for letter in _LETTERS}
+    bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    probes = [_LETTERS, _LETTERS[::-1], " ".join(_LETTERS)]
+    return respelled if respelled(probes) == whole(probes) else whole
+
+
+def _encode_together(tokenizer: Tokenizer, encode_plain: _EncodeTexts, ends_word: np.ndarray,
+                     parts: pa.Array) -> pa.ListArray:
     """The library spends more on each text than on a word, so plain words share texts and are split at word ends.
 
     Every word has at least one end. If there are no more ends than words, each word has exactly one.
     """
-    is_word = pc.match_substring_regex(parts, r"^[ \n]?\p{Latin}+$").to_numpy(zero_copy_only=False)
-    words = parts.filter(is_word).tolist()
+    is_word = pc.match_substring_regex(parts, rf"^[ \n]?[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+    words = parts.filter(is_word).to_numpy(zero_copy_only=False).tolist()
     texts = [" ".join(words[start:start + _WORDS_PER_TEXT]) for start in range(0, len(words), _WORDS_PER_TEXT)]
-    ids = np.fromiter(chain.from_iterable(_ids(tokenizer, texts)), np.int32)
+    ids = np.fromiter(chain.from_iterable(encode_plain(texts)), np.int32)
     edges = np.flatnonzero(np.append(True, ends_word[ids])).astype(np.int32)
     if len(edges) != len(words) + 1:
         return _encode_each(tokenizer, parts)

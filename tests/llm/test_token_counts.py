@@ -1,11 +1,12 @@
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers
 
 from nextread.llm import queries, texts, vocabularies
 from nextread.llm.token_counts import length_histogram, length_quantiles, token_lengths, truncated_totals
@@ -45,6 +46,32 @@ def test_small_slices_and_a_full_cache_change_nothing(monkeypatch, library_ids):
     assert found == [library_ids(text) for text in ODD_TEXTS[1:]]
 
 
+def test_a_call_neither_copies_nor_indexes_the_remembered_words(library_ids):
+    words = ["".join(letters) for letters in product("abcdefghi", repeat=5)]
+    encode, pool = word_encoder(Path(tokenizer_file(queries.WORD_TOKENIZER)).read_bytes()), pa.default_memory_pool()
+    for start in range(0, len(words), 800):
+        encode(pa.array([" ".join(words[start:start + 800])]))
+    text, before = "iiiii unseen aaaab", pool.total_bytes_allocated()
+    assert encode(pa.array([text])).tolist() == [library_ids(text)]
+    assert pool.total_bytes_allocated() - before < 16 * len(words)
+
+
+@pytest.mark.parametrize("change", [
+    lambda library: None,
+    lambda library: library.add_tokens(["ing"]),
+    lambda library: setattr(library, "normalizer", normalizers.Replace("ph", "f")),
+    lambda library: setattr(library, "normalizer", normalizers.NFKD()),
+    lambda library: setattr(library, "normalizer", None),
+])
+def test_plain_words_are_respelled_only_where_the_library_agrees(change):
+    library = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    change(library)
+    text = " ".join(["Singing photos", *[f"{letter}a{letter}{letter}" for letter in map(chr, range(0x41, 0x250))]])
+    for part in (text, "photos Größe ÉTÉ"):
+        found = word_encoder(library.to_str().encode())(pa.array([part])).tolist()
+        assert found == [library.encode(part, add_special_tokens=False).ids]
+
+
 def test_a_tokenizer_that_does_not_split_words_is_refused():
     whole_texts = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
     with pytest.raises(ValueError, match="independently"):
