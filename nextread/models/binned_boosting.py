@@ -26,6 +26,12 @@ from nextread.models.tree_choices import TreeChoices
 # Tasks add up to this many trees to the cached margins themselves, before the blocks are cached anew.
 _TREES_PER_CACHE = 10
 
+# Every task is sent all steps since the last checkpoint, even where it only reads their cached result.
+_TREES_PER_CHECKPOINT = 100
+
+# Gains that differ by less than this share are tied, and the first wins, whatever order their sums were added in.
+_GAIN_NOISE = 1e-11
+
 
 def binned_click_chance(learner: GBTClassifier, examples: DataFrame, values: Column) -> Column:
     """Fit checkpointed `examples` and return the click probability for an array of input `values`.
@@ -35,8 +41,8 @@ def binned_click_chance(learner: GBTClassifier, examples: DataFrame, values: Col
     choices = TreeChoices(learner, examples)
     thresholds = choices.thresholds[:len(choices.thresholds) // 2]
     seeds = range(learner.getSeed() + 1, learner.getSeed() + 1 + learner.getMaxIter())
-    draws = [F.rand(seed) < learner.getSubsamplingRate() for seed in seeds]
-    blocks = binned_blocks(examples, F.slice(vector_to_array("features"), 1, len(thresholds)), draws, thresholds)
+    known = F.slice(vector_to_array("features"), 1, len(thresholds))
+    blocks = binned_blocks(examples, known, seeds, learner.getSubsamplingRate(), thresholds)
     trees = _boost(blocks, learner, choices)
 
     @F.arrow_udf("double")
@@ -48,13 +54,16 @@ def binned_click_chance(learner: GBTClassifier, examples: DataFrame, values: Col
 
 def _boost(blocks: RDD, learner: GBTClassifier, choices: TreeChoices) -> list[Tree]:
     trees, caches = [], []
+    shape = {"n_inputs": len(choices.thresholds) // 2, "n_bins": learner.getMaxBins() + 1}
     try:
         for first in range(0, learner.getMaxIter(), _TREES_PER_CACHE):
             caches.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            if first % _TREES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
             current = blocks.map(lambda block: block | {"draws": block["draws"][:_TREES_PER_CACHE]})
             caches.append(current.persist(StorageLevel.MEMORY_AND_DISK))
             for tree_no in range(first, min(first + _TREES_PER_CACHE, learner.getMaxIter())):
-                sums = partial(_summed, current, trees[first:], n_bins=learner.getMaxBins() + 1, is_first=not tree_no)
+                sums = partial(_summed, current, trees[first:], **shape, is_first=not tree_no)
                 trees.append(_grow(sums, learner, choices, tree_no))
                 while len(caches) > 2:
                     caches.pop(0).unpersist()
@@ -71,7 +80,7 @@ def _summed(blocks: RDD, *arguments: object, **options: object) -> np.ndarray:
         # A worker collects garbage after each task. Going through all its modules takes longer than these sums.
         if not gc.get_freeze_count():
             gc.freeze()
-        return (leaf_sums(block, *arguments, **options) for block in own)
+        yield leaf_sums(own, *arguments, **options)
 
     return blocks.mapPartitions(task_sums).treeReduce(add, math.ceil(math.log(blocks.getNumPartitions() + 1, 100)))
 
@@ -120,5 +129,5 @@ def _best_cut(sums: np.ndarray, features: Sequence[int], choices: TreeChoices,
     is_allowed = (threshold_nos >= 0) & (threshold_nos < n_thresholds) & (np.minimum(n_low, n_high) >= min_rows)
     with np.errstate(divide="ignore", invalid="ignore"):
         gains = np.where(is_allowed, n_low * n_high * (low / n_low - high / n_high)**2, 0)
-    place, cut = np.unravel_index(gains.argmax(), gains.shape)
+    place, cut = np.unravel_index((gains >= gains.max() * (1 - _GAIN_NOISE)).argmax(), gains.shape)
     return (int(columns[place]), int(cut)) if gains[place, cut] > 0 else None

@@ -1,13 +1,14 @@
 """Training rows as blocks with one byte per input, and the sums from which trees choose their splits."""
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nextread.functions.matrices import to_matrix
 
@@ -15,6 +16,7 @@ from nextread.functions.matrices import to_matrix
 MISSING = -1e30
 
 _BATCHES_PER_BLOCK = 16
+_DRAWS_PER_WORD = 30
 
 # (leaf, input, cut): the leaf's rows with a bin above the cut move to a new leaf. The n-th split makes leaf n.
 Split = tuple[int, int, int]
@@ -37,23 +39,32 @@ def add_trees(margins: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> n
     return sum((values.take(_leaves(bins, splits)) for splits, values in trees), margins)
 
 
-def binned_blocks(rows: DataFrame, values: Column, draws: Sequence[Column], thresholds: Sequence[np.ndarray]) -> RDD:
-    """Labeled rows as blocks, given the array of their input `values` and, per tree, whether it uses a row."""
-    names = [f"draw{place}" for place in range(len(draws))]
-
+def binned_blocks(rows: DataFrame, values: Column, seeds: Sequence[int], share: float,
+                  thresholds: Sequence[np.ndarray]) -> RDD:
+    """Labeled rows as blocks, given the array of their input `values`. Each seed draws a `share` of them for a tree."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := [(to_bins(batch["values"], thresholds), batch.drop_columns("values"))
                        for batch in islice(batches, _BATCHES_PER_BLOCK)]:
             table = pa.Table.from_batches(rest for _, rest in some)
+            words = np.ascontiguousarray(to_matrix(table["draws"]).T)
+            draws = [np.packbits((word & (1 << bit)) != 0) for word in words for bit in range(_DRAWS_PER_WORD)]
             yield pa.record_batch({"block": [pickle.dumps({
                 "bins": np.hstack([bins for bins, _ in some]),
                 "signs": (2 * table["label"].to_numpy() - 1).astype(np.int8),
                 "margins": np.zeros(len(table)),
-                "draws": np.array([np.packbits(table[name].to_numpy()) for name in names]),
+                "draws": np.array(draws[:len(seeds)]),
             })]})
 
-    wide = rows.select("label", values.alias("values"), *[draw.alias(name) for draw, name in zip(draws, names)])
-    return wide.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    drawn = rows.select("label", values.alias("values"), _draw_words(seeds, share).alias("draws"))
+    return drawn.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _draw_words(seeds: Sequence[int], share: float) -> Column:
+    """Whether each seed draws the row, as the bits of a few integers, which cost far less to hand over than columns."""
+    bits = [f"shiftleft(int(rand({seed}) < {share}D), {place % _DRAWS_PER_WORD})" for place, seed in enumerate(seeds)]
+    words = [F.expr(" | ".join(bits[first:first + _DRAWS_PER_WORD])) for first in range(0, len(bits), _DRAWS_PER_WORD)]
+    # The lambda keeps the draws out of whole-stage code, where they would make a method too large to compile.
+    return F.concat(F.array(*words), F.expr("transform(array(), nothing -> 0)"))
 
 
 def after_trees(block: Block, trees: Sequence[Tree]) -> Block:
@@ -61,27 +72,43 @@ def after_trees(block: Block, trees: Sequence[Tree]) -> Block:
     return block | {"margins": add_trees(block["margins"], block["bins"], trees), "draws": block["draws"][len(trees):]}
 
 
-def leaf_sums(block: Block, trees: Sequence[Tree], splits: Sequence[Split], leaves: Sequence[int], n_bins: int,
-              is_first: bool) -> np.ndarray:
+def leaf_sums(blocks: Iterable[Block], trees: Sequence[Tree], splits: Sequence[Split], leaves: Sequence[int],
+              n_inputs: int, n_bins: int, is_first: bool) -> np.ndarray:
     """Per leaf, the counts and the summed targets, by input and bin, of the rows drawn for the tree after `trees`.
 
     One further input has all rows in bin 0 and sums their squared targets. The first tree's targets are the
     signs; those of the others are the negative slopes of the logistic loss.
+
+    One addition does the work of four: two inputs share a grid of bins, and count and target a complex number.
     """
-    places = _leaves(block["bins"], splits)
-    is_drawn = np.unpackbits(block["draws"][len(trees)], count=len(places)).view(bool)
-    by_leaf = [np.flatnonzero(is_drawn & (places == leaf)) for leaf in leaves]
-    rows, slots = np.concatenate(by_leaf), np.repeat(np.arange(len(leaves)) * n_bins, [*map(len, by_leaf)])
-    bins, targets = block["bins"].take(rows, axis=1), block["signs"][rows].astype(np.float64)
-    if not is_first:
-        with np.errstate(over="ignore"):
-            targets = 4 * targets / (1 + np.exp(2 * targets * add_trees(block["margins"][rows], bins, trees)))
-    sums = np.zeros((len(leaves), 2, len(bins) + 1, n_bins))
-    for place, (column, amounts) in enumerate([*[(column, targets) for column in bins], (0, targets**2)]):
-        cells = slots + column
-        for part, weights in enumerate((None, amounts)):
-            sums[:, part, place] = np.bincount(cells, weights, len(leaves) * n_bins).reshape(-1, n_bins)
-    return sums
+    grids = np.zeros(((n_inputs + 1) // 2, len(leaves), n_bins, n_bins), np.complex128)
+    sums = np.zeros((n_inputs + 1, len(leaves), n_bins), np.complex128)
+    for block in blocks:
+        rows, slots = _drawn_rows(block, len(trees), splits, leaves)
+        bins, signs, margins = (block[name].take(rows, axis=-1, mode="clip") for name in ("bins", "signs", "margins"))
+        targets = signs.astype(np.float64)
+        if not is_first:
+            with np.errstate(over="ignore"):
+                targets = 4 * targets / (1 + np.exp(2 * targets * add_trees(margins, bins, trees)))
+        cells = (slots.astype(np.min_scalar_type(grids[0].size)) * n_bins + bins[::2]) * n_bins
+        cells[:n_inputs // 2] += bins[1::2]
+        amounts = 1 + 1j * targets
+        for grid, own in zip(grids, cells):
+            np.add.at(grid.ravel(), own.astype(np.intp), amounts)
+        sums[-1, :, 0].imag += np.bincount(slots, targets**2, len(leaves))
+    sums[:-1:2], sums[1:-1:2] = grids.sum(axis=3), grids[:n_inputs // 2].sum(axis=2)
+    sums[-1, :, 0].real = sums[0].real.sum(axis=1)
+    return np.array([sums.real, sums.imag]).transpose(2, 0, 1, 3)
+
+
+def _drawn_rows(block: Block, draw_no: int, splits: Sequence[Split],
+                leaves: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The drawn rows of these leaves, and the place of each row's leaf in `leaves`."""
+    places, slots = _leaves(block["bins"], splits), np.zeros(len(splits) + 1, np.intp)
+    slots[list(leaves)] = range(len(leaves))
+    is_drawn = np.unpackbits(block["draws"][draw_no], count=len(places)).view(bool)
+    rows = np.flatnonzero(is_drawn & np.any([places == leaf for leaf in leaves], axis=0))
+    return rows, slots.take(places.take(rows))
 
 
 def _leaves(bins: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
